@@ -1,0 +1,21 @@
+"""Size-checked broadcasting for the small side of a join.
+
+A side is broadcast only after counting it against a row limit, so a table that grows with the
+data (the file listing grows with the number of shards) falls back to a shuffle join, which
+adaptive query execution may still turn into a broadcast once it has measured the real size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a dimension may have to be broadcast to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint ``df`` for broadcast when it has at most ``row_limit`` rows, else leave it as is."""
+    if df.limit(row_limit + 1).count() <= row_limit:
+        return F.broadcast(df)
+    return df
