@@ -110,9 +110,27 @@ def ledger_state(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _next_seq(ledger: DataFrame) -> int:
-    top = ledger.agg(F.max("seq")).collect()[0][0]
-    return 0 if top is None else int(top) + 1
+def ledger_summary(wh: Warehouse) -> tuple[dict, int]:
+    """`ledger_state` rows by source_file, and the next free ledger sequence number, in one pass.
+
+    The ledger has a few rows per path, so its per-path summary is small enough for the driver.
+    """
+    if not wh.exists("load_ledger"):
+        return {}, 0
+    ledger = wh.read("load_ledger")
+    top = ledger.agg(F.max("seq").alias("_top"))
+    summary = ledger_state(ledger).unionByName(
+        top.select(
+            F.lit(None).cast("string").alias("source_file"),
+            F.lit(None).cast("string").alias("done_digest"),
+            F.lit(False).alias("incomplete"),
+            F.col("_top"),
+        ),
+        allowMissingColumns=True,
+    ).collect()
+    state = {row.source_file: row for row in summary if row.source_file is not None}
+    tops = [row._top for row in summary if row.source_file is None and row._top is not None]
+    return state, (int(tops[0]) + 1 if tops else 0)
 
 
 def _ledger_rows(wh: Warehouse, rows: list[tuple], seq: int, run_id: str) -> None:
@@ -153,15 +171,21 @@ def write_facts(wh: Warehouse, facts: DataFrame) -> None:
     wh.overwrite("fct_events", laid_out)
 
 
-def upsert_facts(wh: Warehouse, paths: list[str]) -> list:
-    """Recompute facts of the ids the given paths touch; returns the rewritten event dates."""
+def upsert_facts(wh: Warehouse, paths: list[str], loaded: DataFrame) -> tuple[list, set[str]]:
+    """Recompute facts of the ids the given paths touch, from ``loaded`` (their new copies).
+
+    Returns the rewritten event dates and those of them that still hold facts. Affected ids are the
+    new valid ids of the paths plus the ids whose fact came from them. Their winners are
+    recomputed over all stored valid copies (a correction may move an event to any date); only the
+    date partitions holding their old or new rows are rewritten.
+    """
     copies = wh.read("event_copies")
     old = wh.read("fct_events")
-    loaded = copies.where(F.col("source_file").isin(paths))
     affected = (
         valid_copies(loaded).select("event_id")
         .union(old.where(F.col("source_file").isin(paths)).select("event_id"))
         .distinct()
+        .checkpoint()
     )
     winners = latest_per_key(valid_copies(copies).join(affected, "event_id", "left_semi"))
     winners = winners.checkpoint()
@@ -177,7 +201,7 @@ def upsert_facts(wh: Warehouse, paths: list[str]) -> list:
         }
     )
     if not dates:
-        return []
+        return [], set()
     in_dates = F.col("event_date").isin(dates)
     content = (
         old.where(in_dates)
@@ -187,17 +211,24 @@ def upsert_facts(wh: Warehouse, paths: list[str]) -> list:
         .sortWithinPartitions("event_date", "event_id")
         .checkpoint()
     )
-    wh.replace_partitions("fct_events", content, {str(d) for d in dates})
-    return dates
+    present = {str(row[0]) for row in content.select("event_date").distinct().collect()}
+    wh.replace_partitions("fct_events", content, {str(d) for d in dates}, present)
+    return dates, present
+
 
+def refresh_activity(wh: Warehouse, dates: list, present: set[str] | None = None) -> None:
+    """Recompute activity for the given event dates only, from the stored facts.
 
-def refresh_activity(wh: Warehouse, dates: list) -> None:
-    """Recompute activity for the given event dates only, from the stored facts."""
+    ``present`` names the dates that still hold facts; their partitions are read directly.
+    """
     if not dates:
         return
-    facts = wh.read("fct_events").where(F.col("event_date").isin(dates))
+    if present is None:
+        facts = wh.read("fct_events").where(F.col("event_date").isin(dates))
+    else:
+        facts = wh.read_partitions("fct_events", present)
     wh.replace_partitions(
-        "user_daily_activity", user_daily_activity(facts), {str(d) for d in dates}
+        "user_daily_activity", user_daily_activity(facts), {str(d) for d in dates}, present
     )
 
 
@@ -222,18 +253,20 @@ def load_deliveries(
     when the activity table exists. ``stop_after`` names a step after which to stop, for restart
     tests.
     """
-    spark = wh.spark
     run_id = uuid.uuid4().hex
     batch = current_deliveries(chosen)
-    checked = validate_headers(batch).join(
-        delivery_digests(batch, extract_lines), "delivery_id", "left"
-    )
+    ids = [row.delivery_id for row in batch.select("delivery_id").collect()]
+    report = LoadReport()
+    if not ids:
+        return report
+    # A literal id list reaches the Parquet scan as a pushed filter, so a load reads only the row
+    # groups of its own deliveries instead of joining against the whole landing table.
+    lines = extract_lines.where(F.col("delivery_id").isin(ids))
+    checked = validate_headers(batch).join(delivery_digests(batch, lines), "delivery_id", "left")
     files = checked.select(
         "source_file", "delivery_id", "accepted", "line_count", "digest"
     ).collect()
-    ledger = wh.read("load_ledger")
-    state = {row.source_file: row for row in ledger_state(ledger).collect()}
-    report = LoadReport()
+    state, seq = ledger_summary(wh)
     rows, to_load = [], []
     for f in sorted(files, key=lambda r: r.source_file):
         previous = state.get(f.source_file)
@@ -251,29 +284,30 @@ def load_deliveries(
         else:
             to_load.append(f)
             rows.append((f.source_file, f.delivery_id, None, "started", f.line_count, None, f.digest))
-    seq = _next_seq(ledger)
     _ledger_rows(wh, rows, seq, run_id)
     if not to_load:
         return report
     _stop(stop_after, "started")
     paths = [f.source_file for f in to_load]
+    with_lines = {f.source_file for f in to_load if f.line_count}
     report.loaded = paths
     deliveries = batch.where(F.col("delivery_id").isin([f.delivery_id for f in to_load]))
-    copies = validate_events(conform_columns(deliveries, extract_lines))
+    copies = validate_events(conform_columns(deliveries, lines))
     fresh = not wh.exists("fct_events")
     if fresh:
         wh.overwrite("event_copies", copies)
     else:
-        wh.replace_partitions("event_copies", copies, set(paths))
+        wh.replace_partitions("event_copies", copies, set(paths), with_lines)
     _stop(stop_after, "copies")
-    stored = wh.read("event_copies").where(F.col("source_file").isin(paths))
+    stored = wh.read_partitions("event_copies", with_lines)
     rejects = stored.where(F.col("reason").isNotNull()).select(
         "event_id", "reason", "line_no", "source_file"
     )
+    reject_counts = dict(rejects.groupBy("source_file").count().collect())
     if fresh:
         wh.overwrite("events_rejected", rejects)
     else:
-        wh.replace_partitions("events_rejected", rejects, set(paths))
+        wh.replace_partitions("events_rejected", rejects, set(paths), set(reject_counts))
     _stop(stop_after, "rejects")
     do_refresh = wh.exists("user_daily_activity") if refresh is None else refresh
     if fresh:
@@ -283,18 +317,11 @@ def load_deliveries(
         if do_refresh:
             build_activity(wh)
     else:
-        report.affected_dates = upsert_facts(wh, paths)
+        report.affected_dates, present = upsert_facts(wh, paths, stored)
         _stop(stop_after, "facts")
         if do_refresh:
-            refresh_activity(wh, report.affected_dates)
+            refresh_activity(wh, report.affected_dates, present)
     _stop(stop_after, "activity")
-    reject_counts = dict(
-        wh.read("events_rejected")
-        .where(F.col("source_file").isin(paths))
-        .groupBy("source_file")
-        .count()
-        .collect()
-    )
     done = [
         (f.source_file, f.delivery_id, None, "done", f.line_count,
          int(reject_counts.get(f.source_file, 0)), f.digest)
@@ -306,6 +333,8 @@ def load_deliveries(
 
 def incomplete_paths(wh: Warehouse) -> list[str]:
     """Paths whose latest load started and never finished (a crash or stop)."""
+    if not wh.exists("load_ledger"):
+        return []
     state = ledger_state(wh.read("load_ledger")).where("incomplete")
     return [row.source_file for row in state.select("source_file").collect()]
 

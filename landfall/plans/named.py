@@ -312,7 +312,7 @@ def _late_window(spark: SparkSession, data_dir: str, days: int = 10):
 
 def _upsert_scenario(spark: SparkSession, data_dir: str, with_activity: bool):
     """Load all but the last eleven days' daily paths, then upsert those paths one at a time in
-    source_file order, then each once more (forced, to show a retry changes nothing)."""
+    source_file order, then retry each once; the ledger recognises every retry as unchanged."""
     landing = _landing(spark, data_dir)
     since = _late_window(spark, data_dir)
     late = (F.col("file_kind") == "daily") & (F.col("file_date") >= F.lit(since))
@@ -321,9 +321,9 @@ def _upsert_scenario(spark: SparkSession, data_dir: str, with_activity: bool):
     if with_activity:
         build_activity(wh)
     paths = [r.source_file for r in landing.current.where(late).orderBy("source_file").collect()]
-    for force in (False, True):
+    for _ in range(2):
         for path in paths:
-            jobs.load_file(wh, landing, path, force=force)
+            jobs.load_file(wh, landing, path)
     return wh
 
 

@@ -113,6 +113,9 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._tag = hashlib.sha1(self.root.encode()).hexdigest()[:12]
+        # Tables this object has seen written or found, so repeated existence checks cost no
+        # file listing.
+        self._known: set[str] = set()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -131,12 +134,30 @@ class Warehouse:
         return df
 
     def exists(self, table: str) -> bool:
+        if table in self._known:
+            return True
         try:
             self.spark.read.schema(self.schema(table)).parquet(self.path(table))
         except AnalysisException:
             return False
+        self._known.add(table)
         return True
 
+    def partition_path(self, table: str, value: str) -> str:
+        """Directory of one partition, named the way Spark names it."""
+        _, column = TABLES[table]
+        return f"{self.path(table)}/{column}={escape_partition_value(str(value))}"
+
+    def read_partitions(self, table: str, values) -> DataFrame:
+        """Rows of the given partitions, which must exist, read by directory with no table listing."""
+        schema, _ = TABLES[table]
+        paths = [self.partition_path(table, v) for v in sorted(set(values))]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return (
+            self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths)
+        )
+
     def partitions(self, table: str) -> set[str]:
         """Partition values that have data files, from the table's file listing."""
         _, column = TABLES[table]
@@ -157,18 +178,21 @@ class Warehouse:
         if column:
             writer = writer.partitionBy(column)
         writer.parquet(self.path(table))
+        self._known.add(table)
 
-    def replace_partitions(self, table: str, df: DataFrame, affected: set[str]) -> None:
+    def replace_partitions(
+        self, table: str, df: DataFrame, affected: set[str], present: set[str] | None = None
+    ) -> None:
         """Make the ``affected`` partitions hold exactly the rows of ``df``.
 
         ``df`` must only hold rows of affected partitions. Partitions with rows are replaced by a
-        dynamic partition overwrite; affected partitions left without rows are dropped.
+        dynamic partition overwrite; affected partitions left without rows are dropped. ``present``
+        names the partitions ``df`` has rows for, when the caller already knows them.
         """
         _, column = TABLES[table]
         ordered = df.select(*self.schema(table).fieldNames())
-        present = {
-            str(row[0]) for row in ordered.select(column).distinct().collect()
-        }
+        if present is None:
+            present = {str(row[0]) for row in ordered.select(column).distinct().collect()}
         if present:
             (
                 ordered.write.mode("overwrite")
@@ -176,9 +200,11 @@ class Warehouse:
                 .partitionBy(column)
                 .parquet(self.path(table))
             )
-        emptied = (set(affected) - present) & self.partitions(table)
-        for value in sorted(emptied):
-            self.drop_partition(table, value)
+            self._known.add(table)
+        candidates = set(affected) - set(present)
+        if candidates:
+            for value in sorted(candidates & self.partitions(table)):
+                self.drop_partition(table, value)
 
     def drop_partition(self, table: str, value: str) -> None:
         """Empty one partition with a static ``INSERT OVERWRITE``; Spark removes its directory."""
@@ -196,6 +222,7 @@ class Warehouse:
 
     def append(self, table: str, df: DataFrame) -> None:
         df.select(*self.schema(table).fieldNames()).write.mode("append").parquet(self.path(table))
+        self._known.add(table)
 
     def _catalog_table(self, table: str) -> str:
         schema, column = TABLES[table]
@@ -209,6 +236,15 @@ class Warehouse:
         return name
 
 
+# Characters Spark writes as %XX in partition directory names (besides control characters).
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def escape_partition_value(value: str) -> str:
+    """A partition value as Spark writes it in a directory name."""
+    return "".join(f"%{ord(c):02X}" if c in _ESCAPED or ord(c) < 0x20 else c for c in value)
+
+
 def _unescape(encoded: str) -> str:
     """Undo Spark's escaping of special characters in partition directory names."""
     out, i = [], 0
