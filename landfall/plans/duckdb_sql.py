@@ -154,7 +154,7 @@ activity AS (
          CAST(count(*) FILTER (WHERE event_type = 'add_to_cart') AS BIGINT) AS add_to_carts,
          CAST(count(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchases,
          CAST(count(*) FILTER (WHERE event_type = 'gift_send') AS BIGINT) AS gift_sends,
-         CAST(coalesce(sum(price_usd) FILTER (WHERE event_type = 'purchase'), 0) AS DOUBLE)
+         CAST(coalesce(sum(price_usd) FILTER (WHERE event_type = 'purchase'), 0) AS DECIMAL(28,2))
            AS purchase_revenue_usd
   FROM facts GROUP BY user_id, event_date
 )"""
@@ -165,10 +165,33 @@ def with_base(final_select: str) -> str:
     return f"WITH {BASE_CTES}\n{final_select}"
 
 
+# Per-user daily activity: one row per user and event date, five counts and purchase revenue.
+USER_DAILY_ACTIVITY_SQL = with_base("SELECT * FROM activity")
+
+# The newest valid copy of each event id.
+FCT_EVENTS_SQL = with_base("SELECT * FROM facts")
+
+# Every refused copy with its reason and origin.
+EVENTS_REJECTED_SQL = with_base("SELECT event_id, reason, source_file, line_no FROM rejected")
+
+# Dashboard totals per activity date.
+DAILY_TOTALS_SQL = with_base(
+    "SELECT activity_date, count(*) AS active_users, sum(app_opens) AS app_opens,"
+    " sum(product_views) AS product_views, sum(add_to_carts) AS add_to_carts,"
+    " sum(purchases) AS purchases, sum(gift_sends) AS gift_sends,"
+    " sum(purchase_revenue_usd) AS purchase_revenue_usd FROM activity GROUP BY activity_date"
+)
+
+# Distinct non-null event ids in the current deliveries' bound lines.
+SOURCE_IDS_SQL = with_base("SELECT DISTINCT event_id FROM conformed WHERE event_id IS NOT NULL")
+
+
 def statements() -> dict[str, str]:
     """Query name to DuckDB statement, for every query whose result the statements can state."""
     return {
-        name: value
-        for name, value in globals().items()
-        if False
+        "user_daily_activity": USER_DAILY_ACTIVITY_SQL,
+        "fct_events": FCT_EVENTS_SQL,
+        "events_rejected": EVENTS_REJECTED_SQL,
+        "daily_totals": DAILY_TOTALS_SQL,
+        "source_ids": SOURCE_IDS_SQL,
     }
