@@ -6,6 +6,7 @@ share one notion of current delivery, replacement and idempotency.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from landfall.plans.scratch import new_warehouse
 from landfall.plans.warehouse import Warehouse
 from landfall.sources.landing import conform_columns, current_deliveries
 
+LOG = logging.getLogger(__name__)
+
 
 @dataclass
 class Landing:
@@ -148,12 +151,12 @@ def quality_gate(spark: SparkSession, wh: Warehouse, landing: Landing, chunks: i
 
 
 def report_failures(checks: DataFrame) -> list:
-    """Print one line per failed check and return the failed rows (few: one per check subject)."""
+    """Log one warning per failed check and return the failed rows (few: one per check subject)."""
     failures = quality.failed(checks).collect()
     for row in failures:
-        print(
-            f"FAIL: {row.check_name} {row.subject}: observed {row.observed}, "
-            f"bounds [{row.lower_bound}, {row.upper_bound}]"
+        LOG.warning(
+            "FAIL: %s %s: observed %s, bounds [%s, %s]",
+            row.check_name, row.subject, row.observed, row.lower_bound, row.upper_bound,
         )
     return failures
 
