@@ -103,7 +103,18 @@ def validate_events(conformed: DataFrame) -> DataFrame:
         F.col("price_usd"),
         F.col("_price_invalid"),
     )
-    return typed.withColumn("reason", reason).select(*COPY_COLUMNS)
+    return materialized(typed.withColumn("reason", reason).select(*COPY_COLUMNS))
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` unchanged, with every column produced by a generator.
+
+    Catalyst pushes a filter through a projection by substituting the projected expressions, so a
+    filter on ``reason`` would evaluate the whole timestamp, label and price parsing inside the
+    filter and then again in the projection above it. A filter cannot pass below a generator's
+    output, so filters on these columns run on the values computed once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def _outside(column: str, domain: list[str]) -> Column:

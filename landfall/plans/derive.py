@@ -29,4 +29,7 @@ def copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fct_events(copies(spark, data_dir))
+    # A repeated line is an identical copy and cannot change an id's winner, so the line-level
+    # dedupe shuffle is skipped: the one shuffle left is the partial aggregation by event_id.
+    lines = tables.extract_lines(spark, data_dir)
+    return fct_events(validate_events(conform_columns(current(spark, data_dir), lines, False)))

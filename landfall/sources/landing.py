@@ -85,11 +85,13 @@ def bind_lines(
     deliveries: DataFrame,
     extract_lines: DataFrame,
     columns: list[str] = EVENT_COLUMNS,
+    distinct_lines: bool = True,
 ) -> DataFrame:
     """Lines of the given accepted deliveries, split into fields, with ``_fields`` and positions.
 
     Empty lines give no row. Lines that repeat a (delivery_id, line_no) are copies of one line and
-    count once.
+    count once. That takes a shuffle of every line, so a caller whose result cannot change when a
+    line repeats (the winner of each event id) passes ``distinct_lines=False`` and skips it.
     """
     header = _positions(deliveries, columns).select(
         "delivery_id",
@@ -100,22 +102,23 @@ def bind_lines(
     )
     if not header.isStreaming:
         header = broadcast_if_small(header)
-    lines = (
-        extract_lines.select("delivery_id", "line_no", "line")
-        .where(F.col("line") != "")
-        .dropDuplicates(["delivery_id", "line_no"])
-    )
+    lines = extract_lines.select("delivery_id", "line_no", "line").where(F.col("line") != "")
+    if distinct_lines:
+        lines = lines.dropDuplicates(["delivery_id", "line_no"])
     return lines.join(header, "delivery_id").withColumn("_fields", csv_fields(F.col("line")))
 
 
-def conform_columns(deliveries: DataFrame, extract_lines: DataFrame) -> DataFrame:
+def conform_columns(
+    deliveries: DataFrame, extract_lines: DataFrame, distinct_lines: bool = True
+) -> DataFrame:
     """Every non-empty line of the given deliveries bound to the ten event columns by header name.
 
     ``deliveries`` are landing_files rows (normally `current_deliveries`); refused headers give no
     rows. Values are verbatim except that blank text becomes null; extra columns are dropped;
-    ``malformed`` is true when the line's field count differs from the header's.
+    ``malformed`` is true when the line's field count differs from the header's. With
+    ``distinct_lines=False`` a repeated line gives repeated rows (see `bind_lines`).
     """
-    bound = bind_lines(accepted_deliveries(deliveries), extract_lines)
+    bound = bind_lines(accepted_deliveries(deliveries), extract_lines, distinct_lines=distinct_lines)
     return bound.select(
         "source_file",
         "delivery_id",
