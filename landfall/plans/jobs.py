@@ -179,8 +179,8 @@ def append_refresh_summary(spark: SparkSession, wh: Warehouse, failed_checks: in
 def build_and_check(spark: SparkSession, wh: Warehouse, landing: Landing, chunks: int = 4):
     """Build activity from the facts, run the quality gate, print failures, record the refresh.
 
-    Returns (checks, failures). The activity table stays written when a check fails; callers that
-    run as a scheduled step exit non-zero on failures (see `landfall.cli`).
+    Returns (checks, failures). The activity table stays written when a check fails; a scheduled
+    step fails its task when ``failures`` is not empty.
     """
     build_activity(wh)
     checks = quality_gate(spark, wh, landing, chunks=chunks)
