@@ -8,8 +8,9 @@
 3. Append ``started`` ledger rows, then replace each loaded path's directory in event_copies and
    events_rejected, so a changed delivery withdraws everything its predecessor contributed.
 4. Upsert facts: affected ids are the loaded paths' valid ids plus the ids of facts that came from
-   those paths. Their winners are recomputed over all valid copies; ids whose row changed name the
-   event_date partitions to rewrite (old and new dates), and partitions left empty are dropped.
+   those paths. Their winner is the first of their old fact and the new copies; only ids whose fact
+   came from a loaded path are recomputed from all their stored copies. Ids whose row changed name
+   the event_date partitions to rewrite (old and new dates), and partitions left empty are dropped.
 5. Refresh user_daily_activity for those dates when the activity table exists.
 6. Append ``done`` ledger rows.
 
@@ -32,7 +33,7 @@ from landfall.operators.activity import user_daily_activity
 from landfall.operators.dedupe import latest_per_key, valid_copies
 from landfall.operators.validate import validate_events
 from landfall.plans.warehouse import Warehouse
-from landfall.schema import FACT_COLUMNS
+from landfall.schema import FACT_COLUMNS, WINNER_ORDER
 from landfall.sources.landing import conform_columns, current_deliveries, validate_headers
 
 STEPS = ("started", "copies", "rejects", "facts", "activity", "done")
@@ -171,25 +172,40 @@ def write_facts(wh: Warehouse, facts: DataFrame) -> None:
     wh.overwrite("fct_events", laid_out)
 
 
+def _new_winners(
+    wh: Warehouse, loaded: DataFrame, before: DataFrame, withdrawn: DataFrame
+) -> DataFrame:
+    """Winners of the affected ids after the loaded paths replaced their earlier copies.
+
+    An id whose fact came from another file keeps that fact unless a new copy beats it: the old
+    fact is the first of all its copies, the replaced copies were behind it, so the new winner is
+    the first of the old fact and the new copies. Only ids whose fact came from a loaded path
+    (``withdrawn``) need their stored copies read again, and a first load of a file has none, so a
+    daily load reads the copies table only when it replaces a file's earlier contribution.
+    """
+    candidates = before.join(withdrawn, "event_id", "left_anti").select("event_id", *WINNER_ORDER)
+    candidates = candidates.unionByName(valid_copies(loaded).select("event_id", *WINNER_ORDER))
+    if not withdrawn.isEmpty():
+        stored = valid_copies(wh.read("event_copies")).join(withdrawn, "event_id", "left_semi")
+        candidates = candidates.unionByName(stored.select("event_id", *WINNER_ORDER))
+    return latest_per_key(candidates)
+
+
 def upsert_facts(wh: Warehouse, paths: list[str], loaded: DataFrame) -> tuple[list, set[str]]:
     """Recompute facts of the ids the given paths touch, from ``loaded`` (their new copies).
 
     Returns the rewritten event dates and those of them that still hold facts. Affected ids are the
-    new valid ids of the paths plus the ids whose fact came from them. Their winners are
-    recomputed over all stored valid copies (a correction may move an event to any date); only the
-    date partitions holding their old or new rows are rewritten.
+    new valid ids of the paths plus the ids whose fact came from them; their winners come from
+    `_new_winners` (a correction may move an event to any date). Only the date partitions holding
+    their old or new rows are rewritten.
     """
-    copies = wh.read("event_copies")
     old = wh.read("fct_events")
+    withdrawn = old.where(F.col("source_file").isin(paths)).select("event_id")
     affected = (
-        valid_copies(loaded).select("event_id")
-        .union(old.where(F.col("source_file").isin(paths)).select("event_id"))
-        .distinct()
-        .checkpoint()
+        valid_copies(loaded).select("event_id").union(withdrawn).distinct().checkpoint()
     )
-    winners = latest_per_key(valid_copies(copies).join(affected, "event_id", "left_semi"))
-    winners = winners.checkpoint()
     before = old.join(affected, "event_id", "left_semi")
+    winners = _new_winners(wh, loaded, before, withdrawn).checkpoint()
     pairs = before.alias("o").join(winners.alias("n"), "event_id", "full")
     changed = pairs.where(_row_changed("o", "n"))
     dates = sorted(
