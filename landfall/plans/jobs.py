@@ -126,27 +126,33 @@ def check_order_independent(spark: SparkSession, landing: Landing, chunks: int =
     """Two loads from empty warehouses, paths in ascending and in descending order, compared as
     multisets of fact rows. Paths load in ``chunks`` consecutive groups, so the incremental merge
     runs in both orders."""
+    return _order_check(spark, landing, chunks)[0]
+
+
+def _order_check(spark: SparkSession, landing: Landing, chunks: int) -> tuple[DataFrame, Warehouse]:
+    """The order-independence check rows, computed now, and the ascending-order warehouse."""
     forward = new_warehouse(spark, "order-asc")
     backward = new_warehouse(spark, "order-desc")
     full_load(forward, landing, chunks=chunks)
     full_load(backward, landing, chunks=chunks, descending=True)
     a, b = forward.read("fct_events"), backward.read("fct_events")
     differing = a.exceptAll(b).union(b.exceptAll(a)).agg(F.count(F.lit(1)).alias("_n"))
-    return quality.check_rows(
+    rows = quality.check_rows(
         differing, "order_independent", F.lit("fct_events"), F.col("_n"), 0.0, 0.0
     )
+    return rows.checkpoint(), forward
 
 
 def quality_gate(spark: SparkSession, wh: Warehouse, landing: Landing, chunks: int = 4) -> DataFrame:
     """Every check, passed or not, after activity is built in ``wh``.
 
-    The reload check runs on a second warehouse, so the gate never changes ``wh``.
+    The reload check runs on the ascending-order warehouse of the order check, after that check's
+    rows are computed, so the gate never changes ``wh`` and loads everything only twice more.
     """
     checks = warehouse_checks(spark, wh, landing)
-    reload_wh = new_warehouse(spark, "gate-reload")
-    full_load(reload_wh, landing)
-    checks.append(check_idempotent_reload(spark, reload_wh, landing))
-    checks.append(check_order_independent(spark, landing, chunks=chunks))
+    order_rows, forward = _order_check(spark, landing, chunks)
+    checks.append(check_idempotent_reload(spark, forward, landing))
+    checks.append(order_rows)
     return quality.union_checks(checks)
 
 
