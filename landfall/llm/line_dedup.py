@@ -32,6 +32,8 @@ from landfall.llm.components import saved
 MIN_WORDS = 10
 _MULTIPLIER = 0x9E3779B97F4A7C15
 HALVES = 4
+#: Documents whose lines go on to step 2 are looked up by broadcasting their lines, up to so many lines.
+BROADCAST_LINES = 1_000_000
 
 
 def _digest(words: list[bytes]) -> bytes:
@@ -149,13 +151,15 @@ def _near_repeats(texts: DataFrame, lines: DataFrame) -> DataFrame:
         "doc_id", "digest", F.explode(F.array(*(f"half{i}" for i in range(HALVES)))).alias("half")
     )
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    candidates = (
+    candidates = saved(
         halves.join(shared, "half", "left_semi")
         .groupBy("doc_id")
         .agg(F.collect_set("digest").alias("digests"))
     )
+    lines = candidates.agg(F.sum(F.size("digests"))).first()[0] or 0
+    candidates = candidates.hint("broadcast" if lines <= BROADCAST_LINES else "shuffle_hash")
     listed = (
-        texts.join(candidates.hint("shuffle_hash"), "doc_id")
+        texts.join(candidates, "doc_id")
         .select("doc_id", F.inline(_word_hashes(F.col("text"), F.col("digests"))))
         .dropDuplicates(["digest"])
     )
@@ -238,9 +242,9 @@ def dedup_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list("digest").alias("kept"))
     )
-    rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
     return rows.join(kept.hint("shuffle_hash"), "doc_id", "left").select(
-        "row", _rewrite(F.col("doc_id"), F.col("text"), F.col("kept")).alias("lines")
+        "row", _rewrite(F.col("doc_id"), F.col("row.text"), F.col("kept")).alias("lines")
     )
 
 
