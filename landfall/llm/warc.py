@@ -5,7 +5,7 @@ one). Filters on `record_type`, `record_id` and `target_uri` are pushed down: th
 record's headers first and passes over the payload of a record that they rule out. With the option
 `payload` set to `false`, no payload is read at all. Archives ending in `.gz` are read as gzip members.
 
-Writing makes archives of at most about `max_file_bytes` each. A file gets its final name only when the
+Writing makes archives of about `max_file_bytes` each, every record a gzip member of its own. A file gets its final name only when the
 whole write has succeeded, so a lost executor or a repeated task leaves no half-written archive.
 
 Files are reached through Arrow's file systems, so any of its addresses will do, such as `file:`, `hdfs:` and
@@ -205,16 +205,19 @@ class WarcWriter(DataSourceWriter):
             if file is None or size > self.most:
                 if file:
                     file.close()
-                paths.append(f"{folder}/{uuid.uuid4().hex}.warc.part")
+                paths.append(f"{folder}/{uuid.uuid4().hex}.warc.gz.part")
                 file, size = system.open_output_stream(paths[-1]), 0
-            data = record(
-                row.record_id,
-                row.record_type,
-                row.payload,
-                row.payload_digest,
-                row.payload_length,
-                row.target_uri,
-                row.refers_to,
+            data = gzip.compress(
+                record(
+                    row.record_id,
+                    row.record_type,
+                    row.payload,
+                    row.payload_digest,
+                    row.payload_length,
+                    row.target_uri,
+                    row.refers_to,
+                ),
+                mtime=0,
             )
             file.write(data)
             size += len(data)
