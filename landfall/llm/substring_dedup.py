@@ -9,9 +9,10 @@ words are removed.
 
 Indexing every run would shuffle one row per word. A run's anchor, the smallest hash among its
 short word groups, is the same wherever the run occurs, and neighbouring runs mostly share it. So
-anchors are counted first (about one for six words), and only runs whose anchor occurs in several
+anchors are counted first (about one for five words), and only runs whose anchor occurs in several
 documents are indexed. The index then returns each run to the one document that has it first; all others
-know theirs to be repeats without a join.
+know theirs to be repeats without a join. A text that equals an earlier one as a whole is a single factor,
+so it neither asks the index nor adds to it.
 
 Rows without a doc_id come neither before nor after others: they are kept whole and index nothing.
 Rows that share a doc_id don't remove each other's words. Null texts have no words.
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 13
-ANCHOR_WORDS = 3
+ANCHOR_WORDS = 5
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -80,15 +81,17 @@ def _has(values: np.ndarray, listed: np.ndarray | None) -> np.ndarray:
 
 
 def _shared_runs(window: int):
-    @F.pandas_udf("anchors array<long>, hashes array<long>")
-    def shared(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, lone in batches:
+    @F.pandas_udf("anchors array<int>, hashes array<long>")
+    def shared(
+        batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]],
+    ) -> Iterator[pd.DataFrame]:
+        for skipped, texts, lone in batches:
             rows = []
-            for text, own in zip(texts, lone, strict=True):
-                anchors, hashes = runs(split_words(text), window)
+            for skip, text, own in zip(skipped, texts, lone, strict=True):
+                anchors, hashes = runs([] if skip else split_words(text), window)
                 open_ = ~_has(anchors, own)
                 hashes, first = np.unique(hashes[open_], return_index=True)
-                rows.append((anchors[open_][first], hashes))
+                rows.append((anchors[open_][first].astype(np.int32), hashes))
             yield pd.DataFrame(rows, columns=["anchors", "hashes"])
 
     return shared
@@ -107,14 +110,16 @@ def factors(repeated: np.ndarray, window: int) -> list[int]:
 def _parse(window: int):
     @F.pandas_udf("n_words long, n_removed long, spans array<int>, kept string")
     def parse(
-        batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]],
+        batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series, pd.Series]],
     ) -> Iterator[pd.DataFrame]:
-        for ids, texts, lone, first in batches:
+        for ids, copies, texts, lone, first in batches:
             rows = []
-            for no_id, text, own, new in zip(ids, texts, lone, first, strict=True):
+            for no_id, copy, text, own, new in zip(ids, copies, texts, lone, first, strict=True):
                 words = split_words(text)
                 spans = []
-                if not no_id and len(words) >= window:
+                if copy and len(words) >= window:
+                    spans = [0, len(words)]
+                elif not no_id and len(words) >= window:
                     anchors, hashes = runs(words, window)
                     spans = factors(~_has(anchors, own) & ~_has(hashes, new), window)
                 kept, at = [], 0
@@ -132,6 +137,12 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     """Per document: `doc_id`, `n_words`, `n_removed`, removed word `spans`, and the `kept` words."""
     texts = documents.select("doc_id", "text")
     identified = texts.where("doc_id IS NOT NULL")
+    originals = (
+        identified.groupBy(F.md5("text").alias("digest"))
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("doc_id")
+        .agg(F.collect_list("digest").alias("originals"))
+    )
     lone = (
         identified.select("doc_id", F.explode(_anchors(window)("text")).alias("anchor"))
         .groupBy("anchor")
@@ -141,17 +152,23 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
         .agg(F.collect_list("anchor").alias("lone"))
     )
     # The lists are small beside the texts, so a hash join spares sorting the texts.
-    prepared = texts.join(lone.hint("shuffle_hash"), "doc_id", "left")
+    prepared = texts.join(lone.hint("shuffle_hash"), "doc_id", "left").join(
+        originals.hint("shuffle_hash"), "doc_id", "left"
+    )
+    copy = F.isnotnull("doc_id") & ~F.coalesce(
+        F.array_contains("originals", F.md5("text")), F.isnull("text"), F.lit(False)
+    )
+    # No filter here: both uses of `prepared` must have one plan for Spark to shuffle its parts once.
+    skip = copy | F.isnull("doc_id")
     first = (
-        prepared.where("doc_id IS NOT NULL")
-        .select("doc_id", _shared_runs(window)("text", "lone").alias("runs"))
+        prepared.select("doc_id", _shared_runs(window)(skip, "text", "lone").alias("runs"))
         .select("doc_id", F.inline(F.arrays_zip("runs.anchors", "runs.hashes")).alias("anchor", "hash"))
         .groupBy("anchor", "hash")
         .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("doc_id")
         .agg(F.collect_list("hash").alias("first"))
     )
-    parsed = _parse(window)(F.isnull("doc_id"), "text", "lone", "first")
+    parsed = _parse(window)(F.isnull("doc_id"), copy, "text", "lone", "first")
     return (
         prepared.join(first.hint("shuffle_hash"), "doc_id", "left")
         .select("doc_id", parsed.alias("parsed"))
