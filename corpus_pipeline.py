@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 
 from landfall.llm import byte_bpe, decontaminate, line_dedup, simhash, toxicity
 from landfall.llm.components import use_checkpoint_dir
-
-
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+from landfall.llm.tables import corpus_table, limit_batches
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that a model fitted to the labelled ones scores as toxic."""
-    return toxicity.drop_toxic(docs, _table(spark, folder, "labels"))
+    return toxicity.drop_toxic(docs, corpus_table(spark, folder, "labels"))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,20 +34,20 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def decontaminate_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that consist of benchmark passages to a twentieth or more."""
-    return decontaminate.drop_contaminated(docs, _table(spark, folder, "benchmark"))
+    return decontaminate.drop_contaminated(docs, corpus_table(spark, folder, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, checked by decoding them again."""
-    definition = byte_bpe.load_definition()
-    encoded = docs.select(
+    limit_batches(spark)
+    both = byte_bpe.round_trip(byte_bpe.load_definition())
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    coded = docs.select("doc_id", text.alias("bytes"), both("text").alias("both"))
+    return coded.select(
         "doc_id",
-        F.coalesce("text", F.lit("")).cast("binary").alias("bytes"),
-        byte_bpe.encoder(definition)(F.col("text")).alias("ids"),
-    )
-    decoded = byte_bpe.decoder(definition)(F.col("ids"))
-    return encoded.select(
-        "doc_id", "ids", F.size("ids").alias("n_tokens"), (decoded == F.col("bytes")).alias("round_trip")
+        "both.ids",
+        F.size("both.ids").alias("n_tokens"),
+        (F.col("both.decoded") == F.col("bytes")).alias("round_trip"),
     )
 
 
@@ -65,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to the documents in `sf_dir`."""
-    docs = _table(spark, sf_dir, "documents")
+    docs = corpus_table(spark, sf_dir, "documents")
     folder = f"{use_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,8 +22,9 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Pieces whose ids a Python worker remembers before it starts afresh, so its memory is bounded.
-CACHED_PIECES = 400_000
+#: Chunks whose ids a Python worker remembers before it starts afresh, so its memory is bounded.
+CACHED_CHUNKS = 300_000
+_LOOSE_SPACE = re.compile(r" (?:\s|$)")
 
 
 def byte_characters() -> list[str]:
@@ -90,6 +92,8 @@ def load_definition(folder: str | None = None, name: str = RANK_FILE) -> str:
 def _chunks(text: str) -> list[str]:
     """Cuts a text before each single space that starts a word; no piece spans such a place."""
     parts = text.split(" ")
+    if not _LOOSE_SPACE.search(text):
+        return [*parts[:1], *(" " + p for p in parts[1:])] if parts[0] else [" " + p for p in parts[1:]]
     chunks = [parts[0]]
     for part in parts[1:]:
         if part and not part[0].isspace():
@@ -107,19 +111,37 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        self.table = token_bytes(definition)
+        self.lengths = np.array([len(b) for b in self.table])
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, chunks: list[str]) -> None:
+        """Encodes chunks as one text and cuts its ids where the chunks end.
+
+        Only the first chunk may begin without a space; it would join the end of another.
+        """
+        (found,) = self.tokenizer.encode_batch_fast(["".join(chunks)], add_special_tokens=False)
+        ids = np.array(found.ids, np.int32)
+        ends = np.cumsum([len(c.encode()) for c in chunks])
+        cuts = 4 * (np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1)
+        data, start = ids.tobytes(), 0
+        for chunk, end in zip(chunks, cuts.tolist(), strict=True):
+            self.known[chunk] = data[start:end]
+            start = end
+
     def ids(self, text: str) -> np.ndarray:
         chunks = _chunks(text)
-        if len(self.known) > CACHED_PIECES:
+        if len(self.known) > CACHED_CHUNKS:
             self.known = {}
-        new = list({c for c in chunks if c not in self.known})
-        for chunk, found in zip(
-            new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True
-        ):
-            self.known[chunk] = np.array(found.ids, np.int32).tobytes()
+        new = set(chunks).difference(self.known)
+        if new:
+            first = [c for c in chunks[:1] if c in new]
+            self._learn([*first, *new.difference(first)])
         return np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), np.int32)
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.table.__getitem__, ids.tolist()))
+
 
 def token_bytes(definition: str) -> list[bytes]:
     """The bytes of every token id, by reversing the byte-to-character table."""
@@ -191,3 +213,19 @@ def decoder(definition: str) -> Callable[[Column], Column]:
             )
 
     return decode
+
+
+def round_trip(definition: str) -> Callable[[Column], Column]:
+    """A column function: text to a struct of its token `ids` and the `decoded` bytes of those ids.
+
+    One worker does both, so the ids need not travel back to it.
+    """
+
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = Encoder(definition)
+        for texts in batches:
+            ids = [own.ids(t or "") for t in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [own.decode(i) for i in ids]})
+
+    return both

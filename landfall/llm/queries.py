@@ -24,20 +24,14 @@ from landfall.llm import (
     warc,
 )
 from landfall.llm.components import use_checkpoint_dir
-
-
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+from landfall.llm.tables import corpus_table
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the token ids and the decoded bytes of every document."""
-    definition = byte_bpe.load_definition()
-    encoded = _table(spark, folder, "documents").select(
-        "doc_id", byte_bpe.encoder(definition)(F.col("text")).alias("ids")
-    )
-    decoded = encoded.withColumn("decoded", byte_bpe.decoder(definition)(F.col("ids")))
-    return decoded.select(
+    both = byte_bpe.round_trip(byte_bpe.load_definition())
+    coded = corpus_table(spark, folder, "documents").select("doc_id", both("text").alias("both"))
+    return coded.select("doc_id", "both.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -47,7 +41,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of near-duplicates of every document."""
-    found = simhash.near_duplicates(_table(spark, folder, "documents"))
+    found = simhash.near_duplicates(corpus_table(spark, folder, "documents"))
     return found.select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
@@ -58,7 +52,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that lie in passages of benchmark items, and the items found."""
     found = decontaminate.scan_documents(
-        _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+        corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark")
     )
     return found.select(
         "doc_id",
@@ -72,13 +66,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def removed_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that repeat a passage of an earlier one, and what is left."""
-    found = substring_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
+    found = substring_dedup.remove_repeated_passages(corpus_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def secret_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts by pattern, and kind, start and end of each."""
-    found = secrets.scan_documents(_table(spark, folder, "documents"))
+    found = secrets.scan_documents(corpus_table(spark, folder, "documents"))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     listed = lambda spans: F.concat_ws(
         ",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -94,14 +88,14 @@ def secret_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
-    found = quality_rules.assess(_table(spark, folder, "documents"))
+    found = quality_rules.assess(corpus_table(spark, folder, "documents"))
     first = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split()
     return found.select(*first, "n_lines", "n_stop_words", "failed")
 
 
 def lines_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every document that repeat an earlier one, exactly or but for one word."""
-    done = line_dedup.dedup_lines(_table(spark, folder, "documents"))
+    done = line_dedup.dedup_lines(corpus_table(spark, folder, "documents"))
     return done.select(
         "row.doc_id", "lines.n_lines", "lines.n_removed", F.sha2("lines.text", 256).alias("text_sha256")
     )
@@ -109,7 +103,7 @@ def lines_removed(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels that aren't held out."""
-    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    documents, labels = corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels")
     held_out = toxicity.held_out(F.col("doc_id"))
     model = toxicity.train(documents, labels.where(~held_out))
     scored = documents.select(
@@ -124,7 +118,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     The digest of a response is computed from the payload that the archive returns.
     """
     archive = f"{use_checkpoint_dir(spark)}/archive-{uuid.uuid4().hex}"
-    warc.write_pages(_table(spark, folder, "pages"), archive)
+    warc.write_pages(corpus_table(spark, folder, "pages"), archive)
     records = warc.read_archives(spark, archive)
     return records.select(
         warc.page_id(F.col("record_id")).alias("page_id"),

@@ -35,7 +35,7 @@ EPOCHS = 30
 ASSOCIATION = 4.0
 THRESHOLD = 0.3
 #: Terms that a Python worker remembers before it starts afresh.
-CACHED_TERMS = 500_000
+CACHED_TERMS = 150_000
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
