@@ -75,9 +75,8 @@ def _list_lines(min_words: int):
                     halves = half_keys(words) if len(words) >= min_words else [None] * HALVES
                     rows.append((doc_id, number, _digest(words), *halves))
             columns = ["doc_id", "line_no", "digest", *(f"half{i}" for i in range(HALVES))]
-            yield pd.DataFrame(rows, columns=columns).astype(
-                {f"half{i}": "Int64" for i in range(HALVES)}
-            )
+            # As objects, since pandas would round whole numbers beside nulls to floats.
+            yield pd.DataFrame(rows, columns=columns, dtype=object)
 
     return lines, f"doc_id long, line_no int, digest binary, {keys}"
 
