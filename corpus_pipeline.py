@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import byte_bpe, decontaminate, line_dedup, simhash, toxicity
-from landfall.llm.components import use_checkpoint_dir
 from landfall.llm.tables import corpus_table, limit_batches
+from landfall.plans.scratch import checkpoint_root
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -63,7 +63,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to the documents in `sf_dir`."""
     docs = corpus_table(spark, sf_dir, "documents")
-    folder = f"{use_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")

@@ -1,25 +1,16 @@
-"""Connected components of a graph held in a DataFrame, and the shared folder for checkpoints."""
+"""Connected components of a graph held in a DataFrame."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def use_checkpoint_dir(spark: SparkSession) -> str:
-    """The folder for checkpoints: the one the session names in `spark.checkpoint.dir`."""
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+from landfall.plans.scratch import checkpoint_root
 
 
 def saved(df: DataFrame) -> DataFrame:
     """The rows of `df`, computed now and kept in the shared checkpoint folder."""
-    use_checkpoint_dir(df.sparkSession)
+    checkpoint_root(df.sparkSession)
     return df.checkpoint()
 
 

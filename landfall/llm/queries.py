@@ -23,8 +23,8 @@ from landfall.llm import (
     toxicity,
     warc,
 )
-from landfall.llm.components import use_checkpoint_dir
 from landfall.llm.tables import corpus_table
+from landfall.plans.scratch import checkpoint_root
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +117,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     The digest of a response is computed from the payload that the archive returns.
     """
-    archive = f"{use_checkpoint_dir(spark)}/archive-{uuid.uuid4().hex}"
+    archive = f"{checkpoint_root(spark)}/archive-{uuid.uuid4().hex}"
     warc.write_pages(corpus_table(spark, folder, "pages"), archive)
     records = warc.read_archives(spark, archive)
     return records.select(
