@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field after its leading comma: a quoted field (doubled quotes allowed inside) or an unquoted run.
-FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
+# Possessive quantifiers keep the matcher's stack flat, however many quotes a field has.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 _BLANK = r"^\s*$"
 _EDGE_SPACE = r"^\s+|\s+$"

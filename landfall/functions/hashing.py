@@ -23,12 +23,8 @@ _TYPES = {field.name: field.dataType for field in COPY_SCHEMA.fields}
 def _as_text(name: str) -> Column:
     column = F.col(name)
     data_type = _TYPES.get(name, T.StringType())
-    if isinstance(data_type, T.TimestampNTZType):
-        text = F.date_format(column, "yyyy-MM-dd HH:mm:ss")
-    elif isinstance(data_type, T.StringType):
-        text = column
-    else:
-        text = column.cast("string")
+    # A cast writes a time without zone as it is; date_format would move it in a session zone's gaps.
+    text = column if isinstance(data_type, T.StringType) else column.cast("string")
     return F.coalesce(text, F.lit(NULL_MARKER))
 
 

@@ -57,3 +57,31 @@ def daily_totals(activity: DataFrame) -> DataFrame:
         .cast(MONEY_SUM)
         .alias("purchase_revenue_usd"),
     )
+
+
+def revenue_by_product(facts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Purchase count and revenue per SKU and activity date, with the SKU's category.
+
+    Purchases are summed before the join, so a popular SKU sends one row a date and task. Revenue is the
+    price at event time; SKUs that are null or not in the catalog keep their rows, without a category.
+    """
+    sums = (
+        facts.where(F.col("event_type") == "purchase")
+        .groupBy("sku_id", F.col("event_date").alias("activity_date"))
+        .agg(
+            F.count(F.lit(1)).alias("purchases"),
+            F.coalesce(F.sum("price_usd"), F.lit(0)).cast("decimal(28,2)").alias("purchase_revenue_usd"),
+        )
+    )
+    categories = catalog.groupBy("sku_id").agg(F.min("category").alias("category"))
+    return sums.join(categories, "sku_id", "left").select(
+        "sku_id", "activity_date", "category", "purchases", "purchase_revenue_usd"
+    )
+
+
+def user_first_seen(facts: DataFrame) -> DataFrame:
+    """Per user, the first activity date and the platform of the earliest event that has one."""
+    order = F.when(F.col("platform").isNotNull(), F.struct("event_ts", "event_id", "platform"))
+    return facts.groupBy("user_id").agg(
+        F.min("event_date").alias("first_date"), F.min(order)["platform"].alias("first_platform")
+    )

@@ -67,15 +67,13 @@ def _daily_order_stats(copies: DataFrame, deliveries: DataFrame) -> DataFrame:
     compare within themselves); within one file, every copy after the first is a repeat. Copies
     are combined per id and file before the window over the id, so a hot id is pre-aggregated.
     """
-    files = F.broadcast(
-        deliveries.select(
-            "delivery_id", (F.col("file_kind") == "history").alias("_history"), "file_date"
-        )
-    )
+    files = deliveries.select(
+        "source_file", (F.col("file_kind") == "history").alias("_history"), "file_date"
+    ).dropDuplicates(["source_file"])
     per_file = (
         valid_copies(copies)
         .where(F.col("event_id").isNotNull())
-        .join(files, "delivery_id")
+        .join(files, "source_file")
         .groupBy("event_id", "source_file", "_history", "file_date")
         .agg(F.count(F.lit(1)).alias("_n"))
     )

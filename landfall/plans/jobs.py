@@ -75,13 +75,14 @@ def load_file(wh: Warehouse, landing: Landing, path: str, **options) -> LoadRepo
 
 def warehouse_checks(spark: SparkSession, wh: Warehouse, landing: Landing) -> list[DataFrame]:
     """Checks that read the warehouse tables: volume, rates, values, columns, key, accounting,
-    grain and reconciliation."""
+    grain and reconciliation. Files that were never loaded are not missed."""
     copies = wh.read("event_copies")
     facts = wh.read("fct_events")
     rejected = wh.read("events_rejected")
     activity = wh.read("user_daily_activity")
-    conformed_counts = copies.select("delivery_id")
-    current = landing.current
+    conformed_counts = copies.select("source_file")
+    loaded = wh.read("load_ledger").select("source_file").distinct()
+    current = landing.current.join(loaded, "source_file", "left_semi")
     catalog = landing.product_catalog
     sources = source_ids(conform_columns(current, landing.extract_lines))
     return [

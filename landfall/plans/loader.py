@@ -61,7 +61,6 @@ def delivery_digests(deliveries: DataFrame, extract_lines: DataFrame) -> DataFra
     """
     lines = (
         extract_lines.join(deliveries.select("delivery_id"), "delivery_id", "left_semi")
-        .dropDuplicates(["delivery_id", "line_no"])
         .select(
             "delivery_id",
             (F.col("line") != "").alias("_filled"),

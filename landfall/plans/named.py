@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators import accounting, activity, catalog, dedupe, profiles, quality, validate
+from landfall.operators.volume import delivery_lag
 from landfall.operators.volume import trailing_volume as trailing_volume_of
 from landfall.plans import derive, jobs
 from landfall.plans.loader import build_activity, load_deliveries
@@ -508,3 +509,20 @@ def dag_daily_append(spark: SparkSession, data_dir: str, file_date=None) -> Data
     facts = dedupe.fct_events(validate.validate_events(src.conform_columns(earlier, lines)))
     staged = csv_scan_inferred(spark, data_dir, day)
     return daily_append(facts, staged)
+
+
+def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue per SKU and date, with the catalog's category."""
+    return activity.revenue_by_product(
+        derive.facts(spark, data_dir), tables.product_catalog(spark, data_dir)
+    )
+
+
+def user_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First activity date and first platform of every user."""
+    return activity.user_first_seen(derive.facts(spark, data_dir))
+
+
+def delivery_lag_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after its extract date each daily delivery landed."""
+    return delivery_lag(tables.landing_files(spark, data_dir))

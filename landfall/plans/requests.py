@@ -80,11 +80,6 @@ def last_loaded_deliveries(outcomes: DataFrame, landing_files: DataFrame) -> Dat
     return landing_files.join(last.select("delivery_id"), "delivery_id", "left_semi")
 
 
-def _already_replayed(wh: Warehouse, last_request: int) -> bool:
-    ledger = wh.read("load_ledger").where(F.col("request_id") == F.lit(last_request))
-    return ledger.limit(1).count() > 0
-
-
 def replay_requests(
     wh: Warehouse,
     landing_files: DataFrame,
@@ -96,19 +91,17 @@ def replay_requests(
 
     Restartable: a stopped run leaves ``started`` ledger marks, so the next run first finishes those
     loads, then loads what is still missing (finished paths are skipped as unchanged) and appends
-    the per-request ledger rows once, at the end.
+    a ledger row for each request that has none yet, at the end.
     """
     outcomes = request_outcomes(landing_files, extract_lines, load_requests).checkpoint()
-    last_request = outcomes.agg(F.max("request_id")).collect()[0][0]
     recover(wh, landing_files, extract_lines)
-    if last_request is not None and _already_replayed(wh, last_request):
-        return outcomes
     chosen = last_loaded_deliveries(outcomes, landing_files)
     load_deliveries(wh, landing_files, extract_lines, chosen, stop_after=stop_after)
     top = wh.read("load_ledger").agg(F.max("seq")).collect()[0][0]
     base = 0 if top is None else int(top) + 1
     order = Window.orderBy("requested_at", "request_id")
-    rows = outcomes.select(
+    recorded = wh.read("load_ledger").where("request_id IS NOT NULL").select("request_id")
+    rows = outcomes.join(recorded.distinct(), "request_id", "left_anti").select(
         F.lit("replay").alias("run_id"),
         (F.lit(base) + F.row_number().over(order)).cast("bigint").alias("seq"),
         "source_file",

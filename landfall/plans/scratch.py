@@ -1,8 +1,8 @@
 """Where jobs keep warehouses and checkpoints: the shared folder named by ``spark.checkpoint.dir``.
 
 The folder comes from the session, so on a cluster it is the shared location the cluster names.
-Only when the session names none does a folder under the session's own ``spark.sql.warehouse.dir``
-become the checkpoint directory; nothing falls back to a machine-local temporary folder.
+A local session that names none gets a folder under its own ``spark.sql.warehouse.dir``; on a cluster
+the setting is required, since a local folder would hide one executor's files from the others.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured:
+            if not context.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
             configured = f"{warehouse}/landfall-checkpoints"
         context.setCheckpointDir(configured)

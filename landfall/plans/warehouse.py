@@ -138,7 +138,9 @@ class Warehouse:
             return True
         try:
             self.spark.read.schema(self.schema(table)).parquet(self.path(table))
-        except AnalysisException:
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
+                raise
             return False
         self._known.add(table)
         return True

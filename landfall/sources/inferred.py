@@ -44,7 +44,6 @@ def csv_scan_inferred(deliveries: DataFrame, extract_lines: DataFrame) -> DataFr
             deliveries.select("delivery_id", "source_file"), "delivery_id"
         )
         .where(F.col("line") != "")
-        .dropDuplicates(["delivery_id", "line_no"])
         .withColumn("_fields", csv_fields(F.col("line")))
     )
     raw = lines.select(

@@ -85,7 +85,7 @@ def bind_lines(
     deliveries: DataFrame,
     extract_lines: DataFrame,
     columns: list[str] = EVENT_COLUMNS,
-    distinct_lines: bool = True,
+    distinct_lines: bool = False,
 ) -> DataFrame:
     """Lines of the given accepted deliveries, split into fields, with ``_fields`` and positions.
 
@@ -109,7 +109,7 @@ def bind_lines(
 
 
 def conform_columns(
-    deliveries: DataFrame, extract_lines: DataFrame, distinct_lines: bool = True
+    deliveries: DataFrame, extract_lines: DataFrame, distinct_lines: bool = False
 ) -> DataFrame:
     """Every non-empty line of the given deliveries bound to the ten event columns by header name.
 
