@@ -23,7 +23,7 @@ SPLIT_PATTERN = (
 )
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Chunks whose ids a Python worker remembers before it starts afresh, so its memory is bounded.
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 600_000
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
 
 
@@ -62,12 +62,15 @@ def tokenizer_definition(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN)
         {written[token]: rank for token, rank in ranks.items()}, merges, ignore_merges=True
     )
     tokenizer = Tokenizer(model)
-    tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
-        [
-            pre_tokenizers.Split(Regex(pattern), "isolated"),
-            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
-        ]
-    )
+    if pattern == SPLIT_PATTERN:  # the one that the byte-level step can split by itself
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
+    else:
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+            [
+                pre_tokenizers.Split(Regex(pattern), "isolated"),
+                pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+            ]
+        )
     return tokenizer.to_str()
 
 
