@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -218,17 +219,24 @@ def decoder(definition: str) -> Callable[[Column], Column]:
     return decode
 
 
+def _lists(ids: list[np.ndarray]) -> pa.Array:
+    """Token ids of several texts as one Arrow list array, without a Python object for each id."""
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+
+
 def round_trip(definition: str) -> Callable[[Column], Column]:
     """A column function: text to a struct of its token `ids` and the `decoded` bytes of those ids.
 
     One worker does both, so the ids need not travel back to it.
     """
 
-    @F.pandas_udf("ids array<int>, decoded binary")
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = Encoder(definition)
         for texts in batches:
-            ids = [own.ids(t or "") for t in texts]
-            yield pd.DataFrame({"ids": ids, "decoded": [own.decode(i) for i in ids]})
+            ids = [own.ids(t or "") for t in texts.to_pylist()]
+            decoded = pa.array([own.decode(i) for i in ids], pa.binary())
+            yield pa.StructArray.from_arrays([_lists(ids), decoded], ["ids", "decoded"])
 
     return both
