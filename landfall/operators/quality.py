@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.dedupe import valid_copies
 from landfall.operators.validate import with_domain_flags
-from landfall.schema import ACTIVITY_COUNTS, CHECK_SCHEMA, REQUIRED_COLUMNS
+from landfall.schema import ACTIVITY_COUNTS, REQUIRED_COLUMNS
 
 VOLUME_BOUNDS = (0.5, 2.0)
 REJECT_RATE_MAX = 0.15
@@ -152,11 +152,12 @@ def check_allowed_values(copies: DataFrame, min_copies: int = MIN_FILE_COPIES) -
     )
 
 
-def check_required_columns(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Per published table, how many of its required columns it lacks (extra columns allowed)."""
+def check_required_columns(spark: SparkSession, tables: dict[str, list[str]]) -> DataFrame:
+    """Per published table, given its stored columns, how many required ones it lacks (extra ones are
+    allowed)."""
     rows = [
-        (name, float(len([c for c in REQUIRED_COLUMNS[name] if c not in df.columns])))
-        for name, df in tables.items()
+        (name, float(len([c for c in REQUIRED_COLUMNS[name] if c not in columns])))
+        for name, columns in tables.items()
     ]
     observed = spark.createDataFrame(rows, "subject string, observed double")
     return check_rows(observed, "required_columns", F.col("subject"), F.col("observed"), 0.0, 0.0)
@@ -214,7 +215,3 @@ def union_checks(checks: list[DataFrame]) -> DataFrame:
 
 def failed(checks: DataFrame) -> DataFrame:
     return checks.where(~F.col("passed"))
-
-
-def empty_checks(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], CHECK_SCHEMA)

@@ -7,21 +7,28 @@ share one notion of current delivery, replacement and idempotency.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.accounting import landed_ids, missing_ids, source_ids
-from landfall.operators.activity import user_daily_activity
 from landfall.operators.catalog import unknown_skus
-from landfall.operators.dedupe import valid_copies
 from landfall.operators.profiles import table_fingerprint
 from landfall.operators import quality
 from landfall.operators.volume import trailing_volume
-from landfall.plans.loader import LoadReport, build_activity, load_deliveries, recover
+from landfall.plans.loader import (
+    LoadReport,
+    append_ledger,
+    build_activity,
+    ledger_summary,
+    load_deliveries,
+    recover,
+)
 from landfall.plans.scratch import new_warehouse
 from landfall.plans.warehouse import Warehouse
+from landfall.schema import REQUIRED_COLUMNS
+from landfall.sources import tables
 from landfall.sources.landing import conform_columns, current_deliveries
 
 LOG = logging.getLogger(__name__)
@@ -40,6 +47,22 @@ class Landing:
         return current_deliveries(self.landing_files)
 
 
+def landing_tables(spark: SparkSession, data_dir: str) -> Landing:
+    """The landing tables of a data directory."""
+    return Landing(
+        tables.landing_files(spark, data_dir),
+        tables.extract_lines(spark, data_dir),
+        tables.product_catalog(spark, data_dir),
+    )
+
+
+def processed(wh: Warehouse, landing: Landing) -> Landing:
+    """The landing tables with only those deliveries that ``wh`` has processed."""
+    seen = wh.read("load_ledger").select("source_file", "delivery_id").distinct()
+    files = landing.landing_files.join(seen, ["source_file", "delivery_id"], "left_semi")
+    return replace(landing, landing_files=files)
+
+
 def load_paths(wh: Warehouse, landing: Landing, paths_filter, **options) -> LoadReport:
     """Load the current deliveries of the paths matching ``paths_filter`` (a Column) as one batch."""
     recover(wh, landing.landing_files, landing.extract_lines)
@@ -76,30 +99,34 @@ def load_file(wh: Warehouse, landing: Landing, path: str, **options) -> LoadRepo
 def warehouse_checks(spark: SparkSession, wh: Warehouse, landing: Landing) -> list[DataFrame]:
     """Checks that read the warehouse tables: volume, rates, values, columns, key, accounting,
     grain and reconciliation. Files that were never loaded are not missed."""
+    landing = processed(wh, landing)
     copies = wh.read("event_copies")
     facts = wh.read("fct_events")
     rejected = wh.read("events_rejected")
     activity = wh.read("user_daily_activity")
     conformed_counts = copies.select("source_file")
-    loaded = wh.read("load_ledger").select("source_file").distinct()
-    current = landing.current.join(loaded, "source_file", "left_semi")
+    current = landing.current
     catalog = landing.product_catalog
     sources = source_ids(conform_columns(current, landing.extract_lines))
     return [
         quality.check_volume(trailing_volume(current, conformed_counts)),
         quality.check_rates(copies, current, facts, unknown_skus(facts, catalog)),
         quality.check_allowed_values(copies),
-        quality.check_required_columns(
-            spark,
-            {"fct_events": facts, "events_rejected": rejected, "user_daily_activity": activity},
-        ),
         quality.check_unique_key(facts),
         quality.check_accounting(missing_ids(sources, landed_ids(facts, rejected))),
         quality.check_grain(activity),
-        quality.check_reconciliation(activity, facts),
+        stored_table_checks(spark, wh),
     ]
 
 
+def stored_table_checks(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Whether the stored tables have their required columns, and whether activity agrees with facts."""
+    columns = {name: wh.stored_columns(name) for name in REQUIRED_COLUMNS}
+    return quality.check_required_columns(spark, columns).unionByName(
+        quality.check_reconciliation(wh.read("user_daily_activity"), wh.read("fct_events"))
+    )
+
+
 def fingerprint(wh: Warehouse) -> tuple:
     row = table_fingerprint(wh.read("fct_events")).collect()[0]
     return int(row.row_count), int(row.digest)
@@ -150,6 +177,7 @@ def quality_gate(spark: SparkSession, wh: Warehouse, landing: Landing, chunks: i
     The reload check runs on the ascending-order warehouse of the order check, after that check's
     rows are computed, so the gate never changes ``wh`` and loads everything only twice more.
     """
+    landing = processed(wh, landing)
     checks = warehouse_checks(spark, wh, landing)
     order_rows, forward = _order_check(spark, landing, chunks)
     checks.append(check_idempotent_reload(spark, forward, landing))
@@ -198,14 +226,22 @@ def build_and_check(spark: SparkSession, wh: Warehouse, landing: Landing, chunks
 
 def daily_run(spark: SparkSession, wh: Warehouse, landing: Landing, run_date) -> list:
     """The scheduled job for ``run_date``: load that date's current deliveries, refresh the dates
-    they touch, run the warehouse checks and record the refresh. A rerun for the same date finds
-    the files unchanged and writes nothing new. Returns the failed check rows."""
+    they touch, run the quality gate over what is loaded and record the refresh.
+
+    A finished run is marked in the ledger, so a rerun that finds nothing new stops there. A date without
+    files still gets its checks. Returns the failed check rows.
+    """
     report = load_paths(
         wh, landing, F.col("file_date") == F.lit(run_date).cast("date"), refresh=True
     )
-    checks = quality.union_checks(warehouse_checks(spark, wh, landing))
-    failures = report_failures(checks)
+    run_id = f"daily-{run_date}"
+    finished = (F.col("run_id") == run_id) & (F.col("status") == "refreshed")
+    if not report.loaded and not wh.read("load_ledger").where(finished).isEmpty():
+        return []
+    failures = report_failures(quality_gate(spark, wh, landing))
     append_refresh_summary(spark, wh, len(failures))
+    mark = (None, None, None, "refreshed", None, None, None)
+    append_ledger(wh, [mark], ledger_summary(wh)[1], run_id)
     return failures
 
 
@@ -215,11 +251,3 @@ def backfill_range(wh: Warehouse, landing: Landing, start, end) -> LoadReport:
         F.lit(start).cast("date"), F.lit(end).cast("date")
     )
     return load_paths(wh, landing, in_range)
-
-
-def activity_from_facts(facts: DataFrame) -> DataFrame:
-    return user_daily_activity(facts)
-
-
-def valid(copies: DataFrame) -> DataFrame:
-    return valid_copies(copies)

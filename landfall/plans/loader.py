@@ -36,8 +36,6 @@ from landfall.plans.warehouse import Warehouse
 from landfall.schema import FACT_COLUMNS, WINNER_ORDER
 from landfall.sources.landing import conform_columns, current_deliveries, validate_headers
 
-STEPS = ("started", "copies", "rejects", "facts", "activity", "done")
-
 
 class LoadStopped(RuntimeError):
     """Raised when a load is deliberately stopped after a given step (used to test restarts)."""
@@ -133,7 +131,7 @@ def ledger_summary(wh: Warehouse) -> tuple[dict, int]:
     return state, (int(tops[0]) + 1 if tops else 0)
 
 
-def _ledger_rows(wh: Warehouse, rows: list[tuple], seq: int, run_id: str) -> None:
+def append_ledger(wh: Warehouse, rows: list[tuple], seq: int, run_id: str) -> None:
     if not rows:
         return
     data = [
@@ -299,7 +297,7 @@ def load_deliveries(
         else:
             to_load.append(f)
             rows.append((f.source_file, f.delivery_id, None, "started", f.line_count, None, f.digest))
-    _ledger_rows(wh, rows, seq, run_id)
+    append_ledger(wh, rows, seq, run_id)
     if not to_load:
         return report
     _stop(stop_after, "started")
@@ -308,21 +306,22 @@ def load_deliveries(
     report.loaded = paths
     deliveries = batch.where(F.col("delivery_id").isin([f.delivery_id for f in to_load]))
     copies = validate_events(conform_columns(deliveries, lines))
+    # Without facts they are built anew, from the copies of all files loaded so far.
     fresh = not wh.exists("fct_events")
-    if fresh:
-        wh.overwrite("event_copies", copies)
-    else:
+    if wh.exists("event_copies"):
         wh.replace_partitions("event_copies", copies, set(paths), with_lines)
+    else:
+        wh.overwrite("event_copies", copies)
     _stop(stop_after, "copies")
     stored = wh.read_partitions("event_copies", with_lines)
     rejects = stored.where(F.col("reason").isNotNull()).select(
         "event_id", "reason", "line_no", "source_file"
     )
     reject_counts = dict(rejects.groupBy("source_file").count().collect())
-    if fresh:
-        wh.overwrite("events_rejected", rejects)
-    else:
+    if wh.exists("events_rejected"):
         wh.replace_partitions("events_rejected", rejects, set(paths), set(reject_counts))
+    else:
+        wh.overwrite("events_rejected", rejects)
     _stop(stop_after, "rejects")
     do_refresh = wh.exists("user_daily_activity") if refresh is None else refresh
     if fresh:
@@ -342,7 +341,7 @@ def load_deliveries(
          int(reject_counts.get(f.source_file, 0)), f.digest)
         for f in to_load
     ]
-    _ledger_rows(wh, done, seq + len(rows), run_id)
+    append_ledger(wh, done, seq + len(rows), run_id)
     return report
 
 

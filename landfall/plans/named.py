@@ -24,14 +24,6 @@ from landfall.sources import tables
 from landfall.sources.catalog import catalog_scan as parse_catalog
 
 
-def _landing(spark: SparkSession, data_dir: str) -> jobs.Landing:
-    return jobs.Landing(
-        tables.landing_files(spark, data_dir),
-        tables.extract_lines(spark, data_dir),
-        tables.product_catalog(spark, data_dir),
-    )
-
-
 def _last_daily_date(spark: SparkSession, data_dir: str) -> dt.date | None:
     files = tables.landing_files(spark, data_dir)
     return files.where(F.col("file_kind") == "daily").agg(F.max("file_date")).collect()[0][0]
@@ -238,17 +230,16 @@ def check_allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_allowed_values(derive.copies(spark, data_dir))
 
 
+def _stored_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checks of stored tables, after everything is loaded and activity is built."""
+    wh = new_warehouse(spark, "stored-checks")
+    jobs.full_load(wh, jobs.landing_tables(spark, data_dir))
+    build_activity(wh)
+    return jobs.stored_table_checks(spark, wh)
+
+
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    copies = derive.copies(spark, data_dir)
-    facts = dedupe.fct_events(copies)
-    return quality.check_required_columns(
-        spark,
-        {
-            "fct_events": facts,
-            "events_rejected": dedupe.events_rejected(copies),
-            "user_daily_activity": activity.user_daily_activity(facts),
-        },
-    )
+    return _stored_table_checks(spark, data_dir).where("check_name = 'required_columns'")
 
 
 def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,8 +255,7 @@ def check_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = derive.facts(spark, data_dir)
-    return quality.check_reconciliation(activity.user_daily_activity(facts), facts)
+    return _stored_table_checks(spark, data_dir).where("check_name = 'reconciliation'")
 
 
 # Warehouse jobs -----------------------------------------------------------------------------------
@@ -273,20 +263,20 @@ def check_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = new_warehouse(spark, "full-load")
-    jobs.full_load(wh, _landing(spark, data_dir))
+    jobs.full_load(wh, jobs.landing_tables(spark, data_dir))
     return wh.read("fct_events").select(*FACT_COLUMNS)
 
 
 def event_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = new_warehouse(spark, "event-copies")
-    jobs.full_load(wh, _landing(spark, data_dir))
+    jobs.full_load(wh, jobs.landing_tables(spark, data_dir))
     return wh.read("event_copies").select(*validate_events(spark, data_dir).columns)
 
 
 def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a full load: per path the delivery loaded and its status, counts and digest."""
     wh = new_warehouse(spark, "ledger")
-    jobs.full_load(wh, _landing(spark, data_dir))
+    jobs.full_load(wh, jobs.landing_tables(spark, data_dir))
     from landfall.plans.loader import ledger_outcomes
 
     return ledger_outcomes(wh.read("load_ledger"))
@@ -294,7 +284,7 @@ def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all current paths but the last daily one, then that path alone."""
-    landing = _landing(spark, data_dir)
+    landing = jobs.landing_tables(spark, data_dir)
     last = (
         landing.current.where(F.col("file_kind") == "daily")
         .agg(F.max("source_file"))
@@ -314,7 +304,7 @@ def _late_window(spark: SparkSession, data_dir: str, days: int = 10):
 def _upsert_scenario(spark: SparkSession, data_dir: str, with_activity: bool):
     """Load all but the last eleven days' daily paths, then upsert those paths one at a time in
     source_file order, then retry each once; the ledger recognises every retry as unchanged."""
-    landing = _landing(spark, data_dir)
+    landing = jobs.landing_tables(spark, data_dir)
     since = _late_window(spark, data_dir)
     late = (F.col("file_kind") == "daily") & (F.col("file_date") >= F.lit(since))
     wh = new_warehouse(spark, "upsert")
@@ -350,7 +340,7 @@ def refresh_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
 def partitioned_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the facts by event_date, then count rows per date directory read back."""
     wh = new_warehouse(spark, "layout")
-    jobs.full_load(wh, _landing(spark, data_dir))
+    jobs.full_load(wh, jobs.landing_tables(spark, data_dir))
     return wh.read("fct_events").groupBy("event_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("row_count")
     )
@@ -359,7 +349,7 @@ def partitioned_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_file_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each path at its earliest accepted delivery, then reload redelivered paths at their
     current delivery."""
-    landing = _landing(spark, data_dir)
+    landing = jobs.landing_tables(spark, data_dir)
     headers = src.validate_headers(landing.landing_files).where("accepted").select("delivery_id")
     accepted = landing.landing_files.join(headers, "delivery_id", "left_semi")
     from pyspark.sql import Window
@@ -376,7 +366,7 @@ def replace_file_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables loaded through ten days before the last file date plus one in-range file, then a
     backfill of the last ten days in one job (the already loaded file is skipped as unchanged)."""
-    landing = _landing(spark, data_dir)
+    landing = jobs.landing_tables(spark, data_dir)
     end = _last_daily_date(spark, data_dir)
     start = end - dt.timedelta(days=9)
     wh = new_warehouse(spark, "backfill")
@@ -394,7 +384,7 @@ def backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
     """Tables loaded with history and daily paths before the date, then the run for the date
     (by default the last file date in the listing)."""
-    landing = _landing(spark, data_dir)
+    landing = jobs.landing_tables(spark, data_dir)
     day = run_date or _last_daily_date(spark, data_dir)
     wh = new_warehouse(spark, "daily")
     jobs.load_paths(
@@ -406,7 +396,7 @@ def daily_run(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    landing = _landing(spark, data_dir)
+    landing = jobs.landing_tables(spark, data_dir)
     wh = new_warehouse(spark, "gate")
     jobs.full_load(wh, landing)
     build_activity(wh)
@@ -414,7 +404,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_and_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    landing = _landing(spark, data_dir)
+    landing = jobs.landing_tables(spark, data_dir)
     wh = new_warehouse(spark, "build")
     jobs.full_load(wh, landing)
     checks, _ = jobs.build_and_check(spark, wh, landing)
@@ -422,7 +412,7 @@ def build_and_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    landing = _landing(spark, data_dir)
+    landing = jobs.landing_tables(spark, data_dir)
     wh = new_warehouse(spark, "summary")
     jobs.full_load(wh, landing)
     jobs.build_and_check(spark, wh, landing)
@@ -430,14 +420,14 @@ def refresh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_idempotent_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    landing = _landing(spark, data_dir)
+    landing = jobs.landing_tables(spark, data_dir)
     wh = new_warehouse(spark, "reload")
     jobs.full_load(wh, landing)
     return jobs.check_idempotent_reload(spark, wh, landing)
 
 
 def check_order_independent(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.check_order_independent(spark, _landing(spark, data_dir))
+    return jobs.check_order_independent(spark, jobs.landing_tables(spark, data_dir))
 
 
 # Request log ----------------------------------------------------------------------------------------

@@ -21,10 +21,9 @@ import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.schema import ACTIVITY_COLUMNS, COPY_SCHEMA, FACT_COLUMNS, MONEY, MONEY_SUM
+from landfall.schema import COPY_SCHEMA, FACT_COLUMNS, MONEY_SUM
 
 _COPY_FIELDS = {f.name: f.dataType for f in COPY_SCHEMA.fields}
 
@@ -103,8 +102,6 @@ TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "refresh_summary": (SUMMARY_SCHEMA, None),
 }
 
-_ = MONEY  # decimal(18,2) prices live in the copy and fact schemas
-
 
 class Warehouse:
     """Named tables under ``root``; reads give empty tables before the first write."""
@@ -133,6 +130,18 @@ class Warehouse:
             df = self.spark.createDataFrame([], schema)
         return df
 
+    def stored_columns(self, table: str) -> list[str]:
+        """The columns that a table's files hold, whatever its schema says.
+
+        A table without rows has no files; reading it gives the columns of its schema.
+        """
+        try:
+            return self.spark.read.parquet(self.path(table)).columns
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return self.schema(table).fieldNames()
+
     def exists(self, table: str) -> bool:
         if table in self._known:
             return True
@@ -262,15 +271,3 @@ def _unescape(encoded: str) -> str:
 
 def _is_hex(text: str) -> bool:
     return len(text) == 2 and all(c in "0123456789abcdefABCDEF" for c in text)
-
-
-def activity_columns_in_order(df: DataFrame) -> DataFrame:
-    return df.select(*ACTIVITY_COLUMNS)
-
-
-def facts_in_order(df: DataFrame) -> DataFrame:
-    return df.select(*FACT_COLUMNS)
-
-
-def now_column():
-    return F.localtimestamp()

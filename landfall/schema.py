@@ -128,17 +128,6 @@ ACTIVITY_COLUMNS = [
     "purchase_revenue_usd",
 ]
 
-CHECK_SCHEMA = T.StructType(
-    [
-        T.StructField("check_name", T.StringType()),
-        T.StructField("subject", T.StringType()),
-        T.StructField("observed", T.DoubleType()),
-        T.StructField("lower_bound", T.DoubleType()),
-        T.StructField("upper_bound", T.DoubleType()),
-        T.StructField("passed", T.BooleanType()),
-    ]
-)
-
 # Minimum columns each published table must carry.
 REQUIRED_COLUMNS = {
     "fct_events": CONTRACT_COLUMNS,
