@@ -186,6 +186,65 @@ DAILY_TOTALS_SQL = with_base(
 SOURCE_IDS_SQL = with_base("SELECT DISTINCT event_id FROM conformed WHERE event_id IS NOT NULL")
 
 
+# Sessions: a user's events in time order, cut where a pause exceeds 30 minutes.
+USER_SESSIONS_SQL = with_base("""
+SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       coalesce(sum(price_usd) FILTER (WHERE event_type = 'purchase'), 0) AS purchase_revenue_usd
+FROM (
+  SELECT *, sum(cut) OVER (PARTITION BY user_id ORDER BY event_ts, event_id) AS session
+  FROM (
+    SELECT *, CASE WHEN event_ts - lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts, event_id)
+                        <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS cut
+    FROM facts))
+GROUP BY user_id, session""")
+
+# Users first seen on a date who are active again some days later.
+RETENTION_COHORTS_SQL = with_base("""
+, firsts AS (SELECT user_id, min(activity_date) AS cohort_date FROM activity GROUP BY user_id)
+, sizes AS (SELECT cohort_date, count(*) AS cohort_users FROM firsts GROUP BY cohort_date)
+SELECT cohort_date, activity_date - cohort_date AS days_since, any_value(cohort_users) AS cohort_users,
+       count(*) AS active_users, count(*) / any_value(cohort_users) AS retention
+FROM activity JOIN firsts USING (user_id) JOIN sizes USING (cohort_date)
+GROUP BY cohort_date, activity_date""")
+
+# Distinct users active on each date, and in the 7 and 30 days that end with it.
+ROLLING_ACTIVE_USERS_SQL = with_base("""
+, days AS (SELECT CAST(unnest(generate_series(min(activity_date), max(activity_date), INTERVAL 1 DAY)) AS DATE) AS day
+           FROM activity)
+SELECT day AS activity_date,
+       count(DISTINCT user_id) FILTER (WHERE a.activity_date = day) AS daily_users,
+       count(DISTINCT user_id) FILTER (WHERE a.activity_date > day - 7) AS weekly_users,
+       count(DISTINCT user_id) AS monthly_users
+FROM days LEFT JOIN activity a ON a.activity_date > day - 30 AND a.activity_date <= day
+GROUP BY day""")
+
+# Per product, the users who took each step after the one before it.
+PRODUCT_FUNNEL_SQL = with_base("""
+, steps AS (SELECT sku_id, user_id, event_type, event_ts FROM facts
+            WHERE sku_id IS NOT NULL AND event_type IN ('product_view', 'add_to_cart', 'purchase'))
+, carted AS (SELECT c.* FROM steps c JOIN steps v USING (sku_id, user_id)
+             WHERE c.event_type = 'add_to_cart' AND v.event_type = 'product_view' AND c.event_ts >= v.event_ts)
+, bought AS (SELECT p.* FROM steps p JOIN carted c USING (sku_id, user_id)
+             WHERE p.event_type = 'purchase' AND p.event_ts >= c.event_ts)
+SELECT sku_id, count(DISTINCT user_id) FILTER (WHERE event_type = 'product_view') AS viewers,
+       (SELECT count(DISTINCT user_id) FROM carted WHERE sku_id = steps.sku_id) AS carted,
+       (SELECT count(DISTINCT user_id) FROM bought WHERE sku_id = steps.sku_id) AS purchased,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS buyers
+FROM steps GROUP BY sku_id""")
+
+# People whose first gift came before any event of their own.
+GIFT_ACQUISITION_SQL = with_base("""
+, gifts AS (SELECT recipient_id, event_ts AS first_gift_at, user_id AS sender_id FROM facts
+            WHERE event_type = 'gift_send' AND recipient_id IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY recipient_id ORDER BY event_ts, event_id) = 1)
+SELECT g.*, min(f.event_ts) AS first_activity_at,
+       count(*) FILTER (WHERE f.event_type = 'purchase') AS purchases,
+       coalesce(sum(price_usd) FILTER (WHERE f.event_type = 'purchase'), 0) AS purchase_revenue_usd
+FROM gifts g LEFT JOIN facts f ON f.user_id = g.recipient_id
+GROUP BY ALL HAVING min(f.event_ts) IS NULL OR min(f.event_ts) > first_gift_at""")
+
+
 def statements() -> dict[str, str]:
     """Query name to DuckDB statement, for every query whose result the statements can state."""
     return {
@@ -194,4 +253,9 @@ def statements() -> dict[str, str]:
         "events_rejected": EVENTS_REJECTED_SQL,
         "daily_totals": DAILY_TOTALS_SQL,
         "source_ids": SOURCE_IDS_SQL,
+        "user_sessions": USER_SESSIONS_SQL,
+        "retention_cohorts": RETENTION_COHORTS_SQL,
+        "rolling_active_users": ROLLING_ACTIVE_USERS_SQL,
+        "product_funnel": PRODUCT_FUNNEL_SQL,
+        "gift_acquisition": GIFT_ACQUISITION_SQL,
     }

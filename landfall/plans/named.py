@@ -12,7 +12,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators import accounting, activity, catalog, dedupe, profiles, quality, validate
+from landfall.operators import (
+    accounting,
+    activity,
+    catalog,
+    dedupe,
+    engagement,
+    history,
+    profiles,
+    quality,
+    validate,
+)
 from landfall.operators.volume import delivery_lag
 from landfall.operators.volume import trailing_volume as trailing_volume_of
 from landfall.plans import derive, jobs
@@ -303,7 +313,7 @@ def _late_window(spark: SparkSession, data_dir: str, days: int = 10):
 
 def _upsert_scenario(spark: SparkSession, data_dir: str, with_activity: bool):
     """Load all but the last eleven days' daily paths, then upsert those paths one at a time in
-    source_file order, then retry each once; the ledger recognises every retry as unchanged."""
+    source_file order, then upsert each once more, past the ledger's skip of unchanged files."""
     landing = jobs.landing_tables(spark, data_dir)
     since = _late_window(spark, data_dir)
     late = (F.col("file_kind") == "daily") & (F.col("file_date") >= F.lit(since))
@@ -312,9 +322,9 @@ def _upsert_scenario(spark: SparkSession, data_dir: str, with_activity: bool):
     if with_activity:
         build_activity(wh)
     paths = [r.source_file for r in landing.current.where(late).orderBy("source_file").collect()]
-    for _ in range(2):
+    for again in (False, True):
         for path in paths:
-            jobs.load_file(wh, landing, path)
+            jobs.load_file(wh, landing, path, force=again)
     return wh
 
 
@@ -516,3 +526,63 @@ def user_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_lag_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after its extract date each daily delivery landed."""
     return delivery_lag(tables.landing_files(spark, data_dir))
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's events grouped into sessions."""
+    return engagement.user_sessions(derive.facts(spark, data_dir))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users first seen on a date come back on each later day."""
+    return engagement.retention_cohorts(user_daily_activity(spark, data_dir))
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active users per day, week and month up to each date."""
+    return engagement.rolling_active_users(user_daily_activity(spark, data_dir))
+
+
+def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per product who view it, then add it to the cart, then buy it."""
+    return engagement.product_funnel(derive.facts(spark, data_dir))
+
+
+def gift_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who received a gift before they ever used the app."""
+    return engagement.gift_acquisition(derive.facts(spark, data_dir))
+
+
+# Facts over time --------------------------------------------------------------------------------------
+
+
+def _all_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed copies of every delivery, superseded ones included."""
+    files = tables.landing_files(spark, data_dir)
+    return validate.validate_events(src.conform_columns(files, tables.extract_lines(spark, data_dir)))
+
+
+def fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every state that each fact has had, and read the table back."""
+    rows = history.fact_history(_all_copies(spark, data_dir), tables.landing_files(spark, data_dir))
+    wh = new_warehouse(spark, "history")
+    wh.overwrite("fact_history", rows.hint("rebalance", F.col("event_date")))
+    return wh.read("fact_history").select(*FACT_COLUMNS, "valid_from", "valid_to")
+
+
+def activity_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each activity date's figures changed from day to day as deliveries landed."""
+    return history.activity_restatements(fact_history(spark, data_dir))
+
+
+def append_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each date would show if every load request had appended its file."""
+    from landfall.plans.requests import last_loaded_deliveries
+    from landfall.plans.requests import request_outcomes as outcomes_of
+
+    files = tables.landing_files(spark, data_dir)
+    lines = tables.extract_lines(spark, data_dir)
+    outcomes = outcomes_of(files, lines, tables.load_requests(spark, data_dir)).checkpoint()
+    loaded = src.conform_columns(last_loaded_deliveries(outcomes, files), lines)
+    facts = dedupe.fct_events(validate.validate_events(loaded))
+    return history.append_overcount(_all_copies(spark, data_dir), outcomes, facts)

@@ -5,6 +5,7 @@
 | event_copies | one directory per source_file | replaced per file on each load |
 | events_rejected | one directory per source_file | replaced per file on each load |
 | fct_events | one directory per event_date, rows sorted by event_id | affected dates rewritten |
+| fact_history | one directory per event_date | written whole |
 | user_daily_activity | one directory per activity_date | affected dates rewritten |
 | load_ledger | append only | one row per load step |
 | refresh_summary | append only | one row per activity refresh |
@@ -79,6 +80,11 @@ SUMMARY_SCHEMA = _schema(
     }
 )
 
+HISTORY_SCHEMA = T.StructType(
+    FACT_SCHEMA.fields
+    + [T.StructField(name, T.TimestampNTZType()) for name in ("valid_from", "valid_to")]
+)
+
 FILE_CHECK_SCHEMA = _schema(
     {
         "delivery_id": T.LongType(),
@@ -94,6 +100,7 @@ TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "event_copies": (COPIES_SCHEMA, "source_file"),
     "events_rejected": (REJECT_SCHEMA, "source_file"),
     "fct_events": (FACT_SCHEMA, "event_date"),
+    "fact_history": (HISTORY_SCHEMA, "event_date"),
     "user_daily_activity": (ACTIVITY_SCHEMA, "activity_date"),
     "load_ledger": (LEDGER_SCHEMA, None),
     "stream_latest_state": (FACT_SCHEMA, "event_date"),

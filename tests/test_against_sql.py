@@ -24,6 +24,11 @@ QUERIES = {
     "events_rejected": named.events_rejected,
     "daily_totals": named.daily_totals,
     "source_ids": named.source_ids,
+    "user_sessions": named.user_sessions,
+    "retention_cohorts": named.retention_cohorts,
+    "rolling_active_users": named.rolling_active_users,
+    "product_funnel": named.product_funnel,
+    "gift_acquisition": named.gift_acquisition,
 }
 
 
