@@ -34,6 +34,6 @@ def row_hash(columns: list[str] = CONTRACT_COLUMNS) -> Column:
     return F.sha2(text, 256)
 
 
-def hash_prefix_value(hex_digest: Column, digits: int = 15) -> Column:
-    """The first ``digits`` hexadecimal digits of a digest as an exact unsigned number."""
-    return F.conv(F.substring(hex_digest, 1, digits), 16, 10).cast(T.DecimalType(38, 0))
+def hash_prefix_value(hex_digest: Column, digits: int = 15, start: int = 1) -> Column:
+    """``digits`` hexadecimal digits of a digest, at most 16, as an exact unsigned number."""
+    return F.conv(F.substring(hex_digest, start, digits), 16, 10).cast(T.DecimalType(38, 0))

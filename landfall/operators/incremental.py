@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from landfall.operators.dedupe import valid_copies
 from landfall.schema import WINNER_ORDER
-from landfall.sizing import broadcast_if_small
 
 
 def affected_dates(copies: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -32,7 +31,7 @@ def affected_dates(copies: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.row_number().over(order).alias("_rank"),
         F.lead("_best", 1).over(order).alias("_runner_up"),
     )
-    daily = broadcast_if_small(
+    daily = (
         deliveries.where(F.col("file_kind") == "daily").select("source_file").distinct()
     )
     winners = ranked.where(F.col("_rank") == 1).join(daily, "source_file")

@@ -14,7 +14,6 @@ from landfall.functions.hashing import hash_prefix_value, row_hash
 from landfall.functions.timestamps import timestamp_format
 from landfall.operators.dedupe import oldest_per_key, valid_copies
 from landfall.operators.validate import field_rule_columns, with_domain_flags
-from landfall.sizing import broadcast_if_small
 
 PAYLOAD = [
     "user_id",
@@ -43,7 +42,7 @@ def issue_profile(copies: DataFrame, facts: DataFrame, catalog: DataFrame) -> Da
     bad_platform, bad_user_type, unknown_sku and collapsed (valid copies that are not their id's
     fact row: valid copies of the file minus facts that name the file).
     """
-    known = broadcast_if_small(
+    known = (
         catalog.where(F.col("sku_id").isNotNull())
         .select("sku_id", F.lit(True).alias("_known"))
         .distinct()
@@ -184,7 +183,7 @@ def timestamp_format_profile(conformed: DataFrame) -> DataFrame:
 
 def lateness_profile(copies: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Valid copies of daily files by days between the file's date and the event's date."""
-    daily = broadcast_if_small(
+    daily = (
         deliveries.where(F.col("file_kind") == "daily").select("delivery_id", "file_date")
     )
     lagged = valid_copies(copies).join(daily, "delivery_id").select(

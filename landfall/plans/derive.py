@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.operators.dedupe import fct_events
+from landfall.operators.activity import user_daily_activity
+from landfall.operators.dedupe import events_rejected, fct_events
 from landfall.operators.validate import validate_events
 from landfall.sources import tables
 from landfall.sources.landing import conform_columns, current_deliveries
@@ -29,7 +30,12 @@ def copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    # A repeated line is an identical copy and cannot change an id's winner, so the line-level
-    # dedupe shuffle is skipped: the one shuffle left is the partial aggregation by event_id.
-    lines = tables.extract_lines(spark, data_dir)
-    return fct_events(validate_events(conform_columns(current(spark, data_dir), lines, False)))
+    return fct_events(copies(spark, data_dir))
+
+
+def rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events_rejected(copies(spark, data_dir))
+
+
+def activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_daily_activity(facts(spark, data_dir))

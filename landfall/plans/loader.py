@@ -53,7 +53,7 @@ class LoadReport:
 def delivery_digests(deliveries: DataFrame, extract_lines: DataFrame) -> DataFrame:
     """Per delivery: non-empty line count and a digest of its header and (line_no, line) sequence.
 
-    Each line contributes the first 60 bits of SHA-256 of its number and text; their exact sum, the
+    Each line contributes the SHA-256 of its number and text, in four parts; their exact sums, the
     line count and the header's hash form the digest. Equal content gives equal digests in any
     row order, without sorting or collecting the lines.
     """
@@ -62,15 +62,14 @@ def delivery_digests(deliveries: DataFrame, extract_lines: DataFrame) -> DataFra
         .select(
             "delivery_id",
             (F.col("line") != "").alias("_filled"),
-            hash_prefix_value(
-                F.sha2(F.concat_ws("\u001f", F.col("line_no").cast("string"), F.col("line")), 256)
-            ).alias("_h"),
+            F.sha2(F.concat_ws("\u001f", F.col("line_no").cast("string"), F.col("line")), 256).alias("_h"),
         )
     )
+    parts = [F.sum(hash_prefix_value(F.col("_h"), 16, start)) for start in (1, 17, 33, 49)]
     sums = lines.groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("_all"),
         F.count_if("_filled").cast("bigint").alias("line_count"),
-        F.sum("_h").alias("_sum"),
+        F.concat_ws("|", *parts).alias("_sum"),
     )
     with_header = deliveries.select("delivery_id", "header").join(sums, "delivery_id", "left")
     digest = F.sha2(
@@ -78,7 +77,7 @@ def delivery_digests(deliveries: DataFrame, extract_lines: DataFrame) -> DataFra
             "|",
             F.sha2(F.col("header"), 256),
             F.coalesce(F.col("_all"), F.lit(0)).cast("string"),
-            F.coalesce(F.col("_sum"), F.lit(0)).cast("string"),
+            F.coalesce("_sum", F.lit("")),
         ),
         256,
     )
@@ -241,13 +240,17 @@ def refresh_activity(wh: Warehouse, dates: list, present: set[str] | None = None
     else:
         facts = wh.read_partitions("fct_events", present)
     wh.replace_partitions(
-        "user_daily_activity", user_daily_activity(facts), {str(d) for d in dates}, present
+        "user_daily_activity",
+        user_daily_activity(facts).hint("rebalance", F.col("activity_date")),
+        {str(d) for d in dates},
+        present,
     )
 
 
 def build_activity(wh: Warehouse) -> None:
     """Rebuild the whole activity table from the stored facts."""
-    wh.overwrite("user_daily_activity", user_daily_activity(wh.read("fct_events")))
+    activity = user_daily_activity(wh.read("fct_events")).hint("rebalance", F.col("activity_date"))
+    wh.overwrite("user_daily_activity", activity)
 
 
 def load_deliveries(
@@ -305,7 +308,8 @@ def load_deliveries(
     with_lines = {f.source_file for f in to_load if f.line_count}
     report.loaded = paths
     deliveries = batch.where(F.col("delivery_id").isin([f.delivery_id for f in to_load]))
-    copies = validate_events(conform_columns(deliveries, lines))
+    # Rows of one file go to few tasks, so a load writes few files; a large file is still split.
+    copies = validate_events(conform_columns(deliveries, lines)).hint("rebalance", F.col("source_file"))
     # Without facts they are built anew, from the copies of all files loaded so far.
     fresh = not wh.exists("fct_events")
     if wh.exists("event_copies"):
@@ -316,7 +320,7 @@ def load_deliveries(
     stored = wh.read_partitions("event_copies", with_lines)
     rejects = stored.where(F.col("reason").isNotNull()).select(
         "event_id", "reason", "line_no", "source_file"
-    )
+    ).hint("rebalance", F.col("source_file"))
     reject_counts = dict(rejects.groupBy("source_file").count().collect())
     if wh.exists("events_rejected"):
         wh.replace_partitions("events_rejected", rejects, set(paths), set(reject_counts))

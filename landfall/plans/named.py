@@ -26,7 +26,7 @@ from landfall.operators import (
 from landfall.operators.volume import delivery_lag
 from landfall.operators.volume import trailing_volume as trailing_volume_of
 from landfall.plans import derive, jobs
-from landfall.plans.loader import build_activity, load_deliveries
+from landfall.plans.loader import build_activity, load_deliveries, write_facts
 from landfall.plans.scratch import new_warehouse
 from landfall.schema import ACTIVITY_COLUMNS, FACT_COLUMNS
 from landfall.sources import landing as src
@@ -99,16 +99,28 @@ def extract_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 # Facts, rejects and activity --------------------------------------------------------------------
 
 
+def _stored(spark: SparkSession, table: str, rows: DataFrame, partition: str) -> DataFrame:
+    """Write ``rows`` as a partitioned table of a new warehouse and read the table back."""
+    wh = new_warehouse(spark, table)
+    wh.overwrite(table, rows.hint("rebalance", F.col(partition)))
+    return wh.read(table).select(*rows.columns)
+
+
 def fct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return derive.facts(spark, data_dir)
+    """Write the newest valid copy of each event id, partitioned by event date."""
+    wh = new_warehouse(spark, "facts")
+    write_facts(wh, derive.facts(spark, data_dir))
+    return wh.read("fct_events").select(*FACT_COLUMNS)
 
 
 def events_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedupe.events_rejected(derive.copies(spark, data_dir))
+    """Write every refused copy with its reason and origin."""
+    return _stored(spark, "events_rejected", derive.rejected(spark, data_dir), "source_file")
 
 
 def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.user_daily_activity(derive.facts(spark, data_dir))
+    """Write activity per user and day, partitioned by activity date."""
+    return _stored(spark, "user_daily_activity", derive.activity(spark, data_dir), "activity_date")
 
 
 def daily_purchase_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +128,7 @@ def daily_purchase_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.daily_totals(user_daily_activity(spark, data_dir))
+    return activity.daily_totals(derive.activity(spark, data_dir))
 
 
 def field_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +147,7 @@ def table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.reject_summary(events_rejected(spark, data_dir))
+    return profiles.reject_summary(derive.rejected(spark, data_dir))
 
 
 def issue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +273,7 @@ def check_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_grain(user_daily_activity(spark, data_dir))
+    return quality.check_grain(derive.activity(spark, data_dir))
 
 
 def check_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,7 +352,7 @@ def late_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental = late_data_refresh(spark, data_dir)
-    full = user_daily_activity(spark, data_dir)
+    full = derive.activity(spark, data_dir)
     return (
         incremental.exceptAll(full).select(F.lit("incremental").alias("side"), "*")
         .unionByName(full.exceptAll(incremental).select(F.lit("full").alias("side"), "*"))
@@ -368,6 +380,7 @@ def replace_file_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     first = accepted.withColumn("_r", F.row_number().over(earliest)).where("_r = 1").drop("_r")
     wh = new_warehouse(spark, "replace")
     load_deliveries(wh, landing.landing_files, landing.extract_lines, first)
+    build_activity(wh)
     replaced = landing.current.join(first.select("delivery_id"), "delivery_id", "left_anti")
     load_deliveries(wh, landing.landing_files, landing.extract_lines, replaced)
     return wh.read("fct_events").select(*FACT_COLUMNS)
@@ -387,6 +400,7 @@ def backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
         .collect()[0][0]
     )
     jobs.load_paths(wh, landing, before | (F.col("source_file") == F.lit(first_in_range)))
+    build_activity(wh)
     jobs.backfill_range(wh, landing, start, end)
     return wh.read("fct_events").select(*FACT_COLUMNS)
 
@@ -535,12 +549,12 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users first seen on a date come back on each later day."""
-    return engagement.retention_cohorts(user_daily_activity(spark, data_dir))
+    return engagement.retention_cohorts(derive.activity(spark, data_dir))
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct active users per day, week and month up to each date."""
-    return engagement.rolling_active_users(user_daily_activity(spark, data_dir))
+    return engagement.rolling_active_users(derive.activity(spark, data_dir))
 
 
 def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -565,9 +579,7 @@ def _all_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every state that each fact has had, and read the table back."""
     rows = history.fact_history(_all_copies(spark, data_dir), tables.landing_files(spark, data_dir))
-    wh = new_warehouse(spark, "history")
-    wh.overwrite("fact_history", rows.hint("rebalance", F.col("event_date")))
-    return wh.read("fact_history").select(*FACT_COLUMNS, "valid_from", "valid_to")
+    return _stored(spark, "fact_history", rows, "event_date")
 
 
 def activity_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

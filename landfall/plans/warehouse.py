@@ -237,6 +237,8 @@ class Warehouse:
             f"INSERT OVERWRITE {name} PARTITION ({column} = '{literal}') "
             f"SELECT * FROM {name}_empty"
         )
+        self.spark.catalog.dropTempView(f"{name}_empty")
+        self.spark.sql(f"DROP TABLE {name}")  # an external table: its files stay
 
     def append(self, table: str, df: DataFrame) -> None:
         df.select(*self.schema(table).fieldNames()).write.mode("append").parquet(self.path(table))

@@ -3,8 +3,8 @@
 Spark's own CSV reader binds columns by position, so one read over files whose headers differ would
 silently swap values. Here each line is split into fields with a column expression and every field
 is looked up by its position in *its own delivery's* header. The per-delivery header work happens
-on the small file listing, which is broadcast (after a size check) to the line scan, so binding
-costs no shuffle of the lines.
+on the file listing. Spark broadcasts it to the line scan while it is below the session's broadcast
+threshold, so binding costs no shuffle of the lines.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from landfall.functions.csv_fields import blank_to_null, csv_fields, header_names
 from landfall.schema import EVENT_COLUMNS
-from landfall.sizing import broadcast_if_small
 
 CONFORMED_COLUMNS = ["source_file", "delivery_id", "line_no", *EVENT_COLUMNS, "malformed"]
 
@@ -100,8 +99,6 @@ def bind_lines(
         "_width",
         *[f"_pos_{c}" for c in columns],
     )
-    if not header.isStreaming:
-        header = broadcast_if_small(header)
     lines = extract_lines.select("delivery_id", "line_no", "line").where(F.col("line") != "")
     if distinct_lines:
         lines = lines.dropDuplicates(["delivery_id", "line_no"])
