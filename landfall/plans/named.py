@@ -325,7 +325,7 @@ def _late_window(spark: SparkSession, data_dir: str, days: int = 10):
 
 def _upsert_scenario(spark: SparkSession, data_dir: str, with_activity: bool):
     """Load all but the last eleven days' daily paths, then upsert those paths one at a time in
-    source_file order, then upsert each once more, past the ledger's skip of unchanged files."""
+    source_file order, then all of them once more in one load that ignores the ledger's skip."""
     landing = jobs.landing_tables(spark, data_dir)
     since = _late_window(spark, data_dir)
     late = (F.col("file_kind") == "daily") & (F.col("file_date") >= F.lit(since))
@@ -334,9 +334,9 @@ def _upsert_scenario(spark: SparkSession, data_dir: str, with_activity: bool):
     if with_activity:
         build_activity(wh)
     paths = [r.source_file for r in landing.current.where(late).orderBy("source_file").collect()]
-    for again in (False, True):
-        for path in paths:
-            jobs.load_file(wh, landing, path, force=again)
+    for path in paths:
+        jobs.load_file(wh, landing, path)
+    jobs.load_paths(wh, landing, late, force=True)
     return wh
 
 
