@@ -1,18 +1,17 @@
-"""Line dedup: of lines that are equal, or differ by one word, the earliest stays.
+"""Line dedup: of lines that are equal, or differ by a few words, the earliest stays.
 
 A line is its sequence of words, and its place is its document's doc_id and its line number. Equal lines
-are found by a digest. Lines of at least `min_words` words also count as repeats if one edit (a word
-added, dropped or replaced) makes them equal:
-
-1. One edit leaves the first or the second half of a line as it was. Only lines that share a half with
-   another line go on.
-2. Each of them is listed under the hash of itself and of every variant with one word left out. Lines with
-   one variant in common that lacks the word at the same place differ by a replaced word; a line that
-   equals another's variant differs by an added word. Each list links its lines to its earliest, not to
-   each other.
-3. The edit distance of each link is verified on the words.
-
-A line goes if any earlier line links to it, even one that goes itself. Lines without words always stay.
+are found by a digest. Lines also count as repeats if a few edits (a word added, dropped or replaced) make
+them equal: one edit for every `min_words` words of the shorter line, `max_edits` at most.
+
+1. Cut into one part more than the edits, the shorter line has a part that the edits leave as it was. Only
+   lines that share such a part with another line go on.
+2. Each of them is cut into `PARTS` parts and listed under the hash of what is left without any
+   `max_edits` of them, wherever edits may have moved the rest. Lines in one list are nearly equal.
+3. Each line is compared with the earliest of its lists, and only if none of these is near enough with the
+   others before it. The edit distance is verified on the words.
+
+A line goes if any earlier line is near enough, even one that goes itself. Lines without words always stay.
 Documents without an id keep all their lines, and rows that share a doc_id don't remove each other's
 lines.
 """
@@ -20,6 +19,8 @@ lines.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -29,11 +30,16 @@ from pyspark.sql import functions as F
 
 from landfall.llm.components import saved
 
+#: Words of a line for each edit that it may differ by.
 MIN_WORDS = 10
+#: Must be less than `PARTS`.
+MAX_EDITS = 2
+#: More of them make the lists of nearly equal lines shorter, but more numerous.
+PARTS = 6
 _MULTIPLIER = 0x9E3779B97F4A7C15
-HALVES = 4
-#: Documents whose lines go on to step 2 are looked up by broadcasting their lines, up to so many lines.
-BROADCAST_LINES = 1_000_000
+_INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
+#: Shared parts, lists and the lines that go on to step 2 are looked up by broadcasting, up to so many rows.
+BROADCAST_ROWS = 1_000_000
 
 
 def _digest(words: list[bytes]) -> bytes:
@@ -44,18 +50,41 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def half_keys(words: list[bytes]) -> list[int]:
-    """Hashes of a line's halves; lines one edit apart have one in common.
+def _shorter_lengths(n: int, min_words: int, max_edits: int) -> Iterator[tuple[int, int]]:
+    """Lengths, up to its own, of lines that a line of `n` words may repeat, and the edits allowed."""
+    for length in range(max(n - max_edits, min_words), n + 1):
+        edits = min(max_edits, length // min_words)
+        if n - length <= edits:
+            yield length, edits
+
 
-    The halves are those of the shorter line of a pair, so each line gives two sets: as the shorter or
+@cache
+def _part_places(length: int, edits: int, more: int) -> list[tuple[int, int, int]]:
+    """Number, start and end of the parts of a line of `length` words in one that has `more` words.
+
+    If the lines are `edits` apart, one of the parts is at one of these places: part i needs to be looked
+    for only where i edits before it, and the rest of them after it, can move it.
+    """
+    cuts = [length * i // (edits + 1) for i in range(edits + 2)]
+    return [
+        (i, cuts[i] + moved, cuts[i + 1] + moved)
+        for i in range(edits + 1)
+        for moved in range(-i, i + 1)
+        if abs(more - moved) <= edits - i
+    ]
+
+
+def part_keys(words: list[bytes], min_words: int = MIN_WORDS, max_edits: int = MAX_EDITS) -> list[int]:
+    """Hashes of a line's parts; lines that are near enough have one in common.
+
+    The parts are those of the shorter line of a pair, so each line gives several sets: as the shorter or
     equal one, and as the longer one.
     """
-    keys = []
-    for length in (len(words), len(words) - 1):
-        half = length // 2
-        for side, part in enumerate((words[:half], words[len(words) - half :])):
-            keys.append(_signed(xxhash.xxh64_intdigest(b" ".join(part), 2 * length + side)))
-    return keys
+    return [
+        _signed(xxhash.xxh64_intdigest(b" ".join(words[start:end]), length * (max_edits + 1) + part))
+        for length, edits in _shorter_lengths(len(words), min_words, max_edits)
+        for part, start, end in _part_places(length, edits, len(words) - length)
+    ]
 
 
 def _line_words(text: str | None) -> Iterator[tuple[int, list[bytes]]]:
@@ -64,21 +93,16 @@ def _line_words(text: str | None) -> Iterator[tuple[int, list[bytes]]]:
             yield number, words
 
 
-def _list_lines(min_words: int):
-    keys = ", ".join(f"half{i} long" for i in range(HALVES))
-
+def _list_lines(min_words: int, max_edits: int):
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 for number, words in _line_words(text):
-                    halves = half_keys(words) if len(words) >= min_words else [None] * HALVES
-                    rows.append((doc_id, number, _digest(words), *halves))
-            columns = ["doc_id", "line_no", "digest", *(f"half{i}" for i in range(HALVES))]
-            # As objects, since pandas would round whole numbers beside nulls to floats.
-            yield pd.DataFrame(rows, columns=columns, dtype=object)
+                    rows.append((doc_id, number, _digest(words), part_keys(words, min_words, max_edits)))
+            yield pd.DataFrame(rows, columns=["doc_id", "line_no", "digest", "parts"])
 
-    return lines, f"doc_id long, line_no int, digest binary, {keys}"
+    return lines, "doc_id long, line_no int, digest binary, parts array<long>"
 
 
 def _word_hashes(text: Column, digests: Column) -> Column:
@@ -102,61 +126,101 @@ def _word_hashes(text: Column, digests: Column) -> Column:
     return hashes(text, digests)
 
 
-def deletion_variants(words: np.ndarray) -> np.ndarray:
-    """A hash of the line itself, then of the line without its first word, its second, and so on."""
+@cache
+def _rests(edits: int, more: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ways to leave out `edits` of the parts: a number for each choice, and where the others are.
+
+    Places are indexes into a table of each part's hash when moved by -edits to +edits words. In a line with
+    `more` words than the other, the parts after the last one left out are moved by `more`.
+    """
+    found = set()
+    for number, gone in enumerate(combinations(range(PARTS), edits)):
+        for steps in product(range(-edits, edits + 1), repeat=edits):
+            if sum(steps) == more and sum(map(abs, steps)) <= edits:
+                moved = [sum(s for g, s in zip(gone, steps, strict=True) if g < p) for p in range(PARTS)]
+                places = (p * (2 * edits + 1) + edits + moved[p] for p in range(PARTS) if p not in gone)
+                found.add((number, *places))
+    table = np.array(sorted(found))
+    return table[:, 0].astype(np.uint64), table[:, 1:]
+
+
+def rest_keys(words: np.ndarray, min_words: int = MIN_WORDS, max_edits: int = MAX_EDITS) -> np.ndarray:
+    """Hashes of a line without some of its parts; lines that are near enough have one in common."""
     n = len(words)
     values = words.astype(np.int64).view(np.uint64)
     powers = np.full(n, _MULTIPLIER, np.uint64)
-    powers[0] = 1
+    powers[:1] = 1
     powers = np.cumprod(powers, dtype=np.uint64)  # multiplier ** i, modulo 2 ** 64
     before = np.concatenate([[np.uint64(0)], np.cumsum(values * powers, dtype=np.uint64)])
-    moved = np.concatenate([[np.uint64(0)], np.cumsum(values[1:] * powers[:-1], dtype=np.uint64)])
-    without = before[:-1] + (moved[-1] - moved)
-    return np.concatenate([before[-1:], without]).view(np.int64)
-
-
-def _variants(words: Column) -> Column:
+    keys = [np.empty(0, np.uint64)]
+    for length, edits in _shorter_lengths(n, min_words, max_edits):
+        moved = np.arange(-edits, edits + 1)
+        cuts = np.clip((length * np.arange(PARTS + 1) // PARTS)[:, None] + moved, 0, n)
+        # The hash that each part has where it stands in the shorter line.
+        back = [pow(_INVERSE if m > 0 else _MULTIPLIER, abs(m), 1 << 64) for m in moved.tolist()]
+        parts = (before[cuts[1:]] - before[cuts[:-1]]) * np.array(back, np.uint64)
+        numbers, places = _rests(edits, n - length)
+        rests = parts.ravel()[places].sum(axis=1, dtype=np.uint64)
+        mixed = (rests ^ (rests >> np.uint64(32))) * np.uint64(_INVERSE)
+        keys.append(mixed + numbers * np.uint64(1 << 20) + np.uint64(length))
+    return np.unique(np.concatenate(keys)).view(np.int64)
+
+
+def _rest_keys(words: Column, min_words: int, max_edits: int) -> Column:
     @F.pandas_udf("array<long>")
-    def variants(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for lines in batches:
-            yield pd.Series([deletion_variants(w) for w in lines], dtype=object)
+            yield pd.Series([rest_keys(w, min_words, max_edits) for w in lines], dtype=object)
 
-    return variants(words)
+    return keys(words)
 
 
-def within_one_edit(a: list, b: list) -> bool:
-    """Whether adding, dropping or replacing at most one item makes the sequences equal."""
-    if abs(len(a) - len(b)) > 1:
+def within_edits(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
+    """Whether adding, dropping or replacing at most `edits` items makes the sequences equal."""
+    if abs(len(a) - len(b)) > edits:
         return False
-    start = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
-    rest_a, rest_b = a[start:], b[start:]
-    if len(a) == len(b):
-        return rest_a[1:] == rest_b[1:]
-    return rest_a[1:] == rest_b if len(a) > len(b) else rest_a == rest_b[1:]
+    both = min(len(a), len(b))
+    differ = a[:both] != b[:both]
+    start = int(differ.argmax()) if differ.any() else both
+    a, b = a[start:], b[start:]
+    if max(len(a), len(b)) <= edits:
+        return True
+    return edits > 0 and (
+        within_edits(a[1:], b[1:], edits - 1)
+        or within_edits(a[1:], b, edits - 1)
+        or within_edits(a, b[1:], edits - 1)
+    )
 
 
-def _verified(a: Column, b: Column) -> Column:
+def _verified(a: Column, b: Column, min_words: int, max_edits: int) -> Column:
     @F.pandas_udf("boolean")
     def verify(left: pd.Series, right: pd.Series) -> pd.Series:
-        pairs = zip(left, right, strict=True)
-        return pd.Series([within_one_edit(x.tolist(), y.tolist()) for x, y in pairs], dtype=bool)
+        near = [
+            within_edits(x, y, min(max_edits, min(len(x), len(y)) // min_words))
+            for x, y in zip(left, right, strict=True)
+        ]
+        return pd.Series(near, dtype=bool)
 
     return verify(a, b)
 
 
-def _near_repeats(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """The `digest` of each distinct line that is one edit from an earlier one."""
-    halves = lines.where("half0 IS NOT NULL").select(
-        "doc_id", "digest", F.explode(F.array(*(f"half{i}" for i in range(HALVES)))).alias("half")
-    )
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
+def _lookup(table: DataFrame) -> DataFrame:
+    """`table`, computed now; joins with it don't shuffle the other side if it is small."""
+    table = saved(table)
+    return table.hint("broadcast" if table.count() <= BROADCAST_ROWS else "shuffle_hash")
+
+
+def _near_repeats(texts: DataFrame, lines: DataFrame, min_words: int, max_edits: int) -> DataFrame:
+    """The `digest` of each distinct line that is near enough to an earlier one."""
+    parts = lines.select("doc_id", "digest", F.explode("parts").alias("part"))
+    shared = _lookup(parts.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part"))
     candidates = saved(
-        halves.join(shared, "half", "left_semi")
+        parts.join(shared, "part", "left_semi")
         .groupBy("doc_id")
         .agg(F.collect_set("digest").alias("digests"))
     )
     lines = candidates.agg(F.sum(F.size("digests"))).first()[0] or 0
-    candidates = candidates.hint("broadcast" if lines <= BROADCAST_LINES else "shuffle_hash")
+    candidates = candidates.hint("broadcast" if lines <= BROADCAST_ROWS else "shuffle_hash")
     listed = (
         texts.join(candidates, "doc_id")
         .select("doc_id", F.inline(_word_hashes(F.col("text"), F.col("digests"))))
@@ -168,30 +232,27 @@ def _near_repeats(texts: DataFrame, lines: DataFrame) -> DataFrame:
             F.monotonically_increasing_id().alias("line"), "digest", "words"
         )
     )
-    variants = placed.select("line", F.posexplode(_variants(F.col("words"))).alias("place", "variant"))
-    fewer = variants.where("place > 0")
-    groups = fewer.groupBy("place", "variant").agg(F.min("line").alias("first"), F.count("*").alias("n"))
-    replaced = (
-        fewer.join(groups.where("n > 1"), ["place", "variant"])
-        .where("line > first")
-        .select("line", "first")
-    )
-    whole = variants.where("place = 0").select(F.col("line").alias("other"), "variant")
-    added = (
-        fewer.join(whole, "variant")
-        .where("line != other")
-        .select(F.greatest("line", "other").alias("line"), F.least("line", "other").alias("first"))
-    )
-    words = placed.select(F.col("line").alias("first"), F.col("words").alias("first_words"))
-    return (
-        replaced.union(added)
-        .distinct()
-        .join(placed, "line")
-        .join(words, "first")
-        .where(_verified(F.col("words"), F.col("first_words")))
-        .select("digest")
-        .distinct()
+    rests = placed.select("line", F.explode(_rest_keys(F.col("words"), min_words, max_edits)).alias("rest"))
+    lists = rests.groupBy("rest").agg(F.min("line").alias("first"), F.count("*").alias("n"))
+    members = saved(rests.join(_lookup(lists.where("n > 1")), "rest").where("line > first"))
+    words = placed.select(F.col("line").alias("earlier"), F.col("words").alias("earlier_words"))
+
+    def near(pairs: DataFrame) -> DataFrame:
+        verified = _verified(F.col("words"), F.col("earlier_words"), min_words, max_edits)
+        found = pairs.distinct().join(placed, "line").join(words, "earlier").where(verified)
+        return found.select("line", "digest").distinct()
+
+    near_first = saved(near(members.select("line", F.col("first").alias("earlier"))))
+    # Only lists of three or more hold an earlier line besides the first.
+    others = members.where("n > 2")
+    pairs = (
+        others.join(near_first, "line", "left_anti")
+        .select("line", "rest")
+        .join(others.select("rest", F.col("line").alias("earlier")), "rest")
+        .where("earlier < line")
+        .select("line", "earlier")
     )
+    return near_first.union(near(pairs)).select("digest")
 
 
 def _rewrite(doc_id: Column, text: Column, kept: Column) -> Column:
@@ -220,24 +281,26 @@ def _rewrite(doc_id: Column, text: Column, kept: Column) -> Column:
     return rewrite(F.isnull(doc_id), text, kept)
 
 
-def dedup_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def dedup_lines(
+    documents: DataFrame, min_words: int = MIN_WORDS, max_edits: int = MAX_EDITS
+) -> DataFrame:
     """The documents with their repeated lines removed, and a struct `lines` of what was done.
 
     `lines` holds `text` (the new text), `n_lines` and `n_removed`. The other columns are unchanged,
     whatever their names, and are in the struct `row`. No document is dropped.
     """
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
-    lister, schema = _list_lines(min_words)
-    place = F.struct("doc_id", "line_no")
+    lister, schema = _list_lines(min_words, max_edits)
+    first = F.min(F.struct("doc_id", "line_no", "parts"))
     lines = saved(
         texts.mapInPandas(lister, schema)
         .groupBy("digest")
-        .agg(F.min(place).alias("at"), *(F.max(f"half{i}").alias(f"half{i}") for i in range(HALVES)))
-        .select("at.*", "digest", *(f"half{i}" for i in range(HALVES)))
+        .agg(first.alias("at"))
+        .select("at.doc_id", "digest", "at.parts")
     )
     kept = (
         lines.select("doc_id", "digest")
-        .join(_near_repeats(texts, lines), "digest", "left_anti")
+        .join(_near_repeats(texts, lines, min_words, max_edits), "digest", "left_anti")
         .groupBy("doc_id")
         .agg(F.collect_list("digest").alias("kept"))
     )
@@ -247,9 +310,11 @@ def dedup_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
 
 
-def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeated_lines(
+    documents: DataFrame, min_words: int = MIN_WORDS, max_edits: int = MAX_EDITS
+) -> DataFrame:
     """The documents with their columns, `text` without its repeated lines."""
-    done = dedup_lines(documents, min_words)
+    done = dedup_lines(documents, min_words, max_edits)
     columns = [
         F.col("lines.text").alias(c) if c == "text" else F.col("row")[c].alias(c)
         for c in documents.columns

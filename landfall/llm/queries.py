@@ -94,7 +94,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lines_removed(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of every document that repeat an earlier one, exactly or but for one word."""
+    """Lines of every document that repeat an earlier one, exactly or but for a few words."""
     done = line_dedup.dedup_lines(corpus_table(spark, folder, "documents"))
     return done.select(
         "row.doc_id", "lines.n_lines", "lines.n_removed", F.sha2("lines.text", 256).alias("text_sha256")

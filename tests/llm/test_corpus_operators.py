@@ -129,11 +129,35 @@ def test_repeated_lines(documents):
     }
 
 
-def test_deletion_variants_match_only_where_lines_do():
-    line = np.array([3, 1, 4, 1, 5])
-    whole = line_dedup.deletion_variants(np.array([3, 1, 4, 5]))[0]
-    assert line_dedup.deletion_variants(line)[4] == whole
-    assert line_dedup.within_one_edit([1, 2, 3], [1, 3]) and not line_dedup.within_one_edit([1, 2], [2, 1])
+def test_lines_that_differ_by_two_words(documents):
+    line = some_text(20, 40)
+    words = line.split()
+    two = " ".join(["x", *words[1:30], "y", *words[31:]])
+    moved = " ".join([*words[:5], *words[6:20], "z", *words[20:]])
+    three = " ".join(["a", *words[1:20], "b", *words[21:39], "c"])
+    table = documents((1, line), (2, two), (3, moved), (4, three))
+    texts = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table).collect()}
+    assert texts == {1: line, 2: "", 3: "", 4: three}
+    one = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table, max_edits=1).collect()}
+    assert one == {1: line, 2: two, 3: moved, 4: three}
+
+
+def test_near_lines_share_keys():
+    within = lambda a, b, edits: line_dedup.within_edits(np.array(a), np.array(b), edits)
+    assert within([1, 2, 3], [1, 3], 1) and not within([1, 2], [2, 1], 1) and within([1, 2], [2, 1], 2)
+    pick = random.Random(3)
+    for _ in range(3000):
+        edits = pick.choice([1, 2, 3])
+        line = [pick.randrange(9) for _ in range(pick.randrange(10 * edits, 50))]
+        other = list(line)
+        for _ in range(edits):
+            at = pick.randrange(len(other))
+            other[at : at + pick.randrange(2)] = [pick.randrange(9)] * pick.randrange(2)
+        allowed = min(edits, min(len(line), len(other)) // 10)
+        if within(line, other, allowed):
+            parts = [set(line_dedup.part_keys([b"%d" % w for w in x], 10, edits)) for x in (line, other)]
+            rests = [set(line_dedup.rest_keys(np.array(x), 10, edits).tolist()) for x in (line, other)]
+            assert not allowed or parts[0] & parts[1] and rests[0] & rests[1]
 
 
 def test_benchmark_passages(spark, documents):
