@@ -4,8 +4,8 @@ Three patterns find assigned passwords and tokens, cloud access keys and long he
 Random strings that no pattern names are found by entropy: over every run of one character class, a
 window of fixed length slides by one character at a time, and its Shannon entropy is updated from the
 counts of the character that enters and the one that leaves. Windows above the class's threshold merge
-into spans. Strings on the allow-list (UUIDs, documented examples, plain words) are no secrets, unless
-a pattern finds them.
+into spans. Strings on the allow-list (UUIDs, words that mark examples, filler) are cut out of a run before,
+and what stands beside them is scanned.
 
 Positions count code points; ends are exclusive. Null and empty texts have no spans.
 """
@@ -55,8 +55,9 @@ CLASSES = (
 KINDS = (*PATTERN_KINDS, *(c.kind for c in CLASSES))
 ALLOWED = (
     re.compile(r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"),  # UUID
-    re.compile(r"(?i)example|sample|placeholder|dummy|changeme"),
-    re.compile(r"(.)\1{7}"),  # filler
+    # With the letters and digits they are joined to, as in documented keys.
+    re.compile(r"(?i)(?<![a-z0-9])[a-z0-9]*(example|sample|placeholder|dummy|changeme)[a-z0-9]*"),
+    re.compile(r"(.)\1{7,}"),  # filler
 )
 
 
@@ -90,6 +91,17 @@ def entropy_spans(run: str, window: int, threshold: float) -> list[tuple[int, in
     return spans
 
 
+def without(start: int, end: int, cut: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What is left of a stretch after cutting others out of it."""
+    left = []
+    for a, b in sorted(cut):
+        if a < end and start < b:
+            if start < a:
+                left.append((start, a))
+            start = b
+    return [*left, (start, end)] if start < end else left
+
+
 def find_secrets(text: str | None, allowed: tuple[re.Pattern, ...] = ALLOWED) -> list[tuple]:
     """(kind, start, end) of every secret, by start, then in the order of `KINDS`."""
     text = text or ""
@@ -102,11 +114,14 @@ def find_secrets(text: str | None, allowed: tuple[re.Pattern, ...] = ALLOWED) ->
     for kind, pattern, window, threshold, needs in CLASSES:
         for m in pattern.finditer(text):
             run, at = m[0], m.start()
-            if not needs.search(run) or any(a.search(run) for a in allowed):
+            if not needs.search(run):
                 continue
-            for start, end in entropy_spans(run, window, threshold):
-                if not any(a < at + end and at + start < b for _, a, b in named):
-                    found.append((kind, at + start, at + end))
+            harmless = [a.span() for p in allowed for a in p.finditer(run)]
+            for first, last in without(0, len(run), harmless):
+                for start, end in entropy_spans(run[first:last], window, threshold):
+                    start, end = at + first + start, at + first + end
+                    if not any(a < end and start < b for _, a, b in named):
+                        found.append((kind, start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -208,6 +208,15 @@ def test_secrets():
     assert secrets.find_secrets("Donaudampfschifffahrtsgesellschaft " * 3) == []
 
 
+def test_secrets_beside_allowed_words():
+    # Made-up credentials.
+    secret = "q9ZxT3vLr8WkP2mNc7YbH5dJs4GfA6uE"
+    for text in (f"/sample/{secret}", f"{secret}AAAAAAAAAA{secret[::-1]}"):
+        found = [text[a:b] for _, a, b in secrets.find_secrets(text)]
+        assert any(secret in f for f in found) and "AAAAAAAA" not in "".join(found)
+    assert secrets.find_secrets("123e4567-e89b-12d3-a456-426614174000") == []
+
+
 def test_sliding_entropy_equals_direct_entropy():
     run = "".join(random.Random(1).choices("aaabbcdef0123", k=200))
     for threshold in (2.0, 2.8, 3.1):
