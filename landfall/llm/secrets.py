@@ -4,8 +4,8 @@ Three patterns find assigned passwords and tokens, cloud access keys and long he
 Random strings that no pattern names are found by entropy: over every run of one character class, a
 window of fixed length slides by one character at a time, and its Shannon entropy is updated from the
 counts of the character that enters and the one that leaves. Windows above the class's threshold merge
-into spans. Strings on the allow-list (UUIDs, words that mark examples, filler) are cut out of a run before,
-and what stands beside them is scanned.
+into spans. Strings on the allow-list (UUIDs, words that mark examples, filler) and what a
+pattern has found are cut out of a run before, and what stands beside them is scanned.
 
 Positions count code points; ends are exclusive. Null and empty texts have no spans.
 """
@@ -116,12 +116,11 @@ def find_secrets(text: str | None, allowed: tuple[re.Pattern, ...] = ALLOWED) ->
             run, at = m[0], m.start()
             if not needs.search(run):
                 continue
-            harmless = [a.span() for p in allowed for a in p.finditer(run)]
-            for first, last in without(0, len(run), harmless):
+            cut = [a.span() for p in allowed for a in p.finditer(run)]
+            cut += [(a - at, b - at) for _, a, b in named]
+            for first, last in without(0, len(run), cut):
                 for start, end in entropy_spans(run[first:last], window, threshold):
-                    start, end = at + first + start, at + first + end
-                    if not any(a < end and start < b for _, a, b in named):
-                        found.append((kind, start, end))
+                    found.append((kind, at + first + start, at + first + end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

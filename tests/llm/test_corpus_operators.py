@@ -217,6 +217,14 @@ def test_secrets_beside_allowed_words():
     assert secrets.find_secrets("123e4567-e89b-12d3-a456-426614174000") == []
 
 
+def test_secrets_joined_to_ids():
+    # Made-up credentials.
+    secret = "q9ZxT3vLr8WkP2mNc7YbH5dJs4GfA6uEw1Vt0KyX"
+    for name in ("0123456789abcdef" * 2, "AKIAABCDEFGHIJKLMN"):
+        text = f"{name}_{secret}"
+        assert [text[a:b].strip("_") for _, a, b in secrets.find_secrets(text)] == [name, secret]
+
+
 def test_sliding_entropy_equals_direct_entropy():
     run = "".join(random.Random(1).choices("aaabbcdef0123", k=200))
     for threshold in (2.0, 2.8, 3.1):
