@@ -51,6 +51,20 @@ CLASSES = (
         3.9,
         re.compile(r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"),
     ),
+    CharacterClass(
+        "random_lower",
+        re.compile(r"(?<![A-Za-z0-9])[a-z0-9]{24,}(?![A-Za-z0-9])"),
+        24,
+        3.7,
+        re.compile(r"(?=.*[0-9])(?=.*[a-z])"),
+    ),
+    CharacterClass(
+        "random_base32",
+        re.compile(r"(?<![A-Za-z0-9])[A-Z2-7]{24,}(?![A-Za-z0-9])"),
+        24,
+        3.7,
+        re.compile(r"(?=.*[2-7])(?=.*[A-Z])"),
+    ),
 )
 KINDS = (*PATTERN_KINDS, *(c.kind for c in CLASSES))
 ALLOWED = (
@@ -120,7 +134,10 @@ def find_secrets(text: str | None, allowed: tuple[re.Pattern, ...] = ALLOWED) ->
             cut += [(a - at, b - at) for _, a, b in named]
             for first, last in without(0, len(run), cut):
                 for start, end in entropy_spans(run[first:last], window, threshold):
-                    found.append((kind, at + first + start, at + first + end))
+                    start, end = at + first + start, at + first + end
+                    # Another class may have found it as part of a longer run.
+                    if not any(a <= start and end <= b for _, a, b in found):
+                        found.append((kind, start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -225,6 +225,17 @@ def test_secrets_joined_to_ids():
         assert [text[a:b].strip("_") for _, a, b in secrets.find_secrets(text)] == [name, secret]
 
 
+def test_secrets_of_one_case():
+    # Made-up credentials.
+    pick = random.Random(5)
+    for kind, letters in (
+        ("random_lower", "abcdefghijklmnopqrstuvwxyz0123456789"),
+        ("random_base32", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    ):
+        texts = ["see " + "".join(pick.choices(letters, k=40)) for _ in range(300)]
+        assert sum([k for k, *_ in secrets.find_secrets(t)][:1] == [kind] for t in texts) >= 290
+
+
 def test_sliding_entropy_equals_direct_entropy():
     run = "".join(random.Random(1).choices("aaabbcdef0123", k=200))
     for threshold in (2.0, 2.8, 3.1):
