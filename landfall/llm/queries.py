@@ -129,6 +129,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def linked_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """Every tool call as a canonical message, in its place in its chat, with its errors."""
-    return tool_calls.link_tool_calls(calls, results, tools)
+def linked_tool_calls(
+    calls: DataFrame, results: DataFrame, tools: DataFrame, others: DataFrame | None = None
+) -> DataFrame:
+    """Every tool call as a canonical message, in its place in its chat, with its errors; also the other turns."""
+    return tool_calls.link_tool_calls(calls, results, tools, others)

@@ -2,13 +2,15 @@
 
 `calls` has one row per call (`conv_id`, `call_id`, `turn`, `name`, `arguments` as JSON text, and
 `parent_id`, the call whose result it uses, or null), `results` one per result (`conv_id`, `call_id`,
-`content`), and `tools` one per tool (`name`, `schema`: a JSON schema of its arguments).
+`content`), and `tools` one per tool (`name`, `schema`: a JSON schema of its arguments). `others` may hold
+the turns that are neither (`conv_id`, `turn`, `role`, `content`).
 
 Every call gives one row, so a chat of any length is spread over many tasks. Its place in topological
 order is its `depth`: 0 without a parent, else one more than its parent's. Depths are found by pointer
 jumping, which doubles the distance covered in each round. A call on a cycle, or below one, has a null
 depth; a parent that doesn't exist counts as none. Repeated calls and results of one id count once,
-the earliest turn and the smallest content.
+the earliest turn and the smallest content. Calls and results without a conv_id or call_id can't be linked;
+each is kept with the error "no id". A result whose call is missing has the error "no call".
 """
 
 from __future__ import annotations
@@ -121,26 +123,42 @@ def call_depths(calls: DataFrame) -> DataFrame:
     return state.select(*KEY, F.when(F.isnull("up"), F.col("depth")).alias("depth"))
 
 
-def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
+def link_tool_calls(
+    calls: DataFrame, results: DataFrame, tools: DataFrame, others: DataFrame | None = None
+) -> DataFrame:
     """Per call: `conv_id`, `call_id`, `turn`, `depth`, its canonical `message` and its `errors`.
 
-    Sort by `conv_id`, `depth`, `turn` and `call_id` to read a chat's calls in order.
+    Results without a call, calls without an id and the turns in `others` have rows of their own. Sort by
+    `conv_id`, `depth`, `turn` and `call_id` to read a chat's calls in order.
     """
+    has_id = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
     fields = F.struct("turn", "name", "arguments", "parent_id")
-    unique = (
-        calls.where("conv_id IS NOT NULL AND call_id IS NOT NULL")
-        .groupBy(*KEY)
-        .agg(F.min(fields).alias("call"))
-        .select(*KEY, "call.*")
-    )
-    answers = results.groupBy(*KEY).agg(F.min("content").alias("content"))
+    unique = calls.where(has_id).groupBy(*KEY).agg(F.min(fields).alias("call")).select(*KEY, "call.*")
+    answers = results.where(has_id).groupBy(*KEY).agg(F.min("content").alias("content"))
     schemas = tools.groupBy("name").agg(F.min("schema").alias("schema"))
-    return (
-        unique.join(answers, KEY, "left")
-        .join(call_depths(unique), KEY)
-        .join(schemas, "name", "left")
+    linked = (
+        unique.withColumn("called", F.lit(True))
+        .join(answers, KEY, "full")
+        .join(call_depths(unique), KEY, "left")
+        .unionByName(calls.where(~has_id).drop("parent_id").withColumn("called", F.lit(True)), True)
+        .unionByName(results.where(~has_id), True)
+    )
+    done = (
+        linked.join(schemas, "name", "left")
+        .withColumn("done", _format("call_id", "name", "arguments", "content", "schema"))
         .select(
-            *KEY, "turn", "depth", _format("call_id", "name", "arguments", "content", "schema").alias("done")
+            *KEY,
+            "turn",
+            "depth",
+            "done.message",
+            F.concat(
+                F.when(has_id, F.array().cast("array<string>")).otherwise(F.array(F.lit("no id"))),
+                F.when(F.col("called"), F.col("done.errors")).otherwise(F.array(F.lit("no call"))),
+            ).alias("errors"),
         )
-        .select(*KEY, "turn", "depth", "done.*")
     )
+    if others is None:
+        return done
+    message = F.to_json(F.struct("content", "role"), {"ignoreNullFields": "false"})
+    turns = others.select("conv_id", "turn", message.alias("message"), F.array().cast("array<string>").alias("errors"))
+    return done.unionByName(turns, allowMissingColumns=True)

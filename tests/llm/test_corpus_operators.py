@@ -312,6 +312,29 @@ def test_tool_calls(spark):
     assert found["a"].errors[0] == "arguments are not JSON" and found["x"].errors[0] == "unknown tool"
 
 
+def test_chats_lose_no_turn(spark):
+    # Made-up tool calls and chat turns.
+    calls = spark.createDataFrame(
+        [(1, "a", 1, "add", "{}", None), (1, None, 2, "add", "{}", None), (1, None, 3, "add", "{}", None)],
+        "conv_id long, call_id string, turn int, name string, arguments string, parent_id string",
+    )
+    results = spark.createDataFrame(
+        [(1, "a", "3"), (1, "gone", "4"), (1, None, "5")], "conv_id long, call_id string, content string"
+    )
+    tools = spark.createDataFrame([("add", "{}")], "name string, schema string")
+    others = spark.createDataFrame([(1, 0, "user", "hi")], "conv_id long, turn int, role string, content string")
+    found = tool_calls.link_tool_calls(calls, results, tools, others).collect()
+    assert sorted((r.call_id or "", r.turn or 0, list(r.errors)) for r in found) == [
+        ("", 0, []),
+        ("", 0, ["no id", "no call"]),
+        ("", 2, ["no id", "no result"]),
+        ("", 3, ["no id", "no result"]),
+        ("a", 1, []),
+        ("gone", 0, ["no call"]),
+    ]
+    assert '{"content":"hi","role":"user"}' in [r.message for r in found]
+
+
 def test_empty_tables(spark, documents):
     none = documents((1, "a")).limit(0)
     assert substring_dedup.remove_repeated_passages(none).isEmpty()
