@@ -15,6 +15,7 @@ from landfall.llm import (
     byte_bpe,
     decontaminate,
     line_dedup,
+    pair_bpe,
     quality_rules,
     secrets,
     simhash,
@@ -39,6 +40,18 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def merged_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of the token ids and the decoded text of every document, by merges."""
+    both = pair_bpe.round_trip(pair_bpe.load_definition())
+    coded = corpus_table(spark, folder, "documents").select("doc_id", both("text").alias("both"))
+    return coded.select("doc_id", "both.*").select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of near-duplicates of every document."""
     found = simhash.near_duplicates(corpus_table(spark, folder, "documents"))
