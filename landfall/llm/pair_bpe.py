@@ -21,8 +21,8 @@ import heapq
 import json
 import os
 import re
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -53,22 +53,34 @@ class Vocabulary:
         if splitter["add_prefix_space"] or not splitter.get("use_regex", True) or model["ignore_merges"]:
             raise ValueError("add_prefix_space, use_regex=false and ignore_merges aren't supported")
         ids = model["vocab"]
-        self.letters = {c: ids[c] for c in byte_characters()}
+        letters = byte_characters()
+        #: The symbol of each character that stands for a byte; -1 for others.
+        self.letters = np.full(max(map(ord, letters)) + 1, -1)
+        self.letters[list(map(ord, letters))] = [ids[c] for c in letters]
         #: Left symbol, right symbol and merged symbol of each rank.
         self.merges: list[tuple[int, int, int]] = []
-        made = set(self.letters.values())
+        made = {ids[c] for c in letters}
         for rank, pair in enumerate(model["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             if not made.issuperset((ids[left], ids[right])):
                 raise ValueError(f"merge {rank} uses a symbol that no earlier merge makes")
             self.merges.append((ids[left], ids[right], ids[left + right]))
             made.add(ids[left + right])
-        self.ranks = {left << _SHIFT | right: rank for rank, (left, right, _) in enumerate(self.merges)}
+        pairs = np.array([*(left << _SHIFT | right for left, right, _ in self.merges), np.iinfo(np.int64).max])
+        self.ranks = pairs.argsort()
+        self.pairs = pairs[self.ranks]
         self.added = {t["content"]: t["id"] for t in parts["added_tokens"]}
         if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in parts["added_tokens"]):
             raise ValueError("added tokens that depend on the text around them aren't supported")
         self.table = self._bytes({**ids, **self.added})
 
+    def find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which neighbours have a merge, and the ranks of these merges."""
+        pairs = left << _SHIFT | right
+        at = self.pairs.searchsorted(pairs)
+        known = np.flatnonzero(self.pairs[at] == pairs)
+        return known, self.ranks[at[known]]
+
     @staticmethod
     def _bytes(ids: dict[str, int]) -> list[bytes]:
         """The bytes of each token id; a token with characters that stand for no byte is itself."""
@@ -84,48 +96,70 @@ class Vocabulary:
         return b"".join(map(self.table.__getitem__, ids)).decode(errors="replace")
 
 
-def merge_pieces(pieces: list[str], vocabulary: Vocabulary) -> list[list[int]]:
-    """The token ids of each piece, by merging pairs of all pieces in ascending order of rank.
+class PairIndex:
+    """All positions of each pair that has a merge, by the rank of the merge."""
+
+    def __init__(self):
+        self.positions: dict[int, list[np.ndarray]] = {}
+        self.active: list[int] = []
+
+    def add(self, positions: np.ndarray, ranks: np.ndarray) -> None:
+        order = ranks.argsort()
+        positions, ranks = positions[order], ranks[order]
+        starts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(ranks)]
+        for start, end in pairwise(starts if len(ranks) else ()):
+            rank = int(ranks[start])
+            if rank not in self.positions:
+                self.positions[rank] = []
+                heapq.heappush(self.active, rank)
+            self.positions[rank].append(positions[start:end])
+
+    def lowest(self) -> tuple[int, np.ndarray]:
+        """Takes out the lowest rank and its positions, in order."""
+        rank = heapq.heappop(self.active)
+        return rank, np.unique(np.concatenate(self.positions.pop(rank)))
+
+
+def _every_other(at: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Positions of a pair of equal symbols without those that overlap the one before: `aaa` has one pair."""
+    joined = np.concatenate([[False], after[at[:-1]] == at[1:]])
+    number = np.arange(len(at))
+    first = np.maximum.accumulate(np.where(joined, 0, number))
+    return at[(number - first) % 2 == 0]
+
+
+def merge_pieces(pieces: list[str], vocabulary: Vocabulary) -> list[bytes]:
+    """The token ids of each piece as 32-bit numbers, by merging pairs of all pieces in order of rank.
 
     Pieces are written in the characters that stand for their bytes.
     """
-    find, letters = vocabulary.ranks.get, vocabulary.letters
-    symbols: list[int] = []
-    starts = [0]
-    for piece in pieces:
-        symbols.extend(map(letters.__getitem__, piece))
-        symbols.append(-1)  # in no pair, so nothing merges across pieces
-        starts.append(len(symbols))
-    after = list(range(1, len(symbols) + 1))
-    before = list(range(-1, len(symbols) - 1))
-
-    positions: dict[int, list[int]] = defaultdict(list)
-    for at, (left, right) in enumerate(pairwise(symbols)):
-        rank = find(left << _SHIFT | right)
-        if rank is not None:
-            positions[rank].append(at)
-    active = list(positions)
-    heapq.heapify(active)
-
-    while active:
-        rank = heapq.heappop(active)
+    # The zeros around each piece are in no pair, so nothing merges across pieces.
+    text = "\0".join(["", *pieces, ""]) if pieces else "\0"
+    symbols = vocabulary.letters[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+    ends = np.flatnonzero(symbols < 0)
+    after, before = np.arange(len(symbols)) + 1, np.arange(len(symbols)) - 1
+    index = PairIndex()
+    index.add(*vocabulary.find(symbols[:-1], symbols[1:]))
+
+    while index.active:
+        rank, at = index.lowest()
         left, right, token = vocabulary.merges[rank]
-        # In order, since of three equal symbols the first two merge.
-        for at in sorted(positions.pop(rank)):
-            following = after[at]
-            if symbols[at] != left or symbols[following] != right:
-                continue  # a merge of lower rank, or the one before, took a symbol
-            symbols[at], symbols[following] = token, -2
-            start, end = before[at], after[following]
-            after[at], before[end] = end, at
-            made = (start, find(symbols[start] << _SHIFT | token)), (at, find(token << _SHIFT | symbols[end]))
-            for place, new in made:
-                if new is not None:
-                    if new not in positions:
-                        heapq.heappush(active, new)
-                    positions[new].append(place)
-
-    return [[s for s in symbols[a:b] if s >= 0] for a, b in pairwise(starts)]
+        # Merges of lower ranks may have taken either symbol.
+        at = at[(symbols[at] == left) & (symbols[after[at]] == right)]
+        if left == right:
+            at = _every_other(at, after)
+        gone = after[at]
+        symbols[at], symbols[gone] = token, -2
+        after[at] = after[gone]
+        before[after[at]] = at
+        starts = np.concatenate([before[at], at])
+        known, ranks = vocabulary.find(symbols[starts], symbols[after[starts]])
+        index.add(starts[known], ranks)
+
+    left = symbols >= 0
+    cuts = (4 * np.cumsum(left)[ends]).tolist()
+    ids = symbols[left].astype(np.int32).tobytes()
+    return [ids[start:end] for start, end in pairwise(cuts)]
 
 
 class Encoder:
@@ -136,7 +170,8 @@ class Encoder:
         added = sorted(self.vocabulary.added, key=len, reverse=True)
         self.cut = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
         self.split = Tokenizer.from_str(definition).pre_tokenizer.pre_tokenize_str
-        self.pieces: dict[str, list[int]] = {}
+        self.space = byte_characters()[ord(" ")]
+        self.pieces: dict[str, bytes] = {}
         self.stretches: dict[str, bytes] = {}
 
     def _stretches(self, text: str) -> list[str]:
@@ -146,17 +181,20 @@ class Encoder:
         parts = self.cut.split(text)
         return [s for i, part in enumerate(parts) for s in ([part] if i % 2 else _WORD_START.split(part))]
 
+    def _pieces(self, stretch: str) -> list[str]:
+        if stretch.isascii() and stretch.removeprefix(" ").isalpha():
+            return [stretch.replace(" ", self.space)]
+        return [piece for piece, _ in self.split(stretch)]
+
     def _learn(self, stretches: set[str]) -> None:
         added = self.vocabulary.added
-        split = {s: [piece for piece, _ in self.split(s)] for s in stretches if s not in added}
+        split = {s: self._pieces(s) for s in stretches if s not in added}
         new = list(set(chain.from_iterable(split.values())).difference(self.pieces))
         self.pieces.update(zip(new, merge_pieces(new, self.vocabulary), strict=True))
-        for stretch in stretches:
-            if stretch in added:
-                ids = [added[stretch]]
-            else:
-                ids = list(chain.from_iterable(map(self.pieces.__getitem__, split[stretch])))
-            self.stretches[stretch] = np.array(ids, np.int32).tobytes()
+        for stretch, own in split.items():
+            self.stretches[stretch] = b"".join(map(self.pieces.__getitem__, own))
+        for token in stretches.intersection(added):
+            self.stretches[token] = np.int32(added[token]).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The token ids of each text."""
@@ -169,6 +207,12 @@ class Encoder:
         return [np.frombuffer(b"".join(map(self.stretches.__getitem__, own)), np.int32) for own in cut]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> Encoder:
+    """The encoder of this Python worker, which keeps what it remembers from one task to the next."""
+    return Encoder(definition)
+
+
 def load_definition(folder: str | None = None, name: str = DEFINITION_FILE) -> str:
     """The definition in `folder` (by default, `$TOKENIZER_DIR`), read on the driver."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as lines:
@@ -185,7 +229,7 @@ def encoder(definition: str) -> Callable[[Column], Column]:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = Encoder(definition)
+        own = worker_encoder(definition)
         for texts in batches:
             yield _id_lists(own.encode(texts.to_pylist()))
 
@@ -209,7 +253,7 @@ def round_trip(definition: str) -> Callable[[Column], Column]:
 
     @F.arrow_udf("ids array<int>, decoded string")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = Encoder(definition)
+        own = worker_encoder(definition)
         for texts in batches:
             ids = own.encode(texts.to_pylist())
             decoded = pa.array([own.vocabulary.decode(i.tolist()) for i in ids], pa.string())
