@@ -17,6 +17,7 @@ from landfall.llm import (
     line_dedup,
     pair_bpe,
     quality_rules,
+    ranked_search,
     secrets,
     simhash,
     substring_dedup,
@@ -142,6 +143,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by their terms."""
+    return ranked_search.search(
+        corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark")
+    )
+
+
 def linked_tool_calls(
     calls: DataFrame, results: DataFrame, tools: DataFrame, others: DataFrame | None = None
 ) -> DataFrame:
