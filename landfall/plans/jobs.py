@@ -28,7 +28,7 @@ from landfall.plans.loader import (
 from landfall.plans.scratch import new_warehouse
 from landfall.plans.warehouse import Warehouse
 from landfall.schema import REQUIRED_COLUMNS
-from landfall.sources import tables
+from landfall.sources import csv_folder, tables
 from landfall.sources.landing import conform_columns, current_deliveries
 
 LOG = logging.getLogger(__name__)
@@ -56,6 +56,11 @@ def landing_tables(spark: SparkSession, data_dir: str) -> Landing:
     )
 
 
+def csv_landing(spark: SparkSession, folder: str, path: str | None = None) -> Landing:
+    """The CSV files of a folder, or the one at ``path`` in it, as landing tables."""
+    return Landing(*csv_folder.read_folder(spark, folder, path))
+
+
 def processed(wh: Warehouse, landing: Landing) -> Landing:
     """The landing tables with only those deliveries that ``wh`` has processed."""
     seen = wh.read("load_ledger").select("source_file", "delivery_id").distinct()
@@ -96,9 +101,10 @@ def load_file(wh: Warehouse, landing: Landing, path: str, **options) -> LoadRepo
     return load_paths(wh, landing, F.col("source_file") == path, **options)
 
 
-def warehouse_checks(spark: SparkSession, wh: Warehouse, landing: Landing) -> list[DataFrame]:
+def warehouse_checks(spark: SparkSession, wh: Warehouse, landing: Landing, until=None) -> list[DataFrame]:
     """Checks that read the warehouse tables: volume, rates, values, columns, key, accounting,
-    grain and reconciliation. Files that were never loaded are not missed."""
+    grain and reconciliation. Files that were never loaded are not missed, but for those of dates up to
+    ``until``: a date without any file fails the volume check."""
     landing = processed(wh, landing)
     copies = wh.read("event_copies")
     facts = wh.read("fct_events")
@@ -109,7 +115,7 @@ def warehouse_checks(spark: SparkSession, wh: Warehouse, landing: Landing) -> li
     catalog = landing.product_catalog
     sources = source_ids(conform_columns(current, landing.extract_lines))
     return [
-        quality.check_volume(trailing_volume(current, conformed_counts)),
+        quality.check_volume(trailing_volume(current, conformed_counts, until=until)),
         quality.check_rates(copies, current, facts, unknown_skus(facts, catalog)),
         quality.check_allowed_values(copies),
         quality.check_unique_key(facts),
@@ -171,18 +177,20 @@ def _order_check(spark: SparkSession, landing: Landing, chunks: int) -> tuple[Da
     return rows.checkpoint(), forward
 
 
-def quality_gate(spark: SparkSession, wh: Warehouse, landing: Landing, chunks: int = 4) -> DataFrame:
-    """Every check, passed or not, after activity is built in ``wh``.
+def quality_gate(
+    spark: SparkSession, wh: Warehouse, landing: Landing, chunks: int = 4, until=None
+) -> DataFrame:
+    """Every check, passed or not, computed once, after activity is built in ``wh``.
 
     The reload check runs on the ascending-order warehouse of the order check, after that check's
     rows are computed, so the gate never changes ``wh`` and loads everything only twice more.
     """
     landing = processed(wh, landing)
-    checks = warehouse_checks(spark, wh, landing)
+    checks = warehouse_checks(spark, wh, landing, until)
     order_rows, forward = _order_check(spark, landing, chunks)
     checks.append(check_idempotent_reload(spark, forward, landing))
     checks.append(order_rows)
-    return quality.union_checks(checks)
+    return quality.union_checks(checks).checkpoint()
 
 
 def report_failures(checks: DataFrame) -> list:
@@ -228,20 +236,25 @@ def daily_run(spark: SparkSession, wh: Warehouse, landing: Landing, run_date) ->
     """The scheduled job for ``run_date``: load that date's current deliveries, refresh the dates
     they touch, run the quality gate over what is loaded and record the refresh.
 
-    A finished run is marked in the ledger, so a rerun that finds nothing new stops there. A date without
-    files still gets its checks. Returns the failed check rows.
+    A finished run is marked in the ledger, so a rerun that finds nothing new only reports what failed
+    before. A date without files still gets its checks, and fails the volume check. Returns the failed check
+    rows.
     """
     report = load_paths(
         wh, landing, F.col("file_date") == F.lit(run_date).cast("date"), refresh=True
     )
     run_id = f"daily-{run_date}"
     finished = (F.col("run_id") == run_id) & (F.col("status") == "refreshed")
-    if not report.loaded and not wh.read("load_ledger").where(finished).isEmpty():
-        return []
-    failures = report_failures(quality_gate(spark, wh, landing))
+    last = wh.read("load_ledger").where(finished).agg(F.max("seq")).first()[0]
+    if not report.loaded and last is not None:
+        return report_failures(wh.read("failed_checks").where(F.col("seq") == last).drop("seq"))
+    checks = quality_gate(spark, wh, landing, until=run_date)
+    failures = report_failures(checks)
     append_refresh_summary(spark, wh, len(failures))
+    seq = ledger_summary(wh)[1]
+    wh.append("failed_checks", quality.failed(checks).withColumn("seq", F.lit(seq).cast("long")))
     mark = (None, None, None, "refreshed", None, None, None)
-    append_ledger(wh, [mark], ledger_summary(wh)[1], run_id)
+    append_ledger(wh, [mark], seq, run_id)
     return failures
 
 

@@ -7,10 +7,8 @@
    recorded as ``unchanged`` and skipped (unless forced, or its last load never finished).
 3. Append ``started`` ledger rows, then replace each loaded path's directory in event_copies and
    events_rejected, so a changed delivery withdraws everything its predecessor contributed.
-4. Upsert facts: affected ids are the loaded paths' valid ids plus the ids of facts that came from
-   those paths. Their winner is the first of their old fact and the new copies; only ids whose fact
-   came from a loaded path are recomputed from all their stored copies. Ids whose row changed name
-   the event_date partitions to rewrite (old and new dates), and partitions left empty are dropped.
+4. Upsert facts: an index of event ids names the dates and files that hold the ids of the loaded paths, so
+   only these are read, and only dates whose facts changed are rewritten (see `upsert_facts`).
 5. Refresh user_daily_activity for those dates when the activity table exists.
 6. Append ``done`` ledger rows.
 
@@ -32,6 +30,7 @@ from landfall.functions.hashing import hash_prefix_value
 from landfall.operators.activity import user_daily_activity
 from landfall.operators.dedupe import latest_per_key, valid_copies
 from landfall.operators.validate import validate_events
+from landfall.plans import id_index
 from landfall.plans.warehouse import Warehouse
 from landfall.schema import FACT_COLUMNS, WINNER_ORDER
 from landfall.sources.landing import conform_columns, current_deliveries, validate_headers
@@ -88,46 +87,29 @@ def delivery_digests(deliveries: DataFrame, extract_lines: DataFrame) -> DataFra
     )
 
 
-def ledger_state(ledger: DataFrame) -> DataFrame:
-    """Per source_file: digest of its last finished load and whether a later load never finished."""
-    ledger = ledger.where(F.col("request_id").isNull())
-    steps = ledger.where(F.col("status").isin("started", "done"))
-    last_step = steps.groupBy("source_file").agg(
-        F.max_by("status", "seq").alias("last_status"),
-    )
-    last_done = (
-        ledger.where(F.col("status") == "done")
-        .groupBy("source_file")
-        .agg(F.max_by("digest", "seq").alias("done_digest"))
-    )
-    return last_step.join(last_done, "source_file", "full").select(
-        "source_file",
-        "done_digest",
-        F.coalesce(F.col("last_status") == "started", F.lit(False)).alias("incomplete"),
-    )
-
-
 def ledger_summary(wh: Warehouse) -> tuple[dict, int]:
-    """`ledger_state` rows by source_file, and the next free ledger sequence number, in one pass.
+    """What the ledger says of each path, and its next free sequence number.
 
-    The ledger has a few rows per path, so its per-path summary is small enough for the driver.
+    A path's row has the digest of its last finished load (`done_digest`), the delivery that was last started
+    (`delivery_id`) and whether that load never finished (`incomplete`). The ledger has a few rows for each
+    path, so its summary is small enough for the driver.
     """
     if not wh.exists("load_ledger"):
         return {}, 0
-    ledger = wh.read("load_ledger")
-    top = ledger.agg(F.max("seq").alias("_top"))
-    summary = ledger_state(ledger).unionByName(
-        top.select(
-            F.lit(None).cast("string").alias("source_file"),
-            F.lit(None).cast("string").alias("done_digest"),
-            F.lit(False).alias("incomplete"),
-            F.col("_top"),
-        ),
-        allowMissingColumns=True,
-    ).collect()
-    state = {row.source_file: row for row in summary if row.source_file is not None}
-    tops = [row._top for row in summary if row.source_file is None and row._top is not None]
-    return state, (int(tops[0]) + 1 if tops else 0)
+    at = lambda *statuses: F.when(F.col("request_id").isNull() & F.col("status").isin(*statuses), F.col("seq"))
+    rows = (
+        wh.read("load_ledger")
+        .groupBy("source_file")
+        .agg(
+            F.max_by("digest", at("done")).alias("done_digest"),
+            F.max_by("delivery_id", at("started")).alias("delivery_id"),
+            (F.max_by("status", at("started", "done")) == "started").alias("incomplete"),
+            F.max("seq").alias("last"),
+        )
+        .collect()
+    )
+    loaded = {row.source_file: row for row in rows if row.source_file and row.incomplete is not None}
+    return loaded, max((row["last"] for row in rows), default=-1) + 1
 
 
 def append_ledger(wh: Warehouse, rows: list[tuple], seq: int, run_id: str) -> None:
@@ -168,82 +150,73 @@ def write_facts(wh: Warehouse, facts: DataFrame) -> None:
     wh.overwrite("fct_events", laid_out)
 
 
-def _new_winners(
-    wh: Warehouse, loaded: DataFrame, before: DataFrame, withdrawn: DataFrame
-) -> DataFrame:
-    """Winners of the affected ids after the loaded paths replaced their earlier copies.
+def _event_dates(rows: DataFrame) -> set:
+    return {row[0] for row in rows.select("event_date").distinct().collect() if row[0] is not None}
 
-    An id whose fact came from another file keeps that fact unless a new copy beats it: the old
-    fact is the first of all its copies, the replaced copies were behind it, so the new winner is
-    the first of the old fact and the new copies. Only ids whose fact came from a loaded path
-    (``withdrawn``) need their stored copies read again, and a first load of a file has none, so a
-    daily load reads the copies table only when it replaces a file's earlier contribution.
-    """
-    candidates = before.join(withdrawn, "event_id", "left_anti").select("event_id", *WINNER_ORDER)
-    candidates = candidates.unionByName(valid_copies(loaded).select("event_id", *WINNER_ORDER))
-    if not withdrawn.isEmpty():
-        stored = valid_copies(wh.read("event_copies")).join(withdrawn, "event_id", "left_semi")
-        candidates = candidates.unionByName(stored.select("event_id", *WINNER_ORDER))
-    return latest_per_key(candidates)
 
+def upsert_facts(
+    wh: Warehouse, paths: list[str], loaded: DataFrame, reloaded: bool = False, unfinished: bool = False
+) -> list:
+    """Recompute the facts that the given paths touch, from ``loaded`` (their new copies).
 
-def upsert_facts(wh: Warehouse, paths: list[str], loaded: DataFrame) -> tuple[list, set[str]]:
-    """Recompute facts of the ids the given paths touch, from ``loaded`` (their new copies).
+    Returns the event dates whose facts changed. Touched ids are the new valid ids of the paths and, if they
+    are ``reloaded``, all ids that they had before. The index of ids names the dates to read.
 
-    Returns the rewritten event dates and those of them that still hold facts. Affected ids are the
-    new valid ids of the paths plus the ids whose fact came from them; their winners come from
-    `_new_winners` (a correction may move an event to any date). Only the date partitions holding
-    their old or new rows are rewritten.
+    An id whose fact came from another file keeps that fact unless a new copy beats it: the old fact is the
+    first of all its copies, so the new winner is the first of the old fact and the new copies. Only ids whose
+    fact came from a reloaded path need the copies that other files hold, and the index names those files. If
+    an earlier load of the paths is ``unfinished``, that goes for all touched ids, and all their dates count
+    as changed, since some tables may have been written and others not.
     """
-    old = wh.read("fct_events")
-    withdrawn = old.where(F.col("source_file").isin(paths)).select("event_id")
-    affected = (
-        valid_copies(loaded).select("event_id").union(withdrawn).distinct().checkpoint()
-    )
-    before = old.join(affected, "event_id", "left_semi")
-    winners = _new_winners(wh, loaded, before, withdrawn).checkpoint()
-    pairs = before.alias("o").join(winners.alias("n"), "event_id", "full")
-    changed = pairs.where(_row_changed("o", "n"))
-    dates = sorted(
-        {
-            value
-            for row in changed.select(F.col("o.event_date"), F.col("n.event_date")).distinct().collect()
-            for value in row
-            if value is not None
-        }
-    )
-    if not dates:
-        return [], set()
-    in_dates = F.col("event_date").isin(dates)
-    content = (
-        old.where(in_dates)
-        .join(affected, "event_id", "left_anti")
-        .unionByName(winners.where(in_dates))
-        .repartitionByRange("event_date", "event_id")
-        .sortWithinPartitions("event_date", "event_id")
-        .checkpoint()
-    )
-    present = {str(row[0]) for row in content.select("event_date").distinct().collect()}
-    wh.replace_partitions("fct_events", content, {str(d) for d in dates}, present)
-    return dates, present
-
+    new = id_index.keys(loaded)
+    touched = new.select("event_id")
+    if reloaded:
+        touched = touched.union(id_index.ids_of(wh, paths)).distinct().checkpoint()
+    places = id_index.lookup(wh, touched).checkpoint()
+    id_index.add(wh, new.join(places, id_index.COLUMNS, "left_anti"))
+    # An unfinished load may have written facts before their places.
+    held = _event_dates(places.unionByName(new) if unfinished else places)
+    facts = wh.read("fct_events")
+    old = facts.where(F.col("event_date").isin(sorted(held)))
+    before = old.join(touched, "event_id", "left_semi").checkpoint()
+
+    from_paths = F.lit(unfinished) | F.col("source_file").isin(paths)
+    candidates = before.where(~from_paths).select("event_id", *WINNER_ORDER)
+    candidates = candidates.unionByName(valid_copies(loaded).select("event_id", *WINNER_ORDER))
+    if reloaded:
+        lost = touched if unfinished else before.where(from_paths).select("event_id")
+        elsewhere = places.join(lost, "event_id", "left_semi").where(~F.col("source_file").isin(paths))
+        files = [row[0] for row in elsewhere.select("source_file").distinct().collect()]
+        stored = valid_copies(wh.read_partitions("event_copies", files)).join(lost, "event_id", "left_semi")
+        candidates = candidates.unionByName(stored.select("event_id", *WINNER_ORDER))
+    winners = latest_per_key(candidates)
+
+    pairs = before.alias("o").join(winners.alias("n"), "event_id", "full").where(_row_changed("o", "n"))
+    changed = _event_dates(pairs.select(F.explode(F.array("o.event_date", "n.event_date")).alias("event_date")))
+    if changed:
+        in_dates = F.col("event_date").isin(sorted(changed))
+        content = (
+            facts.where(in_dates)
+            .join(touched, "event_id", "left_anti")
+            .unionByName(winners.where(in_dates))
+            .repartitionByRange("event_date", "event_id")
+            .sortWithinPartitions("event_date", "event_id")
+            .checkpoint()
+        )
+        wh.replace_partitions("fct_events", content, {str(date) for date in changed})
+    return sorted(held if unfinished else changed)
 
-def refresh_activity(wh: Warehouse, dates: list, present: set[str] | None = None) -> None:
-    """Recompute activity for the given event dates only, from the stored facts.
 
-    ``present`` names the dates that still hold facts; their partitions are read directly.
-    """
+def refresh_activity(wh: Warehouse, dates: list) -> None:
+    """Recompute activity for the given event dates only, from the stored facts."""
     if not dates:
         return
-    if present is None:
-        facts = wh.read("fct_events").where(F.col("event_date").isin(dates))
-    else:
-        facts = wh.read_partitions("fct_events", present)
+    facts = wh.read_partitions("fct_events", dates)
     wh.replace_partitions(
         "user_daily_activity",
         user_daily_activity(facts).hint("rebalance", F.col("activity_date")),
-        {str(d) for d in dates},
-        present,
+        {str(date) for date in dates},
+        {str(date) for date in _event_dates(facts)},
     )
 
 
@@ -329,16 +302,20 @@ def load_deliveries(
     _stop(stop_after, "rejects")
     do_refresh = wh.exists("user_daily_activity") if refresh is None else refresh
     if fresh:
+        # The index comes first: whoever finds facts relies on it.
+        id_index.add(wh, id_index.keys(wh.read("event_copies")))
         write_facts(wh, latest_per_key(valid_copies(wh.read("event_copies"))))
         report.full_rebuild = True
         _stop(stop_after, "facts")
         if do_refresh:
             build_activity(wh)
     else:
-        report.affected_dates, present = upsert_facts(wh, paths, stored)
+        earlier = [state[path] for path in paths if path in state]
+        unfinished = any(row.incomplete for row in earlier)
+        report.affected_dates = upsert_facts(wh, paths, stored, bool(earlier), unfinished)
         _stop(stop_after, "facts")
         if do_refresh:
-            refresh_activity(wh, report.affected_dates, present)
+            refresh_activity(wh, report.affected_dates)
     _stop(stop_after, "activity")
     done = [
         (f.source_file, f.delivery_id, None, "done", f.line_count,
@@ -349,48 +326,17 @@ def load_deliveries(
     return report
 
 
-def incomplete_paths(wh: Warehouse) -> list[str]:
-    """Paths whose latest load started and never finished (a crash or stop)."""
-    if not wh.exists("load_ledger"):
-        return []
-    state = ledger_state(wh.read("load_ledger")).where("incomplete")
-    return [row.source_file for row in state.select("source_file").collect()]
-
-
-def rebuild_from_copies(wh: Warehouse) -> None:
-    """Recompute rejects, facts and (if present) activity from event_copies alone."""
-    copies = wh.read("event_copies")
-    rejects = copies.where(F.col("reason").isNotNull()).select(
-        "event_id", "reason", "line_no", "source_file"
-    ).checkpoint()
-    wh.overwrite("events_rejected", rejects)
-    write_facts(wh, latest_per_key(valid_copies(copies)).checkpoint())
-    if wh.exists("user_daily_activity"):
-        build_activity(wh)
-
-
 def recover(wh: Warehouse, landing_files: DataFrame, extract_lines: DataFrame) -> list[str]:
-    """Finish loads that were stopped: reload their paths, then rebuild derived tables in full.
+    """Finish loads that were stopped by loading their last started deliveries again.
 
-    A stopped load may have replaced some tables and not others, and the activity dates it would
-    have refreshed are unknown, so everything derived is rebuilt from the stored copies.
+    The load sees in the ledger that the earlier one is unfinished, and recomputes all that it may have
+    touched.
     """
-    paths = incomplete_paths(wh)
-    if not paths:
-        return []
-    ledger = wh.read("load_ledger").where(
-        F.col("request_id").isNull() & (F.col("status") == "started")
-    )
-    last_started = ledger.groupBy("source_file").agg(F.max_by("delivery_id", "seq").alias("delivery_id"))
-    chosen = landing_files.join(
-        last_started.where(F.col("source_file").isin(paths)), ["source_file", "delivery_id"], "left_semi"
-    )
-    if wh.exists("fct_events"):
-        load_deliveries(wh, landing_files, extract_lines, chosen, force=True, refresh=False)
-        rebuild_from_copies(wh)
-    else:
+    stopped = {path: row.delivery_id for path, row in ledger_summary(wh)[0].items() if row.incomplete}
+    if stopped:
+        chosen = landing_files.where(F.col("delivery_id").isin(list(stopped.values())))
         load_deliveries(wh, landing_files, extract_lines, chosen, force=True)
-    return paths
+    return list(stopped)
 
 
 def ledger_outcomes(ledger: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from landfall.operators.volume import delivery_lag
 from landfall.operators.volume import trailing_volume as trailing_volume_of
 from landfall.plans import derive, jobs
 from landfall.plans.loader import build_activity, load_deliveries, write_facts
+from landfall.plans.ordering import numbered
 from landfall.plans.scratch import new_warehouse
 from landfall.schema import ACTIVITY_COLUMNS, FACT_COLUMNS
 from landfall.sources import landing as src
@@ -325,7 +326,7 @@ def _late_window(spark: SparkSession, data_dir: str, days: int = 10):
 
 def _upsert_scenario(spark: SparkSession, data_dir: str, with_activity: bool):
     """Load all but the last eleven days' daily paths, then upsert those paths one at a time in
-    source_file order, then all of them once more in one load that ignores the ledger's skip."""
+    source_file order, and then each of them once more, past the ledger's skip."""
     landing = jobs.landing_tables(spark, data_dir)
     since = _late_window(spark, data_dir)
     late = (F.col("file_kind") == "daily") & (F.col("file_date") >= F.lit(since))
@@ -336,7 +337,8 @@ def _upsert_scenario(spark: SparkSession, data_dir: str, with_activity: bool):
     paths = [r.source_file for r in landing.current.where(late).orderBy("source_file").collect()]
     for path in paths:
         jobs.load_file(wh, landing, path)
-    jobs.load_paths(wh, landing, late, force=True)
+    for path in paths:
+        jobs.load_file(wh, landing, path, force=True)
     return wh
 
 
@@ -424,7 +426,9 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = new_warehouse(spark, "gate")
     jobs.full_load(wh, landing)
     build_activity(wh)
-    return jobs.quality_gate(spark, wh, landing)
+    checks = jobs.quality_gate(spark, wh, landing)
+    jobs.report_failures(checks)
+    return checks
 
 
 def build_and_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -454,6 +458,13 @@ def check_order_independent(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.check_order_independent(spark, jobs.landing_tables(spark, data_dir))
 
 
+def ordered_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact's place in the order of event ids, across all dates and files."""
+    wh = new_warehouse(spark, "ordered")
+    jobs.full_load(wh, jobs.landing_tables(spark, data_dir))
+    return numbered(wh.read("fct_events").select("event_id"), "event_id")
+
+
 # Request log ----------------------------------------------------------------------------------------
 
 
@@ -467,6 +478,17 @@ def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("request_id", "source_file", "delivery_id", "outcome")
 
 
+def file_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled loads whose file was missing, refused or empty at the time, and when it was put right."""
+    from landfall.plans.requests import file_alerts as alerts
+
+    return alerts(
+        tables.landing_files(spark, data_dir),
+        tables.extract_lines(spark, data_dir),
+        tables.load_requests(spark, data_dir),
+    )
+
+
 def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     from landfall.plans.requests import replay_requests as replay
 

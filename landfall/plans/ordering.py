@@ -21,14 +21,13 @@ def numbered(rows: DataFrame, *order: str, name: str = "place") -> DataFrame:
     """
     checkpoint_root(rows.sparkSession)
     ranged = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()).checkpoint()
-    part = F.shiftright(name, _ROW_BITS)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        ranged.groupBy(part.alias("part"))
+        ranged.groupBy(F.shiftright(name, _ROW_BITS).alias("part"))
         .agg(F.count("*").alias("n"))
         .select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     )
-    local = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
+    local = ranged[name].bitwiseAND((1 << _ROW_BITS) - 1)
     # One row for each partition.
-    joined = ranged.join(F.broadcast(starts), part == starts["part"])
-    return joined.select(*rows.columns, (starts["start"] + local).alias(name))
+    joined = ranged.join(F.broadcast(starts), F.shiftright(ranged[name], _ROW_BITS) == starts["part"])
+    return joined.select(*(ranged[c] for c in rows.columns), (starts["start"] + local).alias(name))

@@ -6,8 +6,8 @@ content equals what the path last loaded (``unchanged``); otherwise it loads (``
 load replaces everything its path contributed, the tables after the whole log depend only on the
 delivery each path loaded last.
 
-So the replay is computed set-wise instead of one request at a time: a join of requests with
-deliveries, a window over each path's requests (in requested_at, request_id order) that carries the
+So the replay is computed set-wise instead of one request at a time: a window that gives each request its
+delivery, a window over each path's requests (in requested_at, request_id order) that carries the
 last loaded digest forward, then one batch load of each path's last loaded delivery. Both windows
 are partitioned by path or request and see only a handful of rows each.
 """
@@ -22,26 +22,68 @@ from landfall.plans.warehouse import Warehouse
 from landfall.sources.landing import validate_headers
 
 
-def request_outcomes(
-    landing_files: DataFrame, extract_lines: DataFrame, load_requests: DataFrame
-) -> DataFrame:
-    """Per request: the delivery it takes (null when none) and its outcome."""
-    files = landing_files.select(
-        F.col("source_file").alias("_path"), "delivery_id", "delivered_at", "header"
+def deliveries_taken(landing_files: DataFrame, load_requests: DataFrame) -> DataFrame:
+    """Requests with the delivery that each takes: the latest of its path so far, null when there is none.
+
+    Requests and deliveries stand in one line by time, and the last delivery is carried forward, so the rows
+    grow with both and not with their pairs.
+    """
+    landed = landing_files.select(
+        "source_file",
+        F.col("delivered_at").alias("_at"),
+        F.lit(0).alias("_is_request"),
+        "delivery_id",
     )
-    candidates = load_requests.join(
-        files,
-        (F.col("source_file") == F.col("_path")) & (F.col("delivered_at") <= F.col("requested_at")),
-        "left",
+    asked = load_requests.withColumn("_at", F.col("requested_at")).withColumn("_is_request", F.lit(1))
+    so_far = (
+        Window.partitionBy("source_file")
+        .orderBy("_at", "_is_request", "delivery_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    latest = Window.partitionBy("request_id").orderBy(
-        F.col("delivered_at").desc_nulls_last(), F.col("delivery_id").desc_nulls_last()
+    both = asked.unionByName(landed, allowMissingColumns=True)
+    taken = both.withColumn("delivery_id", F.last("delivery_id", ignorenulls=True).over(so_far))
+    return taken.where("_is_request = 1").select(*load_requests.columns, "delivery_id")
+
+
+def file_alerts(landing_files: DataFrame, extract_lines: DataFrame, load_requests: DataFrame) -> DataFrame:
+    """Scheduled requests whose file was ``missing``, ``refused`` or ``empty`` when they ran.
+
+    ``resolved_at`` is when the next usable delivery of the path landed, null if none has. A later delivery
+    never removes an alert.
+    """
+    filled = extract_lines.where("line != ''").select("delivery_id").distinct()
+    checked = validate_headers(landing_files).select("delivery_id", "accepted")
+    usable = checked.where("accepted").join(filled, "delivery_id", "left_semi").select("delivery_id")
+    scheduled = load_requests.where("trigger_kind = 'schedule'")
+    problems = (
+        deliveries_taken(landing_files, scheduled)
+        .join(usable, "delivery_id", "left_anti")
+        .join(checked, "delivery_id", "left")
+        .withColumn(
+            "problem",
+            F.when(F.col("delivery_id").isNull(), "missing").when(~F.col("accepted"), "refused").otherwise("empty"),
+        )
+        .select("request_id", "source_file", "requested_at", "problem")
     )
-    taken = (
-        candidates.withColumn("_rank", F.row_number().over(latest))
-        .where(F.col("_rank") == 1)
-        .select("request_id", "requested_at", "source_file", "delivery_id")
+    repairs = landing_files.join(usable, "delivery_id", "left_semi").select(
+        "source_file", F.col("delivered_at").alias("_at"), F.col("delivered_at").alias("resolved_at")
     )
+    # A delivery that landed at the very time of a request was there for it.
+    later = (
+        Window.partitionBy("source_file")
+        .orderBy("_at", F.col("request_id").isNotNull())
+        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    )
+    both = problems.withColumn("_at", F.col("requested_at")).unionByName(repairs, allowMissingColumns=True)
+    resolved = both.withColumn("resolved_at", F.first("resolved_at", ignorenulls=True).over(later))
+    return resolved.where("request_id IS NOT NULL").select(*problems.columns, "resolved_at")
+
+
+def request_outcomes(
+    landing_files: DataFrame, extract_lines: DataFrame, load_requests: DataFrame
+) -> DataFrame:
+    """Per request: the delivery it takes (null when none) and its outcome."""
+    taken = deliveries_taken(landing_files, load_requests)
     accepted = validate_headers(landing_files).select("delivery_id", "accepted")
     digests = delivery_digests(landing_files, extract_lines).select(
         "delivery_id", "digest", "line_count"

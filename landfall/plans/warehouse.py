@@ -5,10 +5,12 @@
 | event_copies | one directory per source_file | replaced per file on each load |
 | events_rejected | one directory per source_file | replaced per file on each load |
 | fct_events | one directory per event_date, rows sorted by event_id | affected dates rewritten |
+| id_index | buckets by the hash of event_id | rows added on each load |
 | fact_history | one directory per event_date | written whole |
 | user_daily_activity | one directory per activity_date | affected dates rewritten |
 | load_ledger | append only | one row per load step |
 | refresh_summary | append only | one row per activity refresh |
+| failed_checks | append only | one row per failed check of a daily run |
 
 Partitions holding new rows are replaced with Spark's dynamic partition overwrite. A partition whose
 rows all went away is replaced by an empty static-partition ``INSERT OVERWRITE``, the standard
@@ -22,6 +24,7 @@ import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.schema import COPY_SCHEMA, FACT_COLUMNS, MONEY_SUM
@@ -36,6 +39,9 @@ def _schema(columns: dict[str, T.DataType]) -> T.StructType:
 FACT_SCHEMA = _schema(
     {**{c: _COPY_FIELDS[c] for c in FACT_COLUMNS if c in _COPY_FIELDS}, "event_date": T.DateType()}
 )
+INDEX_SCHEMA = _schema(
+    {"event_id": T.StringType(), "event_date": T.DateType(), "source_file": T.StringType()}
+)
 REJECT_SCHEMA = _schema(
     {"event_id": T.StringType(), "reason": T.StringType(), "line_no": T.LongType(),
      "source_file": T.StringType()}
@@ -80,6 +86,19 @@ SUMMARY_SCHEMA = _schema(
     }
 )
 
+#: Failed rows of a daily run's checks, so that a rerun fails as the run did; `seq` is that of its ledger row.
+FAILED_CHECKS_SCHEMA = _schema(
+    {
+        "seq": T.LongType(),
+        "check_name": T.StringType(),
+        "subject": T.StringType(),
+        "observed": T.DoubleType(),
+        "lower_bound": T.DoubleType(),
+        "upper_bound": T.DoubleType(),
+        "passed": T.BooleanType(),
+    }
+)
+
 HISTORY_SCHEMA = T.StructType(
     FACT_SCHEMA.fields
     + [T.StructField(name, T.TimestampNTZType()) for name in ("valid_from", "valid_to")]
@@ -100,6 +119,7 @@ TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "event_copies": (COPIES_SCHEMA, "source_file"),
     "events_rejected": (REJECT_SCHEMA, "source_file"),
     "fct_events": (FACT_SCHEMA, "event_date"),
+    "id_index": (INDEX_SCHEMA, None),
     "fact_history": (HISTORY_SCHEMA, "event_date"),
     "user_daily_activity": (ACTIVITY_SCHEMA, "activity_date"),
     "load_ledger": (LEDGER_SCHEMA, None),
@@ -107,15 +127,24 @@ TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "stream_activity": (ACTIVITY_SCHEMA, "activity_date"),
     "stream_file_checks": (FILE_CHECK_SCHEMA, None),
     "refresh_summary": (SUMMARY_SCHEMA, None),
+    "failed_checks": (FAILED_CHECKS_SCHEMA, None),
 }
 
 
+#: Buckets of the index of event ids. A warehouse of hundreds of terabytes needs some thousands.
+ID_BUCKETS = 16
+
+
 class Warehouse:
-    """Named tables under ``root``; reads give empty tables before the first write."""
+    """Named tables under ``root``; reads give empty tables before the first write.
+
+    ``id_buckets`` must stay the same for the life of a warehouse.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, id_buckets: int = ID_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.id_buckets = id_buckets
         self._tag = hashlib.sha1(self.root.encode()).hexdigest()[:12]
         # Tables this object has seen written or found, so repeated existence checks cost no
         # file listing.
@@ -161,33 +190,10 @@ class Warehouse:
         self._known.add(table)
         return True
 
-    def partition_path(self, table: str, value: str) -> str:
-        """Directory of one partition, named the way Spark names it."""
-        _, column = TABLES[table]
-        return f"{self.path(table)}/{column}={escape_partition_value(str(value))}"
-
     def read_partitions(self, table: str, values) -> DataFrame:
-        """Rows of the given partitions, which must exist, read by directory with no table listing."""
-        schema, _ = TABLES[table]
-        paths = [self.partition_path(table, v) for v in sorted(set(values))]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return (
-            self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths)
-        )
-
-    def partitions(self, table: str) -> set[str]:
-        """Partition values that have data files, from the table's file listing."""
+        """Rows of the given partitions; Spark reads no others."""
         _, column = TABLES[table]
-        if not self.exists(table):
-            return set()
-        values = set()
-        marker = f"/{column}="
-        for name in self.read(table).inputFiles():
-            if marker in name:
-                encoded = name.split(marker, 1)[1].split("/", 1)[0]
-                values.add(_unescape(encoded))
-        return values
+        return self.read(table).where(F.col(column).isin(sorted(set(values))))
 
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace the whole table with ``df``."""
@@ -221,8 +227,9 @@ class Warehouse:
             self._known.add(table)
         candidates = set(affected) - set(present)
         if candidates:
-            for value in sorted(candidates & self.partitions(table)):
-                self.drop_partition(table, value)
+            held = self.read_partitions(table, candidates).select(column).distinct().collect()
+            for row in held:
+                self.drop_partition(table, str(row[0]))
 
     def drop_partition(self, table: str, value: str) -> None:
         """Empty one partition with a static ``INSERT OVERWRITE``; Spark removes its directory."""
@@ -244,39 +251,19 @@ class Warehouse:
         df.select(*self.schema(table).fieldNames()).write.mode("append").parquet(self.path(table))
         self._known.add(table)
 
-    def _catalog_table(self, table: str) -> str:
+    def bucketed_table(self, table: str, column: str) -> str:
+        """The catalog's name of a table whose files are split into buckets by ``column``."""
+        return self._catalog_table(
+            table, f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {self.id_buckets} BUCKETS"
+        )
+
+    def _catalog_table(self, table: str, layout: str | None = None) -> str:
         schema, column = TABLES[table]
         name = f"landfall_{self._tag}_{table}"
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         location = self.path(table).replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-            f"PARTITIONED BY ({column}) LOCATION '{location}'"
+            f"{layout or f'PARTITIONED BY ({column})'} LOCATION '{location}'"
         )
         return name
-
-
-# Characters Spark writes as %XX in partition directory names (besides control characters).
-_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
-
-
-def escape_partition_value(value: str) -> str:
-    """A partition value as Spark writes it in a directory name."""
-    return "".join(f"%{ord(c):02X}" if c in _ESCAPED or ord(c) < 0x20 else c for c in value)
-
-
-def _unescape(encoded: str) -> str:
-    """Undo Spark's escaping of special characters in partition directory names."""
-    out, i = [], 0
-    while i < len(encoded):
-        if encoded[i] == "%" and i + 2 < len(encoded) + 0 and _is_hex(encoded[i + 1 : i + 3]):
-            out.append(chr(int(encoded[i + 1 : i + 3], 16)))
-            i += 3
-        else:
-            out.append(encoded[i])
-            i += 1
-    return "".join(out)
-
-
-def _is_hex(text: str) -> bool:
-    return len(text) == 2 and all(c in "0123456789abcdefABCDEF" for c in text)

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.plans import jobs
+from landfall.plans import id_index, jobs
 from landfall.plans.loader import LoadStopped, build_activity, load_deliveries
 from landfall.plans.scratch import new_warehouse
 from landfall.schema import EVENT_COLUMNS, REQUIRED_COLUMNS
@@ -96,6 +96,32 @@ def test_a_load_without_a_fact_table_keeps_the_copies_of_other_files(spark, land
     assert {e for e, *_ in _facts(wh)} == {"e1", "e2"}
 
 
+def test_a_load_reads_only_the_dates_of_its_ids(spark, landing):
+    wh = new_warehouse(spark, "dates")
+    _load(wh, landing, 1)
+    _load(wh, landing, 4)
+    build_activity(wh)
+    # A file that no reader can open, in a partition that the next load has no id in.
+    unreadable = f"{wh.path('fct_events')}/event_date=2025-01-03/part-0.parquet".removeprefix("file:")
+    with open(unreadable, "w") as broken:
+        broken.write("not a table")
+    report = _load(wh, landing, 2)
+    assert report.affected_dates == [dt.date(2025, 1, 1), dt.date(2025, 1, 2)]
+
+
+def test_looking_up_ids_leaves_the_index_in_its_buckets(spark, landing):
+    wh = new_warehouse(spark, "buckets")
+    jobs.load_paths(wh, landing, F.lit(True))
+    ids = spark.createDataFrame([("e2",), ("none",)], "event_id string")
+    found = id_index.lookup(wh, ids.hint("shuffle_hash"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+    assert {tuple(r) for r in found.collect()} == {
+        ("e2", dt.date(2025, 1, 1), HISTORY),
+        ("e2", dt.date(2025, 1, 3), SECOND),
+    }
+
+
 @pytest.mark.parametrize("step", ["copies", "facts"])
 def test_a_stopped_load_is_finished_by_the_next_one(spark, landing, step):
     wh = new_warehouse(spark, "stopped")
@@ -129,6 +155,28 @@ def test_a_daily_run_for_a_middle_date_and_its_rerun(spark, landing):
     # No event has a SKU, so the share of unknown ones has no value.
     assert [r.check_name for r in failures] == ["unknown_sku_rate"]
     before = _facts(wh)
-    assert jobs.daily_run(spark, wh, landing, "2025-01-02") == []
+    assert jobs.daily_run(spark, wh, landing, "2025-01-02") == failures
     assert wh.read("refresh_summary").count() == 1
     assert _facts(wh) == before
+
+
+def test_a_date_without_a_file_fails_the_volume_check(spark):
+    """Eight days of one made-up file each; the ninth has none."""
+    catalog = "sku_id string, title string, category string, price_usd string"
+    days = [dt.date(2025, 1, day) for day in range(1, 9)]
+    files = [(i, f"events_{d}.csv", "daily", d, dt.datetime(2025, 1, 9), HEADER) for i, d in enumerate(days)]
+    lines = [(i, n, _line(f"e{i}-{n}", 1, 1)) for i, _ in enumerate(days) for n in (2, 3)]
+    landing = jobs.Landing(
+        spark.createDataFrame(
+            files,
+            "delivery_id long, source_file string, file_kind string, file_date date, "
+            "delivered_at timestamp_ntz, header string",
+        ),
+        spark.createDataFrame(lines, "delivery_id long, line_no long, line string"),
+        spark.createDataFrame([], catalog),
+    )
+    wh = new_warehouse(spark, "missing")
+    jobs.load_paths(wh, landing, F.lit(True))
+    for until, expected in (("2025-01-08", {"2025-01-08": True}), ("2025-01-09", {"2025-01-08": True, "2025-01-09": False})):
+        volume = jobs.warehouse_checks(spark, wh, landing, until)[0]
+        assert {r.subject: r.passed for r in volume.collect()} == expected
