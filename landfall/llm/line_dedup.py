@@ -6,10 +6,12 @@ them equal: one edit for every `min_words` words of the shorter line, `max_edits
 
 1. Cut into one part more than the edits, the shorter line has a part that the edits leave as it was. Only
    lines that share such a part with another line go on.
-2. Each of them is cut into `PARTS` parts and listed under the hash of what is left without any
+2. Each of them is cut into `PARTS` cells and listed under the hash of what is left without any
    `max_edits` of them, wherever edits may have moved the rest. Lines in one list are nearly equal.
-3. Each line is compared with the earliest of its lists, and only if none of these is near enough with the
-   others before it. The edit distance is verified on the words.
+3. Each line is compared with the earliest of its lists. The edit distance is verified on the words.
+4. Lists with other earlier lines for a line that isn't near enough to any yet are refined: the cells left out
+   are cut again, and so on, until they have few words. These words are then replaced or dropped one by one.
+   Lines with an equal variant are near, so the earliest of each variant is enough, and no list is paired.
 
 A line goes if any earlier line is near enough, even one that goes itself. Lines without words always stay.
 Documents without an id keep all their lines, and rows that share a doc_id don't remove each other's
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import combinations, product
+from itertools import combinations, count, product
 
 import numpy as np
 import pandas as pd
@@ -28,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.components import saved
+from landfall.llm.components import written
 
 #: Words of a line for each edit that it may differ by.
 MIN_WORDS = 10
@@ -38,8 +40,10 @@ MAX_EDITS = 2
 PARTS = 6
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
-#: Shared parts, lists and the lines that go on to step 2 are looked up by broadcasting, up to so many rows.
-BROADCAST_ROWS = 1_000_000
+#: Cells of so many words aren't cut any more.
+CELL_WORDS = 5
+#: Stands for a replaced word.
+_REPLACED = 0xD1B54A32D192ED03
 
 
 def _digest(words: list[bytes]) -> bytes:
@@ -127,52 +131,159 @@ def _word_hashes(text: Column, digests: Column) -> Column:
 
 
 @cache
-def _rests(edits: int, more: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ways to leave out `edits` of the parts: a number for each choice, and where the others are.
+def _cells(steps: tuple[int, ...], edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ways to leave out `edits` cells of some larger ones that are cut into `PARTS` cells each.
 
-    Places are indexes into a table of each part's hash when moved by -edits to +edits words. In a line with
-    `more` words than the other, the parts after the last one left out are moved by `more`.
+    `steps` says by how many words the longer line exceeds the other in each of the larger cells. Returns the
+    numbers of the cells, counted through, and their own steps.
     """
-    found = set()
-    for number, gone in enumerate(combinations(range(PARTS), edits)):
-        for steps in product(range(-edits, edits + 1), repeat=edits):
-            if sum(steps) == more and sum(map(abs, steps)) <= edits:
-                moved = [sum(s for g, s in zip(gone, steps, strict=True) if g < p) for p in range(PARTS)]
-                places = (p * (2 * edits + 1) + edits + moved[p] for p in range(PARTS) if p not in gone)
-                found.add((number, *places))
-    table = np.array(sorted(found))
-    return table[:, 0].astype(np.uint64), table[:, 1:]
-
-
-def rest_keys(words: np.ndarray, min_words: int = MIN_WORDS, max_edits: int = MAX_EDITS) -> np.ndarray:
-    """Hashes of a line without some of its parts; lines that are near enough have one in common."""
-    n = len(words)
-    values = words.astype(np.int64).view(np.uint64)
-    powers = np.full(n, _MULTIPLIER, np.uint64)
-    powers[:1] = 1
-    powers = np.cumprod(powers, dtype=np.uint64)  # multiplier ** i, modulo 2 ** 64
-    before = np.concatenate([[np.uint64(0)], np.cumsum(values * powers, dtype=np.uint64)])
-    keys = [np.empty(0, np.uint64)]
-    for length, edits in _shorter_lengths(n, min_words, max_edits):
-        moved = np.arange(-edits, edits + 1)
-        cuts = np.clip((length * np.arange(PARTS + 1) // PARTS)[:, None] + moved, 0, n)
-        # The hash that each part has where it stands in the shorter line.
-        back = [pow(_INVERSE if m > 0 else _MULTIPLIER, abs(m), 1 << 64) for m in moved.tolist()]
-        parts = (before[cuts[1:]] - before[cuts[:-1]]) * np.array(back, np.uint64)
-        numbers, places = _rests(edits, n - length)
-        rests = parts.ravel()[places].sum(axis=1, dtype=np.uint64)
-        mixed = (rests ^ (rests >> np.uint64(32))) * np.uint64(_INVERSE)
-        keys.append(mixed + numbers * np.uint64(1 << 20) + np.uint64(length))
-    return np.unique(np.concatenate(keys)).view(np.int64)
-
-
-def _rest_keys(words: Column, min_words: int, max_edits: int) -> Column:
+    spread = [s for s in product(range(-edits, edits + 1), repeat=edits) if sum(map(abs, s)) <= edits]
+    found = []
+    for gone in combinations(range(len(steps) * PARTS), edits):
+        for own in spread:
+            sums = [0] * len(steps)
+            for cell, step in zip(gone, own, strict=True):
+                sums[cell // PARTS] += step
+            if tuple(sums) == steps:
+                found.append((gone, own))
+    table = np.array(found, np.int64).reshape(len(found), 2, edits)
+    return table[:, 0], table[:, 1]
+
+
+class Rests:
+    """Hashes of what is left of a line without some of its words."""
+
+    def __init__(self, words: np.ndarray, edits: int):
+        self.n, self.edits = len(words), edits
+        self.powers = np.full(self.n + 1, _MULTIPLIER, np.uint64)
+        self.powers[0] = 1
+        self.powers = np.cumprod(self.powers, dtype=np.uint64)  # multiplier ** i, modulo 2 ** 64
+        values = words.astype(np.int64).view(np.uint64) * self.powers[:-1]
+        self.before = np.concatenate([[np.uint64(0)], np.cumsum(values, dtype=np.uint64)])
+        moves = range(-edits, edits + 1)
+        back = [pow(_INVERSE if m > 0 else _MULTIPLIER, abs(m), 1 << 64) for m in moves]
+        self.back = np.array(back, np.uint64)
+
+    def stretches(self, starts: np.ndarray, ends: np.ndarray, moved: np.ndarray) -> np.ndarray:
+        """The hash of stretches of words, each moved back by some places."""
+        parts = (self.before[ends] - self.before[starts]) * self.back[moved + self.edits]
+        return parts.sum(axis=1, dtype=np.uint64)
+
+    @staticmethod
+    def mixed(hashes: np.ndarray, *numbers: np.ndarray | int) -> np.ndarray:
+        """Keys of the hashes that differ if any of the numbers does."""
+        label = np.zeros(len(hashes), np.uint64)
+        for number in numbers:
+            label = (label + np.asarray(number).astype(np.uint64) + np.uint64(1)) * np.uint64(_MULTIPLIER)
+        return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(_INVERSE) + (label ^ (label >> np.uint64(29)))
+
+    def without_cells(self, length: int, edits: int, depth: int, known: np.ndarray):
+        """Keys of the line without `edits` cells, and the start and end of each cell in it.
+
+        The shorter line of a pair, of `length` words, is cut into `PARTS ** depth` cells. Cells are only
+        looked for in larger ones that are left out in a `known` key.
+        """
+        gone, steps = np.zeros((1, 1), np.int64), np.array([[self.n - length]])
+        for level in range(1, depth + 1):
+            if level > 1:
+                chosen = np.isin(keys.view(np.int64), known)
+                gone, steps = gone[chosen], steps[chosen]
+            cells, own = [np.empty((0, edits), np.int64)], [np.empty((0, edits), np.int64)]
+            for pattern in {tuple(row) for row in steps.tolist()}:
+                larger = gone[(steps == pattern).all(axis=1)]
+                numbers, moves = _cells(pattern, edits)
+                cells.append((larger[:, numbers // PARTS] * PARTS + numbers % PARTS).reshape(-1, edits))
+                own.append(np.tile(moves, (len(larger), 1)))
+            gone, steps = np.concatenate(cells), np.concatenate(own)
+            after = np.cumsum(steps, axis=1)
+            starts = length * gone // PARTS**level + after - steps
+            ends = length * (gone + 1) // PARTS**level + after
+            possible = (starts <= ends).all(axis=1)
+            gone, steps, after, starts, ends = (x[possible] for x in (gone, steps, after, starts, ends))
+            edge = np.zeros((len(gone), 1), np.int64)
+            left = self.stretches(np.hstack([edge, ends]), np.hstack([starts, edge + self.n]), np.hstack([edge, after]))
+            keys = self.mixed(left, length, level, *gone.T)
+        return keys.view(np.int64), starts, ends
+
+    def without_words(self, places: np.ndarray) -> Iterator[tuple[np.ndarray, int, int]]:
+        """Keys of the line with the words at `places` replaced or dropped, and how many of them are."""
+        count, k = places.shape
+        edge = np.zeros((count, 1), np.int64)
+        for drops in product((0, 1), repeat=k):
+            dropped = np.tile(np.cumsum((0, *drops)), (count, 1))
+            left = self.stretches(np.hstack([edge, places + 1]), np.hstack([places, edge + self.n]), dropped)
+            for i, drop in enumerate(drops):
+                if not drop:
+                    left = left + np.uint64(_REPLACED) * self.powers[places[:, i] - dropped[:, i]]
+            yield self.mixed(left, k - sum(drops), self.n - sum(drops)).view(np.int64), k - sum(drops), sum(drops)
+
+
+def _finest(length: int) -> int:
+    """How often lines are cut until their cells have `CELL_WORDS` words at most."""
+    depth = 1
+    while length > CELL_WORDS * PARTS**depth:
+        depth += 1
+    return depth
+
+
+def rest_keys(
+    words: np.ndarray,
+    min_words: int = MIN_WORDS,
+    max_edits: int = MAX_EDITS,
+    depth: int = 1,
+    known: np.ndarray = np.empty(0, np.int64),
+) -> np.ndarray:
+    """Hashes of a line without some of its cells; lines that are near enough have one in common."""
+    rests, keys = Rests(words, max_edits), [np.empty(0, np.int64)]
+    for length, edits in _shorter_lengths(len(words), min_words, max_edits):
+        if edits and depth <= _finest(length):
+            keys.append(rests.without_cells(length, edits, depth, known)[0])
+    return np.unique(np.concatenate(keys))
+
+
+def variants(
+    words: np.ndarray, min_words: int, max_edits: int, depth: int, known: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of a line with some words replaced or dropped, and the numbers of words replaced and dropped.
+
+    Lines with an equal hash are as many edits apart as words were replaced in one and dropped in both. The words
+    are those of the finest cells that are left out in a `known` key.
+    """
+    rests, places = Rests(words, max_edits), {}
+    for length, edits in _shorter_lengths(len(words), min_words, max_edits):
+        if edits and depth == _finest(length):
+            keys, starts, ends = rests.without_cells(length, edits, depth, known)
+            chosen = np.isin(keys, known)
+            for cells in zip(starts[chosen].tolist(), ends[chosen].tolist(), strict=True):
+                inside = sorted({place for start, end in zip(*cells, strict=True) for place in range(start, end)})
+                for k in range(edits + 1):
+                    places.setdefault(k, set()).update(combinations(inside, k))
+    found = [
+        (keys, np.full(len(keys), replaced), np.full(len(keys), dropped))
+        for k, chosen in places.items()
+        if chosen
+        for keys, replaced, dropped in rests.without_words(np.array(sorted(chosen), np.int64).reshape(len(chosen), k))
+    ]
+    empty = np.empty(0, np.int64)
+    return tuple(np.concatenate([empty, *column]) for column in (zip(*found, strict=True) if found else [()] * 3))
+
+
+def _rest_keys(words: Column, known: Column, depth: int, min_words: int, max_edits: int) -> Column:
     @F.pandas_udf("array<long>")
-    def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for lines in batches:
-            yield pd.Series([rest_keys(w, min_words, max_edits) for w in lines], dtype=object)
+    def keys(lines: pd.Series, lists: pd.Series) -> pd.Series:
+        found = [rest_keys(w, min_words, max_edits, depth, k) for w, k in zip(lines, lists, strict=True)]
+        return pd.Series(found, dtype=object)
+
+    return keys(words, known)
+
 
-    return keys(words)
+def _variants(words: Column, known: Column, depth: int, min_words: int, max_edits: int) -> Column:
+    @F.pandas_udf("key array<long>, replaced array<long>, dropped array<long>")
+    def found(lines: pd.Series, lists: pd.Series) -> pd.DataFrame:
+        rows = [variants(w, min_words, max_edits, depth, k) for w, k in zip(lines, lists, strict=True)]
+        return pd.DataFrame(rows, columns=["key", "replaced", "dropped"], dtype=object)
+
+    return found(words, known)
 
 
 def within_edits(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
@@ -204,55 +315,78 @@ def _verified(a: Column, b: Column, min_words: int, max_edits: int) -> Column:
     return verify(a, b)
 
 
-def _lookup(table: DataFrame) -> DataFrame:
-    """`table`, computed now; joins with it don't shuffle the other side if it is small."""
-    table = saved(table)
-    return table.hint("broadcast" if table.count() <= BROADCAST_ROWS else "shuffle_hash")
+def _earlier_variants(lines: DataFrame, depth: int, min_words: int, max_edits: int) -> DataFrame:
+    """(`line`, `earlier`): for each line that has one, an earlier line with an equal variant, near enough."""
+    found = _variants(F.col("words"), F.col("known"), depth, min_words, max_edits)
+    rows = lines.select("line", F.size("words").alias("n"), found.alias("v")).select(
+        "line", "n", F.inline(F.arrays_zip("v.key", "v.replaced", "v.dropped"))
+    )
+    counts = range(max_edits + 1)
+    first = [F.min(F.when(F.col("dropped") == i, F.col("line"))).alias(f"first{i}") for i in counts]
+    allowed = lambda i: F.least(
+        F.lit(max_edits), F.floor(F.least("n", F.col("n") - F.col("dropped") + i) / min_words)
+    )
+    near = [F.when(F.col("replaced") + F.col("dropped") + i <= allowed(i), F.col(f"first{i}")) for i in counts]
+    earlier = F.array_min(F.array(*near)).alias("earlier")
+    both = rows.join(rows.groupBy("key").agg(*first), "key").select("line", earlier)
+    return both.where("earlier < line").groupBy("line").agg(F.min("earlier").alias("earlier"))
 
 
 def _near_repeats(texts: DataFrame, lines: DataFrame, min_words: int, max_edits: int) -> DataFrame:
     """The `digest` of each distinct line that is near enough to an earlier one."""
     parts = lines.select("doc_id", "digest", F.explode("parts").alias("part"))
-    shared = _lookup(parts.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part"))
-    candidates = saved(
+    shared = written(parts.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part"))
+    candidates = written(
         parts.join(shared, "part", "left_semi")
         .groupBy("doc_id")
         .agg(F.collect_set("digest").alias("digests"))
     )
-    lines = candidates.agg(F.sum(F.size("digests"))).first()[0] or 0
-    candidates = candidates.hint("broadcast" if lines <= BROADCAST_ROWS else "shuffle_hash")
     listed = (
         texts.join(candidates, "doc_id")
         .select("doc_id", F.inline(_word_hashes(F.col("text"), F.col("digests"))))
         .dropDuplicates(["digest"])
     )
     # Numbered after sorting, so that a smaller number is an earlier line.
-    placed = saved(
+    placed = written(
         listed.orderBy("doc_id", "line_no").select(
             F.monotonically_increasing_id().alias("line"), "digest", "words"
         )
     )
-    rests = placed.select("line", F.explode(_rest_keys(F.col("words"), min_words, max_edits)).alias("rest"))
-    lists = rests.groupBy("rest").agg(F.min("line").alias("first"), F.count("*").alias("n"))
-    members = saved(rests.join(_lookup(lists.where("n > 1")), "rest").where("line > first"))
-    words = placed.select(F.col("line").alias("earlier"), F.col("words").alias("earlier_words"))
+    earlier_words = placed.select(F.col("line").alias("earlier"), F.col("words").alias("earlier_words"))
 
     def near(pairs: DataFrame) -> DataFrame:
         verified = _verified(F.col("words"), F.col("earlier_words"), min_words, max_edits)
-        found = pairs.distinct().join(placed, "line").join(words, "earlier").where(verified)
+        found = pairs.distinct().join(placed, "line").join(earlier_words, "earlier").where(verified)
         return found.select("line", "digest").distinct()
 
-    near_first = saved(near(members.select("line", F.col("first").alias("earlier"))))
-    # Only lists of three or more hold an earlier line besides the first.
-    others = members.where("n > 2")
-    pairs = (
-        others.join(near_first, "line", "left_anti")
-        .select("line", "rest")
-        .join(others.select("rest", F.col("line").alias("earlier")), "rest")
-        .where("earlier < line")
-        .select("line", "earlier")
-    )
-    return near_first.union(near(pairs)).select("digest")
+    repeats = None
+    lines = placed.withColumn("known", F.array().cast("array<long>"))
+    for depth in count(1):
+        keys = _rest_keys(F.col("words"), F.col("known"), depth, min_words, max_edits)
+        rests = lines.select("line", F.explode(keys).alias("rest"))
+        firsts = rests.groupBy("rest").agg(F.min("line").alias("first"), F.count("*").alias("n"))
+        members = written(rests.join(written(firsts.where("n > 1")), "rest").where("line > first"))
+        found = near(members.select("line", F.col("first").alias("earlier")))
+        repeats = written(found if repeats is None else repeats.union(found).distinct())
+
+        # Lists in which a line that isn't near any yet has an earlier one besides the first.
+        open_line = F.when(F.col("near").isNull(), F.col("line"))
+        crowded = (
+            members.join(repeats.select("line", F.lit(True).alias("near")), "line", "left")
+            .groupBy("rest")
+            .agg(F.max(open_line).alias("last"), F.min("line").alias("second"))
+            .where("second < last")
+        )
+        own = members.join(crowded, "rest").where("line <= last").groupBy("line")
+        lines = written(
+            own.agg(F.collect_set("rest").alias("rests"))
+            .join(lines, "line")
+            .select("line", "digest", "words", F.concat("known", "rests").alias("known"))
+        )
+        if lines.isEmpty():
+            return repeats.select("digest")
+        found = near(_earlier_variants(lines, depth, min_words, max_edits))
+        repeats = written(repeats.union(found).distinct())
 
 
 def _rewrite(doc_id: Column, text: Column, kept: Column) -> Column:
@@ -292,7 +426,7 @@ def dedup_lines(
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     lister, schema = _list_lines(min_words, max_edits)
     first = F.min(F.struct("doc_id", "line_no", "parts"))
-    lines = saved(
+    lines = written(
         texts.mapInPandas(lister, schema)
         .groupBy("digest")
         .agg(first.alias("at"))

@@ -160,6 +160,33 @@ def test_near_lines_share_keys():
             assert not allowed or parts[0] & parts[1] and rests[0] & rests[1]
 
 
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_line_dedup_equals_comparing_all_lines(documents, max_edits):
+    """Groups of near copies of long and short lines that are mostly not near the first of their group."""
+    pick, lines = random.Random(max_edits), []
+    for base_words in (12, 25, 60, 260):
+        group = [some_text(base_words, base_words).split()]
+        for _ in range(45):
+            own = list(pick.choice(group))
+            for _ in range(pick.randrange(1, 5)):
+                at = pick.randrange(len(own))
+                own[at : at + pick.randrange(2)] = [pick.choice(WORDS)] * pick.randrange(2)
+            group.append(own)
+        lines += group
+    pick.shuffle(lines)
+    gone = set()
+    for i, line in enumerate(lines):
+        for earlier in lines[:i]:
+            allowed = min(max_edits, min(len(line), len(earlier)) // 10)
+            if line == earlier or line_dedup.within_edits(np.array(line), np.array(earlier), allowed):
+                gone.add(i)
+                break
+    table = documents(*((i, " ".join(line)) for i, line in enumerate(lines)))
+    found = line_dedup.without_repeated_lines(table, max_edits=max_edits).collect()
+    assert {r.doc_id for r in found if not r.text} == gone
+    assert 40 < len(gone) < len(lines) - 40
+
+
 def test_benchmark_passages(spark, documents):
     item = some_text(8, 20)
     benchmark = spark.createDataFrame(
