@@ -21,7 +21,7 @@ lines.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 from itertools import combinations, count, product
 
 import numpy as np
@@ -41,7 +41,9 @@ PARTS = 6
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 #: Cells of so many words aren't cut any more.
-CELL_WORDS = 5
+CELL_WORDS = 2
+#: Tables of two numbers a row are sent to all tasks up to so many rows, which take some 50 MB.
+BROADCAST_ROWS = 1_000_000
 #: Stands for a replaced word.
 _REPLACED = 0xD1B54A32D192ED03
 
@@ -150,6 +152,51 @@ def _cells(steps: tuple[int, ...], edits: int) -> tuple[np.ndarray, np.ndarray]:
     return table[:, 0], table[:, 1]
 
 
+def _label(*numbers: np.ndarray | int) -> np.ndarray:
+    label = np.zeros(1, np.uint64)
+    for number in numbers:
+        label = (np.asarray(number).astype(np.uint64) + label + np.uint64(1)) * np.uint64(_MULTIPLIER)
+    return label ^ (label >> np.uint64(29))
+
+
+class Cells:
+    """Choices of cells to leave out of a line, and the stretches of words that each choice leaves."""
+
+    def __init__(self, n: int, length: int, level: int, gone: np.ndarray, steps: np.ndarray):
+        after = np.cumsum(steps, axis=1)
+        starts = length * gone // PARTS**level + after - steps
+        ends = length * (gone + 1) // PARTS**level + after
+        possible = (starts <= ends).all(axis=1)
+        self.gone, self.steps, after = gone[possible], steps[possible], after[possible]
+        self.starts, self.ends = starts[possible], ends[possible]
+        edge = np.zeros((len(after), 1), np.int64)
+        self.left = np.hstack([edge, self.ends]), np.hstack([self.starts, edge + n]), np.hstack([edge, after])
+        self.label = _label(length, level, *self.gone.T)
+
+    @classmethod
+    def within(cls, n: int, length: int, edits: int, level: int, gone: np.ndarray, steps: np.ndarray) -> Cells:
+        """The choices of `edits` cells of a level in the cells `gone` of the level above."""
+        cells, own = [np.empty((0, edits), np.int64)], [np.empty((0, edits), np.int64)]
+        for pattern in {tuple(row) for row in steps.tolist()}:
+            larger = gone[(steps == pattern).all(axis=1)]
+            numbers, moves = _cells(pattern, edits)
+            cells.append((larger[:, numbers // PARTS] * PARTS + numbers % PARTS).reshape(-1, edits))
+            own.append(np.tile(moves, (len(larger), 1)))
+        return cls(n, length, level, np.concatenate(cells), np.concatenate(own))
+
+
+@lru_cache(maxsize=2000)
+def _largest_cells(n: int, length: int, edits: int) -> Cells:
+    return Cells.within(n, length, edits, 1, np.zeros((1, 1), np.int64), np.array([[n - length]]))
+
+
+@cache
+def _back(edits: int) -> np.ndarray:
+    """What moves a hash back by -edits to +edits places."""
+    moves = range(-edits, edits + 1)
+    return np.array([pow(_INVERSE if m > 0 else _MULTIPLIER, abs(m), 1 << 64) for m in moves], np.uint64)
+
+
 class Rests:
     """Hashes of what is left of a line without some of its words."""
 
@@ -158,52 +205,32 @@ class Rests:
         self.powers = np.full(self.n + 1, _MULTIPLIER, np.uint64)
         self.powers[0] = 1
         self.powers = np.cumprod(self.powers, dtype=np.uint64)  # multiplier ** i, modulo 2 ** 64
-        values = words.astype(np.int64).view(np.uint64) * self.powers[:-1]
-        self.before = np.concatenate([[np.uint64(0)], np.cumsum(values, dtype=np.uint64)])
-        moves = range(-edits, edits + 1)
-        back = [pow(_INVERSE if m > 0 else _MULTIPLIER, abs(m), 1 << 64) for m in moves]
-        self.back = np.array(back, np.uint64)
+        self.before = np.zeros(self.n + 1, np.uint64)
+        np.cumsum(words.astype(np.int64).view(np.uint64) * self.powers[:-1], out=self.before[1:])
 
     def stretches(self, starts: np.ndarray, ends: np.ndarray, moved: np.ndarray) -> np.ndarray:
         """The hash of stretches of words, each moved back by some places."""
-        parts = (self.before[ends] - self.before[starts]) * self.back[moved + self.edits]
+        parts = (self.before[ends] - self.before[starts]) * _back(self.edits)[moved + self.edits]
         return parts.sum(axis=1, dtype=np.uint64)
 
     @staticmethod
-    def mixed(hashes: np.ndarray, *numbers: np.ndarray | int) -> np.ndarray:
-        """Keys of the hashes that differ if any of the numbers does."""
-        label = np.zeros(len(hashes), np.uint64)
-        for number in numbers:
-            label = (label + np.asarray(number).astype(np.uint64) + np.uint64(1)) * np.uint64(_MULTIPLIER)
-        return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(_INVERSE) + (label ^ (label >> np.uint64(29)))
+    def mixed(hashes: np.ndarray, label: np.ndarray) -> np.ndarray:
+        """Keys of the hashes that differ if their labels do."""
+        return ((hashes ^ (hashes >> np.uint64(32))) * np.uint64(_INVERSE) + label).view(np.int64)
 
-    def without_cells(self, length: int, edits: int, depth: int, known: np.ndarray):
-        """Keys of the line without `edits` cells, and the start and end of each cell in it.
+    def without_cells(self, length: int, edits: int, depth: int, known: np.ndarray) -> tuple[np.ndarray, Cells]:
+        """Keys of the line without `edits` cells, for all choices of these cells.
 
         The shorter line of a pair, of `length` words, is cut into `PARTS ** depth` cells. Cells are only
         looked for in larger ones that are left out in a `known` key.
         """
-        gone, steps = np.zeros((1, 1), np.int64), np.array([[self.n - length]])
-        for level in range(1, depth + 1):
-            if level > 1:
-                chosen = np.isin(keys.view(np.int64), known)
-                gone, steps = gone[chosen], steps[chosen]
-            cells, own = [np.empty((0, edits), np.int64)], [np.empty((0, edits), np.int64)]
-            for pattern in {tuple(row) for row in steps.tolist()}:
-                larger = gone[(steps == pattern).all(axis=1)]
-                numbers, moves = _cells(pattern, edits)
-                cells.append((larger[:, numbers // PARTS] * PARTS + numbers % PARTS).reshape(-1, edits))
-                own.append(np.tile(moves, (len(larger), 1)))
-            gone, steps = np.concatenate(cells), np.concatenate(own)
-            after = np.cumsum(steps, axis=1)
-            starts = length * gone // PARTS**level + after - steps
-            ends = length * (gone + 1) // PARTS**level + after
-            possible = (starts <= ends).all(axis=1)
-            gone, steps, after, starts, ends = (x[possible] for x in (gone, steps, after, starts, ends))
-            edge = np.zeros((len(gone), 1), np.int64)
-            left = self.stretches(np.hstack([edge, ends]), np.hstack([starts, edge + self.n]), np.hstack([edge, after]))
-            keys = self.mixed(left, length, level, *gone.T)
-        return keys.view(np.int64), starts, ends
+        cells = _largest_cells(self.n, length, edits)
+        keys = self.mixed(self.stretches(*cells.left), cells.label)
+        for level in range(2, depth + 1):
+            chosen = np.isin(keys, known)
+            cells = Cells.within(self.n, length, edits, level, cells.gone[chosen], cells.steps[chosen])
+            keys = self.mixed(self.stretches(*cells.left), cells.label)
+        return keys, cells
 
     def without_words(self, places: np.ndarray) -> Iterator[tuple[np.ndarray, int, int]]:
         """Keys of the line with the words at `places` replaced or dropped, and how many of them are."""
@@ -215,7 +242,8 @@ class Rests:
             for i, drop in enumerate(drops):
                 if not drop:
                     left = left + np.uint64(_REPLACED) * self.powers[places[:, i] - dropped[:, i]]
-            yield self.mixed(left, k - sum(drops), self.n - sum(drops)).view(np.int64), k - sum(drops), sum(drops)
+            replaced = k - sum(drops)
+            yield self.mixed(left, _label(replaced, self.n - sum(drops))), replaced, sum(drops)
 
 
 def _finest(length: int) -> int:
@@ -252,10 +280,10 @@ def variants(
     rests, places = Rests(words, max_edits), {}
     for length, edits in _shorter_lengths(len(words), min_words, max_edits):
         if edits and depth == _finest(length):
-            keys, starts, ends = rests.without_cells(length, edits, depth, known)
+            keys, cells = rests.without_cells(length, edits, depth, known)
             chosen = np.isin(keys, known)
-            for cells in zip(starts[chosen].tolist(), ends[chosen].tolist(), strict=True):
-                inside = sorted({place for start, end in zip(*cells, strict=True) for place in range(start, end)})
+            for choice in zip(cells.starts[chosen].tolist(), cells.ends[chosen].tolist(), strict=True):
+                inside = sorted({place for start, end in zip(*choice, strict=True) for place in range(start, end)})
                 for k in range(edits + 1):
                     places.setdefault(k, set()).update(combinations(inside, k))
     found = [
@@ -315,6 +343,12 @@ def _verified(a: Column, b: Column, min_words: int, max_edits: int) -> Column:
     return verify(a, b)
 
 
+def _lookup(numbers: DataFrame) -> DataFrame:
+    """A table of one or two numbers a row, written now; joins don't shuffle the other side if it is small."""
+    table = written(numbers)
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def _earlier_variants(lines: DataFrame, depth: int, min_words: int, max_edits: int) -> DataFrame:
     """(`line`, `earlier`): for each line that has one, an earlier line with an equal variant, near enough."""
     found = _variants(F.col("words"), F.col("known"), depth, min_words, max_edits)
@@ -335,7 +369,7 @@ def _earlier_variants(lines: DataFrame, depth: int, min_words: int, max_edits: i
 def _near_repeats(texts: DataFrame, lines: DataFrame, min_words: int, max_edits: int) -> DataFrame:
     """The `digest` of each distinct line that is near enough to an earlier one."""
     parts = lines.select("doc_id", "digest", F.explode("parts").alias("part"))
-    shared = written(parts.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part"))
+    shared = _lookup(parts.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part"))
     candidates = written(
         parts.join(shared, "part", "left_semi")
         .groupBy("doc_id")
@@ -363,9 +397,10 @@ def _near_repeats(texts: DataFrame, lines: DataFrame, min_words: int, max_edits:
     lines = placed.withColumn("known", F.array().cast("array<long>"))
     for depth in count(1):
         keys = _rest_keys(F.col("words"), F.col("known"), depth, min_words, max_edits)
-        rests = lines.select("line", F.explode(keys).alias("rest"))
-        firsts = rests.groupBy("rest").agg(F.min("line").alias("first"), F.count("*").alias("n"))
-        members = written(rests.join(written(firsts.where("n > 1")), "rest").where("line > first"))
+        rests = written(lines.select("line", F.explode(keys).alias("rest")))
+        firsts = rests.groupBy("rest").agg(F.min("line").alias("first"), F.max("line").alias("last"))
+        firsts = _lookup(firsts.where("first < last").select("rest", "first"))
+        members = written(rests.join(firsts, "rest").where("line > first"))
         found = near(members.select("line", F.col("first").alias("earlier")))
         repeats = written(found if repeats is None else repeats.union(found).distinct())
 
