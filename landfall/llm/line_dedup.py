@@ -13,8 +13,6 @@ them equal: one edit for every `min_words` words of the shorter line, `max_edits
    are cut again, and so on, until they have few words. These words are then replaced or dropped one by one.
    Lines with an equal variant are near, so the earliest of each variant is enough, and no list is paired.
 
-Steps 2 to 4 are taken for one edit first, and then for more.
-
 A line goes if any earlier line is near enough, even one that goes itself. Lines without words always stay.
 Documents without an id keep all their lines, and rows that share a doc_id don't remove each other's
 lines.
@@ -388,15 +386,6 @@ def _near_repeats(texts: DataFrame, lines: DataFrame, min_words: int, max_edits:
             F.monotonically_increasing_id().alias("line"), "digest", "words"
         )
     )
-    repeats = None
-    # Lines one edit apart share their rest without any second cell, so they are found first.
-    for edits in range(1, max_edits + 1):
-        repeats = _with_repeats(placed, repeats, min_words, edits)
-    return placed.select("digest").limit(0) if repeats is None else repeats.select("digest")
-
-
-def _with_repeats(placed: DataFrame, repeats: DataFrame | None, min_words: int, max_edits: int) -> DataFrame:
-    """(`line`, `digest`) of the known `repeats` and of the lines that are `max_edits` from an earlier one."""
     earlier_words = placed.select(F.col("line").alias("earlier"), F.col("words").alias("earlier_words"))
 
     def near(pairs: DataFrame) -> DataFrame:
@@ -404,6 +393,7 @@ def _with_repeats(placed: DataFrame, repeats: DataFrame | None, min_words: int,
         found = pairs.distinct().join(placed, "line").join(earlier_words, "earlier").where(verified)
         return found.select("line", "digest").distinct()
 
+    repeats = None
     lines = placed.withColumn("known", F.array().cast("array<long>"))
     for depth in count(1):
         keys = _rest_keys(F.col("words"), F.col("known"), depth, min_words, max_edits)
@@ -411,8 +401,7 @@ def _with_repeats(placed: DataFrame, repeats: DataFrame | None, min_words: int,
         firsts = rests.groupBy("rest").agg(F.min("line").alias("first"), F.max("line").alias("last"))
         firsts = _lookup(firsts.where("first < last").select("rest", "first"))
         members = written(rests.join(firsts, "rest").where("line > first"))
-        waiting = members if repeats is None else members.join(repeats, "line", "left_anti")
-        found = near(waiting.select("line", F.col("first").alias("earlier")))
+        found = near(members.select("line", F.col("first").alias("earlier")))
         repeats = written(found if repeats is None else repeats.union(found).distinct())
 
         # Lists in which a line that isn't near any yet has an earlier one besides the first.
@@ -430,7 +419,7 @@ def _with_repeats(placed: DataFrame, repeats: DataFrame | None, min_words: int,
             .select("line", "digest", "words", F.concat("known", "rests").alias("known"))
         )
         if lines.isEmpty():
-            return repeats
+            return repeats.select("digest")
         found = near(_earlier_variants(lines, depth, min_words, max_edits))
         repeats = written(repeats.union(found).distinct())
 
