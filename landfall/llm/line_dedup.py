@@ -44,6 +44,7 @@ _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 CELL_WORDS = 2
 #: Tables of two numbers a row are sent to all tasks up to so many rows, which take some 50 MB.
 BROADCAST_ROWS = 1_000_000
+_EDIT_BITS = 7
 #: Stands for a replaced word.
 _REPLACED = 0xD1B54A32D192ED03
 
@@ -225,13 +226,17 @@ class Rests:
         looked for in larger ones that are left out in a `known` key.
         """
         cells = _largest_cells(self.n, length, edits)
-        keys = self.mixed(self.stretches(*cells.left), cells.label)
+        keys = self._list_keys(cells, edits)
         for level in range(2, depth + 1):
             chosen = np.isin(keys, known)
             cells = Cells.within(self.n, length, edits, level, cells.gone[chosen], cells.steps[chosen])
-            keys = self.mixed(self.stretches(*cells.left), cells.label)
+            keys = self._list_keys(cells, edits)
         return keys, cells
 
+    def _list_keys(self, cells: Cells, edits: int) -> np.ndarray:
+        """The last bits of a key are the number of cells left out."""
+        return self.mixed(self.stretches(*cells.left), cells.label) & ~_EDIT_BITS | edits
+
     def without_words(self, places: np.ndarray) -> Iterator[tuple[np.ndarray, int, int]]:
         """Keys of the line with the words at `places` replaced or dropped, and how many of them are."""
         count, k = places.shape
@@ -409,8 +414,17 @@ def _near_repeats(texts: DataFrame, lines: DataFrame, min_words: int, max_edits:
         crowded = (
             members.join(repeats.select("line", F.lit(True).alias("near")), "line", "left")
             .groupBy("rest")
-            .agg(F.max(open_line).alias("last"), F.min("line").alias("second"))
+            .agg(
+                F.max(open_line).alias("last"),
+                F.min("line").alias("second"),
+                F.count("*").alias("n"),
+                F.sum(F.xxhash64("line").cast("decimal(20)")).alias("digest"),
+            )
             .where("second < last")
+            .withColumn("edits", F.col("rest").bitwiseAND(_EDIT_BITS))
+            # If lists hold the same lines, these differ only in what all the lists leave out: one list will do.
+            .dropDuplicates(["last", "second", "n", "digest", "edits"])
+            .select("rest", "last")
         )
         own = members.join(crowded, "rest").where("line <= last").groupBy("line")
         lines = written(

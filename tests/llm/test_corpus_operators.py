@@ -164,7 +164,7 @@ def test_near_lines_share_keys():
 def test_line_dedup_equals_comparing_all_lines(documents, max_edits):
     """Groups of near copies of long and short lines that are mostly not near the first of their group."""
     pick, lines = random.Random(max_edits), []
-    for base_words in (12, 25, 60, 260):
+    for base_words in (12, 21, 30, 60, 260):
         group = [some_text(base_words, base_words).split()]
         for _ in range(45):
             own = list(pick.choice(group))
