@@ -1,7 +1,11 @@
 """Quality rules: measures of a text and a table of thresholds, compiled into one projection.
 
 All measures are built-in column expressions, so a plan has one scan, no Python and no shuffle. Words
-are runs of characters other than ASCII white space. A null text counts as empty.
+are runs of characters other than ASCII white space. A null text counts as empty. Repeated rows are judged
+each by itself.
+
+The share of stop words is judged only where the `lang` column names a language that has a list of them, so that
+clean texts in other languages are kept, as are those of tables without that column.
 """
 
 from __future__ import annotations
@@ -15,13 +19,13 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]+"
 NO_SYMBOL = r"[^#*$%&|<>]+"
 REPEAT_WINDOW = 5
-#: Common short words of English, French, German and Spanish, as they stand inside a sentence.
-STOP_WORDS = (
-    "the of and to in is it that for was on are as with be by at this from or an a "
-    "de la le les et des en un une du que est pour qui dans par sur au "
-    "der die das und in den von zu mit sich des auf für ist im dem nicht ein eine "
-    "el los las y del se por con no una su para es al lo"
-).split()
+#: Common short words by language, as they stand inside a sentence.
+STOP_WORDS = {
+    "en": "the of and to in is it that for was on are as with be by at this from or an a",
+    "fr": "de la le les et des en un une du que est pour qui dans par sur au",
+    "de": "der die das und in den von zu mit sich des auf für ist im dem nicht ein eine",
+    "es": "el los las y del se por con no una su para es al lo",
+}
 
 
 class Rule(NamedTuple):
@@ -39,7 +43,7 @@ def _per_word(column: str) -> Callable[[], Column]:
 RULES = (
     Rule("word_length", _per_word("word_chars"), least=2, most=16),
     Rule("symbols", _per_word("n_symbols"), most=0.3),
-    Rule("stop_words", _per_word("n_stop_words"), least=0.02),
+    Rule("stop_words", lambda: F.when(F.col("has_stop_words"), _per_word("n_stop_words")()), least=0.02),
     Rule("repeated_lines", lambda: F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), most=0.3),
 )
 
@@ -81,10 +85,18 @@ def repeated_words(hashes: Column, size: int = REPEAT_WINDOW) -> Column:
 
 
 def measures(documents: DataFrame) -> DataFrame:
-    """Per document: `doc_id` and the counts that rules are made of."""
+    """Per document: `doc_id` and the counts that rules are made of.
+
+    `has_stop_words` tells whether there is a list for the document's language, such as "en" or "en-GB".
+    """
     text = F.coalesce("text", F.lit(""))
+    lang = documents["lang"].cast("string") if "lang" in documents.columns else F.lit(None).cast("string")
+    stop_words = sorted({word for words in STOP_WORDS.values() for word in words.split()})
     split = documents.select(
         "doc_id",
+        F.coalesce(F.lower(F.substring(lang, 1, 2)).isin([*STOP_WORDS]) & lang.rlike("^..($|[-_])"), F.lit(False)).alias(
+            "has_stop_words"
+        ),
         text.alias("text"),
         F.array_remove(F.split(text, SPACE), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
@@ -94,12 +106,13 @@ def measures(documents: DataFrame) -> DataFrame:
     starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
     counted = split.select(
         "doc_id",
+        "has_stop_words",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", NO_SYMBOL, "")).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter("words", lambda w: w.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.size(F.filter("words", lambda w: w.isin(stop_words))).cast("long").alias("n_stop_words"),
         F.transform(starts, run).alias("runs"),
     )
     return counted.select(

@@ -13,9 +13,10 @@ Positions count code points; ends are exclusive. Null and empty texts have no sp
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from math import log2
+from math import inf, log2
 from typing import NamedTuple
 
 import pandas as pd
@@ -38,12 +39,12 @@ class CharacterClass(NamedTuple):
     window: int
     #: Bits a character that a window needs.
     entropy: float
-    #: What a run must hold besides, so that long words don't count.
+    #: What a run must hold besides, so that long words don't count; matched from its start.
     needs: re.Pattern
 
 
 CLASSES = (
-    CharacterClass("random_hex", re.compile(r"[0-9A-Fa-f]{20,}"), 20, 2.8, re.compile(r"[0-9]")),
+    CharacterClass("random_hex", re.compile(r"[0-9A-Fa-f]{20,}"), 20, 2.8, re.compile(r".*[0-9]")),
     CharacterClass(
         "random_base64",
         re.compile(r"[A-Za-z0-9+/_=-]{24,}"),
@@ -116,6 +117,23 @@ def without(start: int, end: int, cut: list[tuple[int, int]]) -> list[tuple[int,
     return [*left, (start, end)] if start < end else left
 
 
+def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same stretches in order, with overlapping ones made one."""
+    found: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if found and start < found[-1][1]:
+            found[-1] = (found[-1][0], max(end, found[-1][1]))
+        else:
+            found.append((start, end))
+    return found
+
+
+def inside(spans: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether one of these spans, which are in order and don't overlap, holds the whole stretch."""
+    at = bisect_right(spans, (start, inf)) - 1
+    return at >= 0 and end <= spans[at][1]
+
+
 def find_secrets(text: str | None, allowed: tuple[re.Pattern, ...] = ALLOWED) -> list[tuple]:
     """(kind, start, end) of every secret, by start, then in the order of `KINDS`."""
     text = text or ""
@@ -124,20 +142,25 @@ def find_secrets(text: str | None, allowed: tuple[re.Pattern, ...] = ALLOWED) ->
     ]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    named = list(found)
+    named = joined([span for _, *span in found])
+    by_class: list[list[tuple[int, int]]] = []
     for kind, pattern, window, threshold, needs in CLASSES:
+        own: list[tuple[int, int]] = []
         for m in pattern.finditer(text):
             run, at = m[0], m.start()
-            if not needs.search(run):
+            if not needs.match(run):
                 continue
             cut = [a.span() for p in allowed for a in p.finditer(run)]
-            cut += [(a - at, b - at) for _, a, b in named]
+            near = named[max(0, bisect_left(named, (at,)) - 1) : bisect_left(named, (m.end(),))]
+            cut += [(a - at, b - at) for a, b in near]
             for first, last in without(0, len(run), cut):
                 for start, end in entropy_spans(run[first:last], window, threshold):
                     start, end = at + first + start, at + first + end
                     # Another class may have found it as part of a longer run.
-                    if not any(a <= start and end <= b for _, a, b in found):
-                        found.append((kind, start, end))
+                    if not any(inside(spans, start, end) for spans in by_class):
+                        own.append((start, end))
+        by_class.append(own)
+        found += [(kind, *span) for span in own]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -11,12 +11,18 @@ jumping, which doubles the distance covered in each round. A call on a cycle, or
 depth; a parent that doesn't exist counts as none. Repeated calls and results of one id count once,
 the earliest turn and the smallest content. Calls and results without a conv_id or call_id can't be linked;
 each is kept with the error "no id". A result whose call is missing has the error "no call".
+
+Arguments that aren't JSON, or are nested too deeply to check, stay as the text that they are. Half a surrogate
+pair, as in an emoji cut in two, is written as its escape. A tool whose schema can't be used gives its calls the
+error "schema can't be used".
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from math import isfinite
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -34,11 +40,33 @@ _TYPES = {
     "null": type(None),
 }
 KEY = ["conv_id", "call_id"]
+_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def _usable(schema) -> bool:
+    """Whether the parts of a schema have the forms that they should have."""
+    if not isinstance(schema, dict):
+        return False
+    kinds, required = schema.get("type", []), schema.get("required", [])
+    return (
+        (kinds in _TYPES if isinstance(kinds, str) else isinstance(kinds, list) and all(k in [*_TYPES] for k in kinds))
+        and isinstance(required, list)
+        and all(isinstance(k, str) for k in required)
+        and isinstance(schema.get("enum", []), list)
+        and isinstance(schema.get("properties", {}), dict)
+    )
 
 
-def schema_errors(value, schema: dict, path: str = "$") -> list[str]:
+def schema_errors(value, schema: dict | bool, path: str = "$") -> list[str]:
     """What in `value` breaks a JSON schema made of type, enum, required, properties,
-    additionalProperties and items."""
+    additionalProperties and items. The schema `true` allows everything and `false` nothing.
+
+    Raises ValueError if the schema itself is wrong.
+    """
+    if isinstance(schema, bool):
+        return [] if schema else [f"{path}: not allowed"]
+    if not _usable(schema):
+        raise ValueError(f"{path}: not a schema")
     kinds = schema.get("type", [])
     kinds = [kinds] if isinstance(kinds, str) else kinds
     is_kind = lambda k: isinstance(value, _TYPES[k]) and (k == "boolean" or not isinstance(value, bool))
@@ -55,30 +83,58 @@ def schema_errors(value, schema: dict, path: str = "$") -> list[str]:
                 errors += schema_errors(item, known[key], f"{path}.{key}")
             elif schema.get("additionalProperties") is False:
                 errors.append(f"{path}.{key}: unknown")
+            else:
+                errors += schema_errors(item, schema.get("additionalProperties", True), f"{path}.{key}")
     if isinstance(value, list) and "items" in schema:
         for i, item in enumerate(value):
             errors += schema_errors(item, schema["items"], f"{path}[{i}]")
     return errors
 
 
+def _escaped(text: str) -> str:
+    """The text with lone surrogates, which UTF-8 can't hold, as JSON escapes."""
+    return _SURROGATE.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical_json(value) -> str:
     """JSON text with sorted keys and no spaces, the same for equal values."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return _escaped(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False))
+
+
+def _finite(number: str) -> float:
+    if not isfinite(float(number)):
+        raise ValueError(f"not a JSON number: {number}")
+    return float(number)
+
+
+def parsed_json(text: str):
+    """The value of a JSON text. NaN and numbers too large for a double raise ValueError."""
+    return json.loads(text, parse_float=_finite, parse_constant=_finite)
+
+
+def argument_errors(given, schema: str | None) -> list[str]:
+    """What is wrong with a call's arguments, given its tool's schema."""
+    if schema is None:
+        return ["unknown tool"]
+    try:
+        return [_escaped(error) for error in schema_errors(given, parsed_json(schema))]
+    except (ValueError, RecursionError):
+        return ["schema can't be used"]
 
 
 def format_call(
     call_id: str | None, name: str | None, arguments: str | None, result: str | None, schema: str | None
 ) -> tuple[str, list[str]]:
     """The canonical message of one call, and what is wrong with it."""
+    written = lambda given: canonical_json({"id": call_id, "name": name, "arguments": given, "result": result})
     try:
-        given = json.loads(arguments or "")
-        errors = ["unknown tool"] if schema is None else schema_errors(given, json.loads(schema))
+        given = parsed_json(arguments or "")
+        message, errors = written(given), argument_errors(given, schema)
+    except RecursionError:
+        message, errors = written(arguments), ["arguments are nested too deeply"]
     except ValueError:
-        given, errors = arguments, ["arguments are not JSON"]
-    if result is None:
-        errors.append("no result")
-    message = {"id": call_id, "name": name, "arguments": given, "result": result}
-    return canonical_json(message), errors
+        message, errors = written(arguments), ["arguments are not JSON"]
+    return message, errors if result is not None else [*errors, "no result"]
 
 
 def _format(*columns: str) -> Column:

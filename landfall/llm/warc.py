@@ -3,10 +3,13 @@
 `register(spark)` adds the format "warc". Reading plans one partition per archive file (small files share
 one). Filters on `record_type`, `record_id` and `target_uri` are pushed down: the reader parses a
 record's headers first and passes over the payload of a record that they rule out. With the option
-`payload` set to `false`, no payload is read at all. Archives ending in `.gz` are read as gzip members.
+`payload` set to `false`, no payload is read at all. Archives ending in `.gz` are read as gzip members. With
+the option `tasks`, small files are spread over that many tasks. A folder without archives has no records.
 
-Writing makes archives of about `max_file_bytes` each, every record a gzip member of its own. A file gets its final name only when the
-whole write has succeeded, so a lost executor or a repeated task leaves no half-written archive.
+Writing makes archives of about `max_file_bytes` each, every record a gzip member of its own. The member's header
+tells its length, so that a reader jumps over a payload that it doesn't want without unpacking it. A file gets its
+final name only when the whole write has succeeded, so a lost executor or a repeated task leaves no half-written
+archive.
 
 Files are reached through Arrow's file systems, so any of its addresses will do, such as `file:`, `hdfs:` and
 `s3:`. The folder must be shared by all executors.
@@ -19,6 +22,7 @@ import gzip
 import hashlib
 import io
 import re
+import struct
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -51,6 +55,8 @@ FILTERED = {
 }
 DATE = "1970-01-01T00:00:00Z"
 MAX_FILE_BYTES = 128 << 20
+#: A gzip header with one extra field, "sl": the member's length packed and unpacked.
+MEMBER_HEADER = struct.Struct("<3sB6sH2sHII")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -87,6 +93,34 @@ def record(
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def gzip_member(data: bytes) -> bytes:
+    """A gzip member whose header tells its length."""
+    packed = gzip.compress(data, mtime=0)
+    start, rest = packed[:10], packed[10:]
+    size = MEMBER_HEADER.size + len(rest)
+    return MEMBER_HEADER.pack(start[:3], 4, start[4:], 12, b"sl", 8, size, len(data)) + rest
+
+
+def member_length(start: bytes) -> int | None:
+    """The length of the gzip member that starts so, if its header tells it."""
+    if len(start) < MEMBER_HEADER.size:
+        return None
+    magic, flags, _, _, name, _, size, _ = MEMBER_HEADER.unpack(start)
+    return size if magic == b"\x1f\x8b\x08" and flags & 4 and name == b"sl" else None
+
+
+class Stretch:
+    """The next `left` bytes of an open file."""
+
+    def __init__(self, file: io.BufferedIOBase, left: int):
+        self.file, self.left = file, left
+
+    def read(self, size: int) -> bytes:
+        data = self.file.read(min(size, self.left))
+        self.left -= len(data)
+        return data
+
+
 def _headers(stream: io.BufferedIOBase) -> dict[str, str] | None:
     """The next record's headers, by lower-case name; None at the end of the file."""
     while (line := stream.readline()) in (b"\r\n", b"\n"):
@@ -106,36 +140,62 @@ def _fields(stream: io.BufferedIOBase) -> dict[str, str]:
     return found
 
 
+def read_record(
+    stream: io.BufferedIOBase, headers: dict[str, str], wanted: dict[str, set[str]], with_payload: bool
+) -> tuple | None:
+    """The record with these headers as a row of `SCHEMA`, or None if its columns lack the `wanted` values.
+
+    The stream stands after the headers, and is read no further than needed.
+    """
+    size = int(headers.get("content-length", 0))
+    plain = lambda name: headers[name].strip("<>") if name in headers else None
+    if any(plain(FILTERED[column]) not in values for column, values in wanted.items()):
+        return None
+    length, at = size, 0
+    if headers.get("content-type", "").startswith("application/http"):
+        start = stream.tell()
+        stream.readline()
+        http = _fields(stream)
+        at = stream.tell() - start
+        length = int(http.get("content-length", size - at))
+    return (
+        plain("warc-record-id"),
+        plain("warc-type"),
+        headers.get("warc-target-uri"),
+        plain("warc-refers-to"),
+        headers.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+        length,
+        stream.read(size - at) if with_payload and plain("warc-type") != "revisit" else None,
+    )
+
+
 def read_records(
     stream: io.BufferedIOBase, wanted: dict[str, set[str]], with_payload: bool = True
 ) -> Iterator[tuple]:
     """The records of an open archive, as rows of `SCHEMA`, whose columns have the `wanted` values."""
     while (headers := _headers(stream)) is not None:
-        size = int(headers.get("content-length", 0))
-        plain = lambda name: headers[name].strip("<>") if name in headers else None
-        if any(plain(FILTERED[column]) not in values for column, values in wanted.items()):
-            stream.seek(size, io.SEEK_CUR)
-            continue
-        length, payload, at = size, None, 0
-        if headers.get("content-type", "").startswith("application/http"):
-            start = stream.tell()
-            stream.readline()
-            http = _fields(stream)
-            at = stream.tell() - start
-            length = int(http.get("content-length", size - at))
-        if with_payload and plain("warc-type") != "revisit":
-            payload = stream.read(size - at)
-        else:
-            stream.seek(size - at, io.SEEK_CUR)
-        yield (
-            plain("warc-record-id"),
-            plain("warc-type"),
-            headers.get("warc-target-uri"),
-            plain("warc-refers-to"),
-            headers.get("warc-payload-digest", "").removeprefix("sha1:") or None,
-            length,
-            payload,
-        )
+        end = stream.tell() + int(headers.get("content-length", 0))
+        row = read_record(stream, headers, wanted, with_payload)
+        stream.seek(end)
+        if row:
+            yield row
+
+
+def read_members(
+    file: io.BufferedIOBase, wanted: dict[str, set[str]], with_payload: bool = True
+) -> Iterator[tuple]:
+    """As `read_records`, for gzip members. From the first that doesn't tell its length, all are unpacked whole."""
+    at = 0
+    while length := member_length(file.read(MEMBER_HEADER.size)):
+        file.seek(at)
+        stream = gzip.GzipFile(fileobj=Stretch(file, length))
+        row = read_record(stream, _headers(stream) or {}, wanted, with_payload)
+        if row:
+            yield row
+        at += length
+        file.seek(at)
+    file.seek(at)
+    yield from read_records(gzip.GzipFile(fileobj=file), wanted, with_payload)
 
 
 @dataclass
@@ -150,6 +210,7 @@ class WarcReader(DataSourceReader):
         self.path = options["path"]
         self.with_payload = options.get("payload", "true").lower() != "false"
         self.task_bytes = int(options.get("task_bytes", MAX_FILE_BYTES))
+        self.tasks = int(options.get("tasks", 1))
         self.wanted: dict[str, set[str]] = {}
 
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
@@ -165,12 +226,13 @@ class WarcReader(DataSourceReader):
         system, folder = open_folder(self.path)
         files = system.get_file_info(fs.FileSelector(folder, recursive=True))
         files = sorted((f.path, f.size) for f in files if re.search(r"\.warc(\.gz)?$", f.base_name))
-        planned: list[Archives] = []
-        room = 0
+        most = min(self.task_bytes, sum(size for _, size in files) // self.tasks)
+        planned = [Archives([])]
+        room = most
         for path, size in files:
-            if size > room:
+            if size > room and planned[-1].paths:
                 planned.append(Archives([]))
-                room = self.task_bytes
+                room = most
             planned[-1].paths.append(path)
             room -= size
         return planned
@@ -180,9 +242,8 @@ class WarcReader(DataSourceReader):
         for path in partition.paths:
             with system.open_input_file(path) as file:
                 stream = io.BufferedReader(file, 1 << 20)
-                if path.endswith(".gz"):
-                    stream = gzip.GzipFile(fileobj=stream)
-                yield from read_records(stream, self.wanted, self.with_payload)
+                read = read_members if path.endswith(".gz") else read_records
+                yield from read(stream, self.wanted, self.with_payload)
 
 
 @dataclass
@@ -207,7 +268,7 @@ class WarcWriter(DataSourceWriter):
                     file.close()
                 paths.append(f"{folder}/{uuid.uuid4().hex}.warc.gz.part")
                 file, size = system.open_output_stream(paths[-1]), 0
-            data = gzip.compress(
+            data = gzip_member(
                 record(
                     row.record_id,
                     row.record_type,
@@ -216,8 +277,7 @@ class WarcWriter(DataSourceWriter):
                     row.payload_length,
                     row.target_uri,
                     row.refers_to,
-                ),
-                mtime=0,
+                )
             )
             file.write(data)
             size += len(data)
@@ -309,7 +369,8 @@ def write_pages(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
 def read_archives(spark: SparkSession, folder: str, payload: bool = True) -> DataFrame:
     """The records of all archives in `folder`."""
     register(spark)
-    return spark.read.format("warc").option("payload", str(payload).lower()).load(folder)
+    reader = spark.read.format("warc").option("tasks", spark.sparkContext.defaultParallelism)
+    return reader.option("payload", str(payload).lower()).load(folder)
 
 
 def page_id(record_id: Column) -> Column:

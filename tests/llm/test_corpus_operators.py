@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import gzip
+import io
 import itertools
+import json
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from landfall.llm import (
     byte_bpe,
@@ -275,6 +280,35 @@ def test_sliding_entropy_equals_direct_entropy():
         assert {i for a, b in found for i in range(a, b)} == high
 
 
+def test_long_texts_are_scanned_in_proportion():
+    # Made-up credentials.
+    secret = "q9ZxT3vLr8WkP2mNc7YbH5dJs4GfA6uE"
+    ids = "_".join(f"{i * 2**64 // 40_000:016x}" for i in range(40_000))
+    for text in ("ab1" * 300_000, "Ab" * 500_000, ids):
+        began = time.monotonic()
+        found = secrets.find_secrets(f"{text} {secret}")
+        assert ("random_base64", len(text) + 1, len(text) + 33) in found
+        assert time.monotonic() - began < 20
+
+
+def test_spans_inside_others():
+    spans = secrets.joined([(5, 9), (1, 3), (8, 12), (12, 14)])
+    assert spans == [(1, 3), (5, 12), (12, 14)]
+    for a, b in itertools.combinations(range(16), 2):
+        assert secrets.inside(spans, a, b) == any(s <= a and b <= e for s, e in spans)
+
+
+def test_stop_words_only_where_a_list_exists(spark):
+    polish = "Zielone drzewa szumią cicho nad rzeką gdy wieczorem wracamy polną drogą"
+    salad = "green tree river evening road quiet lamp window bread stone cloud apple"
+    table = spark.createDataFrame(
+        [(1, polish, "pl"), (2, salad, "en"), (3, salad + " the", "en-GB"), (4, polish, None)],
+        "doc_id long, text string, lang string",
+    )
+    assert {r.doc_id: r.kept for r in quality_rules.assess(table).collect()} == {1: True, 2: False, 3: True, 4: True}
+    assert quality_rules.assess(table.drop("lang")).where("kept").count() == 4
+
+
 def test_quality_rules(documents, rows):
     table = documents(*rows, (30, "a b c d e " * 5), (31, "x\nx\n\n#&x"))
     assert "Python" not in quality_rules.assess(table)._jdf.queryExecution().toString()
@@ -317,6 +351,67 @@ def test_archives_return_pages(spark, tmp_path):
     assert warc.read_archives(spark, folder, payload=False).where("payload IS NOT NULL").isEmpty()
 
 
+def test_archives_of_an_empty_table(spark, tmp_path):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.write_pages(pages, f"file://{tmp_path}/none")
+    assert warc.read_archives(spark, f"file://{tmp_path}/none").isEmpty()
+
+
+def test_unwanted_payloads_are_jumped_over():
+    big = random.Random(2).randbytes(3_000_000)
+    records = [warc.record(f"r{i}", kind, big, "d", len(big)) for i, kind in enumerate(["response", "other", "response"])]
+    archive = b"".join(map(warc.gzip_member, records))
+
+    class Counted(io.BytesIO):
+        count = 0
+
+        def read(self, size=-1):
+            data = super().read(size)
+            self.count += len(data)
+            return data
+
+    file = Counted(archive)
+    found = list(warc.read_members(file, {"record_type": {"other"}}))
+    assert [(r[0], r[-1]) for r in found] == [("r1", big)] and file.count < 4_000_000
+    # Members of other writers don't tell their length.
+    mixed = archive + b"".join(map(gzip.compress, records))
+    assert [r[0] for r in warc.read_members(io.BytesIO(mixed), {})] == ["r0", "r1", "r2"] * 2
+    assert [r[0] for r in warc.read_records(io.BytesIO(b"".join(records)), {"record_id": {"r2"}})] == ["r2"]
+
+
+def test_odd_arguments_and_schemas(spark):
+    # Made-up tool calls.
+    schemas = {
+        "any": "true",
+        "none": "false",
+        "wrong_type": '{"type": "text"}',
+        "no_schema": "[1",
+        "number": '{"additionalProperties": {"type": "number"}}',
+    }
+    given = {
+        "half": ("any", '{"a": "\\ud83d"}', []),
+        "deep": ("any", "[" * 100_000 + "]" * 100_000, ["arguments are nested too deeply"]),
+        "refused": ("none", "{}", ["$: not allowed"]),
+        "wrong_type": ("wrong_type", "{}", ["schema can't be used"]),
+        "no_schema": ("no_schema", "{}", ["schema can't be used"]),
+        "nan": ("any", '{"a": NaN}', ["arguments are not JSON"]),
+        "huge": ("any", '{"a": 1e999}', ["arguments are not JSON"]),
+        "more": ("number", '{"a": "1", "b": 2.5}', ["$.a: not number"]),
+    }
+    calls = spark.createDataFrame(
+        [(1, i, 1, name, arguments, None) for i, (name, arguments, _) in given.items()],
+        "conv_id long, call_id string, turn int, name string, arguments string, parent_id string",
+    )
+    results = calls.select("conv_id", "call_id", F.lit("done").alias("content"))
+    tools = spark.createDataFrame([*schemas.items()], "name string, schema string")
+    found = {r.call_id: r for r in tool_calls.link_tool_calls(calls, results, tools).collect()}
+    assert {i: list(r.errors) for i, r in found.items()} == {i: errors for i, (*_, errors) in given.items()}
+    assert json.loads(found["half"].message)["arguments"] == {"a": "\ud83d"}
+    assert json.loads(found["deep"].message)["arguments"] == given["deep"][1]
+    none = tool_calls.link_tool_calls(calls.limit(0), results.limit(0), tools.limit(0))
+    assert none.isEmpty()
+
+
 def test_tool_calls(spark):
     # Made-up tool calls.
     calls = spark.createDataFrame(
