@@ -8,7 +8,8 @@ function of
 
 so a pair of terms, such as an insult beside the name of a group, can weigh more than both alone. The
 pair sum needs one pass: half of (sum v)^2 - sum v^2. Only terms that occur clearly more, or less, often
-in toxic texts take part; the thousands of neutral words of a long text would drown them in noise.
+in toxic texts take part, and terms that do so together with another one, such as two words that are harmless
+apart; the thousands of neutral words of a long text would drown them in noise.
 
 The model is fitted on the Spark driver from at most `max_rows` labelled rows, drawn by a hash of their
 id; only their term slots travel there. Scoring runs on whole texts in Arrow batches. Null and empty
@@ -33,6 +34,13 @@ MAX_ROWS = 20_000
 EPOCHS = 30
 #: Standard deviations by which a term's frequency must differ between the labels.
 ASSOCIATION = 4.0
+#: The same for the toxic share of texts with a pair of terms, against those with one of them. There are millions
+#: of pairs, so it is higher.
+PAIR_ASSOCIATION = 6.0
+#: Toxic texts that a pair must be in.
+PAIR_TEXTS = 10
+#: Terms whose pairs are counted: those in most of the toxic texts that no single term explains.
+PAIR_TERMS = 2048
 THRESHOLD = 0.3
 #: Terms that a Python worker remembers before it starts afresh.
 CACHED_TERMS = 150_000
@@ -107,6 +115,42 @@ def associated(
     return np.abs(toxic / n_toxic - clean / n_clean) >= least * spread + 1e-9
 
 
+def paired(texts: list[np.ndarray], labels: np.ndarray, slots: int, known: np.ndarray) -> np.ndarray:
+    """Marks the slots that make texts toxic only in pairs.
+
+    Texts with a toxic term among the `known` slots are left out, since that term explains them. In the others, a
+    pair counts if texts with both terms are clearly more often toxic than those with either of them.
+    """
+    toxic = np.bincount(np.concatenate([np.empty(0, int), *_where(texts, labels == 1)]), minlength=slots)
+    every = np.bincount(np.concatenate([np.empty(0, int), *texts]), minlength=slots)
+    explains = known & (toxic * len(labels) > every * (labels == 1).sum())
+    open_texts = np.array([not explains[t].any() for t in texts], bool)
+    left, is_toxic = _where(texts, open_texts), labels[open_texts] == 1
+    found = np.zeros(slots, bool)
+    seen = np.bincount(np.concatenate([np.empty(0, int), *_where(left, is_toxic)]), minlength=slots)
+    terms = np.argsort(-seen, kind="stable")[:PAIR_TERMS]
+    terms = terms[seen[terms] >= PAIR_TEXTS]
+    if not len(terms):
+        return found
+    place = np.full(slots, -1)
+    place[terms] = np.arange(len(terms))
+    both = np.zeros((2, len(terms), len(terms)), np.float32)
+    for label in (0, 1):
+        own = _where(left, is_toxic == label)
+        for at in range(0, len(own), 2000):
+            block = np.zeros((len(own[at : at + 2000]), len(terms)), np.float32)
+            for row, text in zip(block, own[at : at + 2000], strict=True):
+                row[place[text][place[text] >= 0]] = 1
+            both[label] += block.T @ block
+    total = both.sum(axis=0)
+    share = np.diag(both[1]) / np.diag(total)
+    share = np.maximum(share[:, None], share[None, :])
+    surplus = both[1] - total * share
+    strong = (both[1] >= PAIR_TEXTS) & (surplus > PAIR_ASSOCIATION * np.sqrt(total * share * (1 - share)) + 1e-3)
+    found[terms[strong.any(axis=1)]] = True
+    return found
+
+
 def _where(texts: list[np.ndarray], chosen: np.ndarray) -> list[np.ndarray]:
     return [texts[i] for i in np.flatnonzero(chosen)]
 
@@ -124,6 +168,7 @@ def fit(
     """Fits the machine to term slots and 0/1 labels by AdaGrad on the logistic loss."""
     labels = np.asarray(labels, np.float64)
     used = associated(texts, labels, slots)
+    used |= paired(texts, labels, slots, used)
     place = np.cumsum(used) - 1
     texts = [place[t[used[t]]] for t in texts]
     prior = (labels.sum() + 0.5) / (len(labels) + 10)

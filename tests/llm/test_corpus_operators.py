@@ -337,6 +337,24 @@ def test_toxicity_on_held_out_texts(spark, documents):
     assert table.where(toxicity.toxicity(empty, table) >= toxicity.THRESHOLD).isEmpty()
 
 
+def test_words_that_are_toxic_only_together():
+    # Made-up labels. Words 1 and 2 are common in clean texts but never meet there; words 90 to 94 are insults.
+    random_words = np.random.default_rng(4)
+    texts, labels = [], []
+    for i in range(10_000):
+        own = set((10 + np.flatnonzero(random_words.random(60) < 0.2)).tolist())
+        own |= {1, 2} if i < 40 else {1} if i % 5 == 0 else {2} if i % 5 == 1 else set()
+        own |= {90 + i % 7} if i >= 40 and i % 8 == 0 and i % 7 < 5 else set()
+        texts.append(np.array(sorted(own), np.int32))
+        labels.append(int(i < 40 or max(own) >= 90))
+    single = toxicity.associated(texts, np.array(labels), 128)
+    assert not single[[1, 2]].any() and single[90:95].all()
+    assert np.flatnonzero(toxicity.paired(texts, np.array(labels), 128, single)).tolist() == [1, 2]
+    model = toxicity.fit(texts, np.array(labels), 128)
+    score = lambda *terms: toxicity._sigmoid(toxicity._logits(model, np.array(terms), np.array([0]))[0][0])
+    assert score(1, 2) > toxicity.THRESHOLD > max(score(1), score(2)) and score(91) > toxicity.THRESHOLD
+
+
 def test_archives_return_pages(spark, tmp_path):
     rows = [(3, "http://a/é x", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "u", None), (5, "u", ""), (None, "v", "z")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
