@@ -35,6 +35,27 @@ def user_daily_activity(facts: DataFrame) -> DataFrame:
     )
 
 
+def activity_changes(changes: DataFrame) -> DataFrame:
+    """What facts that come (`sign` 1) and go (-1) add to each user's activity, and to its number of `events`."""
+    price = F.when(F.col("event_type") == "purchase", F.col("price_usd") * F.col("sign"))
+    counts = [
+        F.sum(F.when(F.col("event_type") == event_type, F.col("sign")).otherwise(0)).alias(name)
+        for name, event_type in ACTIVITY_COUNTS.items()
+    ]
+    return changes.groupBy("user_id", F.col("event_date").alias("activity_date")).agg(
+        *counts,
+        F.coalesce(F.sum(price), F.lit(0)).cast(MONEY_SUM).alias("purchase_revenue_usd"),
+        F.sum("sign").alias("events"),
+    )
+
+
+def summed_activity(changes: DataFrame) -> DataFrame:
+    """The activity that all `activity_changes` rows add up to. Users without events left on a date have no row."""
+    sums = [F.sum(c).alias(c) for c in (*ACTIVITY_COUNTS, "events")]
+    revenue = F.sum("purchase_revenue_usd").cast(MONEY_SUM).alias("purchase_revenue_usd")
+    return changes.groupBy("user_id", "activity_date").agg(*sums, revenue).where("events > 0").select(*ACTIVITY_COLUMNS)
+
+
 def daily_purchase_activity(facts: DataFrame) -> DataFrame:
     """The narrower activity table: purchases, gift sends and revenue per user per day."""
     revenue = F.sum(

@@ -9,6 +9,11 @@
 | fact_history | one directory per event_date | written whole |
 | user_daily_activity | one directory per activity_date | affected dates rewritten |
 | load_ledger | append only | one row per load step |
+| stream_latest_state | one directory per event_date | affected dates rewritten |
+| stream_changes | the changes of one batch | written whole |
+| stream_batches | append only | one row per batch whose changes are written |
+| stream_activity | one directory per batch | signed sums of a batch; they add up to the activity |
+| stream_file_checks | append only | one row per delivery |
 | refresh_summary | append only | one row per activity refresh |
 | failed_checks | append only | one row per failed check of a daily run |
 
@@ -115,6 +120,12 @@ FILE_CHECK_SCHEMA = _schema(
     }
 )
 
+CHANGE_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField("sign", T.IntegerType())])
+BATCH_SCHEMA = _schema({"batch_id": T.LongType()})
+ACTIVITY_CHANGE_SCHEMA = T.StructType(
+    [*ACTIVITY_SCHEMA.fields, T.StructField("events", T.LongType()), *BATCH_SCHEMA.fields]
+)
+
 TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "event_copies": (COPIES_SCHEMA, "source_file"),
     "events_rejected": (REJECT_SCHEMA, "source_file"),
@@ -124,7 +135,9 @@ TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "user_daily_activity": (ACTIVITY_SCHEMA, "activity_date"),
     "load_ledger": (LEDGER_SCHEMA, None),
     "stream_latest_state": (FACT_SCHEMA, "event_date"),
-    "stream_activity": (ACTIVITY_SCHEMA, "activity_date"),
+    "stream_changes": (CHANGE_SCHEMA, None),
+    "stream_batches": (BATCH_SCHEMA, None),
+    "stream_activity": (ACTIVITY_CHANGE_SCHEMA, "batch_id"),
     "stream_file_checks": (FILE_CHECK_SCHEMA, None),
     "refresh_summary": (SUMMARY_SCHEMA, None),
     "failed_checks": (FAILED_CHECKS_SCHEMA, None),
