@@ -80,6 +80,45 @@ def daily_totals(activity: DataFrame) -> DataFrame:
     )
 
 
+def segment_totals(facts: DataFrame) -> DataFrame:
+    """Per date and segment: active users, events, purchases and revenue, with all subtotals.
+
+    Segments are the combinations of platform and user type; a missing value is one of its own. `all_platforms` and
+    `all_user_types` mark the subtotals. A user of two platforms counts once in each and once in their subtotal.
+    Each user's events are summed first, so the busiest account is a few rows when subtotals are made.
+    """
+    purchase = F.col("event_type") == "purchase"
+    by_user = facts.groupBy(F.col("event_date").alias("activity_date"), "platform", "user_type", "user_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(purchase).alias("purchases"),
+        F.sum(F.when(purchase, F.col("price_usd"))).alias("revenue"),
+    )
+    date, platform, user_type = (F.col(c) for c in ("activity_date", "platform", "user_type"))
+    sets = [[date, platform, user_type], [date, platform], [date, user_type], [date]]
+    return (
+        by_user.groupingSets(sets, date, platform, user_type)
+        .agg(
+            (F.grouping("platform") == 1).alias("all_platforms"),
+            (F.grouping("user_type") == 1).alias("all_user_types"),
+            F.count_distinct("user_id").alias("active_users"),
+            F.sum("events").alias("events"),
+            F.sum("purchases").alias("purchases"),
+            F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_SUM).alias("purchase_revenue_usd"),
+        )
+        .select(
+            "activity_date",
+            "all_platforms",
+            "platform",
+            "all_user_types",
+            "user_type",
+            "active_users",
+            "events",
+            "purchases",
+            "purchase_revenue_usd",
+        )
+    )
+
+
 def revenue_by_product(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Purchase count and revenue per SKU and activity date, with the SKU's category.
 

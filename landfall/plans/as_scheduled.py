@@ -11,11 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.plans.warehouse import Warehouse
 from landfall.schema import CONTRACT_COLUMNS, FACT_COLUMNS, MONEY, MONEY_SUM
 
 _TYPES = {"event_ts": "timestamp_ntz", "updated_at": "timestamp_ntz", "price_usd": MONEY}
 
 
+def stage(wh: Warehouse, extract: DataFrame, run: str) -> DataFrame:
+    """Writes an extract to the staging folder of one run and reads it back.
+
+    A retry replaces what the run staged before. Runs have folders of their own, so they can overlap.
+    """
+    path = f"{wh.path('staging')}/{run}"
+    extract.write.mode("overwrite").parquet(path)
+    return wh.spark.read.schema(extract.schema).parquet(path)
+
+
 def blind_append(facts: DataFrame, staged: DataFrame) -> DataFrame:
     """Staged rows appended by position onto the ten contract columns, without any dedupe."""
     values = [c for c in staged.columns if c not in ("source_file", "line_no")]

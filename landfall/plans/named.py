@@ -530,12 +530,12 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str, file_date=None) -> Dat
 
     day = file_date or _last_daily_date(spark, data_dir)
     chosen = src.dated_deliveries(derive.current(spark, data_dir), day)
-    return scan(chosen, tables.extract_lines(spark, data_dir))
+    return scan(chosen, src.lines_of(chosen, tables.extract_lines(spark, data_dir)))
 
 
 def dag_daily_append(spark: SparkSession, data_dir: str, file_date=None) -> DataFrame:
     """The reviewed schedule for the latest date: stage, blind append, narrow rebuild."""
-    from landfall.plans.as_scheduled import daily_append
+    from landfall.plans.as_scheduled import daily_append, stage
 
     day = file_date or _last_daily_date(spark, data_dir)
     earlier = derive.current(spark, data_dir).where(
@@ -543,7 +543,7 @@ def dag_daily_append(spark: SparkSession, data_dir: str, file_date=None) -> Data
     )
     lines = tables.extract_lines(spark, data_dir)
     facts = dedupe.fct_events(validate.validate_events(src.conform_columns(earlier, lines)))
-    staged = csv_scan_inferred(spark, data_dir, day)
+    staged = stage(new_warehouse(spark, "as-scheduled"), csv_scan_inferred(spark, data_dir, day), str(day))
     return daily_append(facts, staged)
 
 
@@ -554,6 +554,11 @@ def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def segment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily users, events and revenue by platform and user type, with all subtotals."""
+    return activity.segment_totals(derive.facts(spark, data_dir))
+
+
 def user_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """First activity date and first platform of every user."""
     return activity.user_first_seen(derive.facts(spark, data_dir))

@@ -171,6 +171,16 @@ def landing_scan(deliveries: DataFrame, extract_lines: DataFrame) -> DataFrame:
     return bound.select("source_file", "line_no", *[_field(c) for c in columns])
 
 
+def lines_of(deliveries: DataFrame, extract_lines: DataFrame) -> DataFrame:
+    """The lines of a few deliveries.
+
+    Their ids are read first and reach the scan of the lines as a pushed filter, so row groups without them are
+    skipped. Use a join for more deliveries than a filter should list.
+    """
+    ids = [row.delivery_id for row in deliveries.select("delivery_id").distinct().collect()]
+    return extract_lines.where(F.col("delivery_id").isin(sorted(i for i in ids if i is not None)))
+
+
 def dated_deliveries(deliveries: DataFrame, file_date) -> DataFrame:
     """The given deliveries whose extract date is ``file_date`` (a date or ``yyyy-MM-dd`` text)."""
     return deliveries.where(F.col("file_date") == F.lit(file_date).cast("date"))
@@ -179,8 +189,8 @@ def dated_deliveries(deliveries: DataFrame, file_date) -> DataFrame:
 def dated_extract_scan(landing_files: DataFrame, extract_lines: DataFrame, file_date) -> DataFrame:
     """conform_columns rows of the current deliveries dated ``file_date``, from every shard.
 
-    The date is a parameter, never the wall clock; the filter runs on the file listing before the
-    line scan, so no other date's lines are bound.
+    The date is a parameter, never the wall clock; the file listing is filtered first, so no other
+    date's lines are read.
     """
     chosen = dated_deliveries(current_deliveries(landing_files), file_date)
-    return conform_columns(chosen, extract_lines)
+    return conform_columns(chosen, lines_of(chosen, extract_lines))
