@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.hashing import hash_prefix_value, row_hash
 from landfall.schema import FACT_COLUMNS, WINNER_ORDER
 
 
@@ -46,6 +47,27 @@ def fct_events(copies: DataFrame) -> DataFrame:
     return latest_per_key(valid_copies(copies))
 
 
+def differing_facts(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows of either fact table without an equal row in the other, repeats counted.
+
+    Each date is first compared by its number of rows and the exact sums of their digests; only the rows of dates
+    that differ are then compared one by one. Two equal tables cost one pass without a shuffle of rows.
+    """
+    digest = F.col("digest")
+    parts = [F.sum(hash_prefix_value(digest, 16, start)).alias(f"part{start}") for start in (1, 17, 33, 49)]
+    columns = [c for c in FACT_COLUMNS if c != "event_date"]
+    by_date = lambda facts: (
+        facts.select("event_date", row_hash(columns).alias("digest"))
+        .groupBy("event_date")
+        .agg(F.count(F.lit(1)).alias("rows"), *parts)
+    )
+    left, right = by_date(a), by_date(b)
+    unequal = left.exceptAll(right).union(right.exceptAll(left)).select("event_date").distinct()
+    in_dates = F.col("event_date").isin([row[0] for row in unequal.collect()])
+    left, right = (facts.where(in_dates).select(*FACT_COLUMNS) for facts in (a, b))
+    return left.exceptAll(right).union(right.exceptAll(left))
+
+
 def events_rejected(copies: DataFrame) -> DataFrame:
     """Every refused copy with its reason and origin."""
     return copies.where(F.col("reason").isNotNull()).select(

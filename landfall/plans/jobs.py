@@ -16,6 +16,7 @@ from landfall.operators.accounting import landed_ids, missing_ids, source_ids
 from landfall.operators.catalog import unknown_skus
 from landfall.operators.profiles import table_fingerprint
 from landfall.operators import quality
+from landfall.operators.dedupe import differing_facts
 from landfall.operators.volume import trailing_volume
 from landfall.plans.loader import (
     LoadReport,
@@ -169,10 +170,9 @@ def _order_check(spark: SparkSession, landing: Landing, chunks: int) -> tuple[Da
     backward = new_warehouse(spark, "order-desc")
     full_load(forward, landing, chunks=chunks)
     full_load(backward, landing, chunks=chunks, descending=True)
-    a, b = forward.read("fct_events"), backward.read("fct_events")
-    differing = a.exceptAll(b).union(b.exceptAll(a)).agg(F.count(F.lit(1)).alias("_n"))
+    differing = differing_facts(forward.read("fct_events"), backward.read("fct_events"))
     rows = quality.check_rows(
-        differing, "order_independent", F.lit("fct_events"), F.col("_n"), 0.0, 0.0
+        differing.agg(F.count(F.lit(1)).alias("_n")), "order_independent", F.lit("fct_events"), F.col("_n"), 0.0, 0.0
     )
     return rows.checkpoint(), forward
 

@@ -25,7 +25,7 @@ from landfall.operators import (
 )
 from landfall.operators.volume import delivery_lag
 from landfall.operators.volume import trailing_volume as trailing_volume_of
-from landfall.plans import derive, jobs
+from landfall.plans import derive, id_sketches, jobs
 from landfall.plans.loader import build_activity, load_deliveries, write_facts
 from landfall.plans.ordering import numbered
 from landfall.plans.scratch import new_warehouse
@@ -554,6 +554,20 @@ def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def distinct_ids_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies and about how many distinct event ids each month's files hold, from the sketches of a loaded warehouse.
+
+    The history backfill has no file date; its row has a null month.
+    """
+    wh = new_warehouse(spark, "id-sketches")
+    files = derive.current(spark, data_dir)
+    lines = tables.extract_lines(spark, data_dir)
+    load_deliveries(wh, files, lines, files)
+    id_sketches.refresh(wh)
+    months = files.select("source_file", F.trunc("file_date", "month").alias("month"))
+    return id_sketches.distinct_ids(wh.read(id_sketches.TABLE).join(months, "source_file"), "month")
+
+
 def segment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily users, events and revenue by platform and user type, with all subtotals."""
     return activity.segment_totals(derive.facts(spark, data_dir))

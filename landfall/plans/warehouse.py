@@ -6,6 +6,7 @@
 | events_rejected | one directory per source_file | replaced per file on each load |
 | fct_events | one directory per event_date, rows sorted by event_id | affected dates rewritten |
 | id_index | buckets by the hash of event_id | rows added on each load |
+| id_sketches | one directory per source_file | replaced when another delivery was loaded |
 | fact_history | one directory per event_date | written whole |
 | user_daily_activity | one directory per activity_date | affected dates rewritten |
 | load_ledger | append only | one row per load step |
@@ -121,6 +122,9 @@ FILE_CHECK_SCHEMA = _schema(
 )
 
 CHANGE_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField("sign", T.IntegerType())])
+SKETCH_SCHEMA = _schema(
+    {"delivery_id": T.LongType(), "copies": T.LongType(), "ids": T.BinaryType(), "source_file": T.StringType()}
+)
 BATCH_SCHEMA = _schema({"batch_id": T.LongType()})
 ACTIVITY_CHANGE_SCHEMA = T.StructType(
     [*ACTIVITY_SCHEMA.fields, T.StructField("events", T.LongType()), *BATCH_SCHEMA.fields]
@@ -131,6 +135,7 @@ TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "events_rejected": (REJECT_SCHEMA, "source_file"),
     "fct_events": (FACT_SCHEMA, "event_date"),
     "id_index": (INDEX_SCHEMA, None),
+    "id_sketches": (SKETCH_SCHEMA, "source_file"),
     "fact_history": (HISTORY_SCHEMA, "event_date"),
     "user_daily_activity": (ACTIVITY_SCHEMA, "activity_date"),
     "load_ledger": (LEDGER_SCHEMA, None),

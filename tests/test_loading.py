@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.plans import id_index, jobs
+from landfall.operators.dedupe import differing_facts
+from landfall.plans import id_index, id_sketches, jobs, named
 from landfall.plans.loader import LoadStopped, build_activity, load_deliveries
 from landfall.plans.scratch import new_warehouse
 from landfall.schema import EVENT_COLUMNS, REQUIRED_COLUMNS
@@ -180,3 +181,32 @@ def test_a_date_without_a_file_fails_the_volume_check(spark):
     for until, expected in (("2025-01-08", {"2025-01-08": True}), ("2025-01-09", {"2025-01-08": True, "2025-01-09": False})):
         volume = jobs.warehouse_checks(spark, wh, landing, until)[0]
         assert {r.subject: r.passed for r in volume.collect()} == expected
+
+
+def test_sketches_follow_the_loaded_deliveries(spark, landing):
+    wh = new_warehouse(spark, "test-sketches")
+    count = lambda: id_sketches.distinct_ids(wh.read("id_sketches")).first()
+    assert id_sketches.refresh(wh) == []
+    _load(wh, landing, 1)
+    _load(wh, landing, 2)
+    assert id_sketches.refresh(wh) == [SECOND, HISTORY] and tuple(count()) == (4, 3)
+    _load(wh, landing, 3)
+    assert id_sketches.refresh(wh) == [SECOND] and tuple(count()) == (3, 2)
+    assert id_sketches.refresh(wh) == []
+
+
+def test_merged_sketches_are_close_to_the_exact_count(spark):
+    ids = spark.range(60_000).select(F.concat(F.lit("e"), F.col("id") % 40_000).alias("event_id"), (F.col("id") % 7).alias("file"))
+    sketches = ids.groupBy("file").agg(F.count("event_id").alias("copies"), F.hll_sketch_agg("event_id", 14).alias("ids"))
+    found = id_sketches.distinct_ids(sketches).first()
+    assert found.copies == 60_000 and abs(found.distinct_ids / 40_000 - 1) < 0.03
+
+
+def test_differing_facts_are_counted_exactly(spark, small_dir):
+    facts = named.fct_events(spark, small_dir).cache()
+    one, two = (r.event_id for r in facts.orderBy("event_id").limit(2).collect())
+    changed = facts.withColumn("platform", F.when(F.col("event_id") == one, "tv").otherwise(F.col("platform")))
+    assert differing_facts(facts, facts.repartition(5)).isEmpty()
+    assert differing_facts(facts, changed).count() == 2
+    assert differing_facts(facts, changed.where(F.col("event_id") != two)).count() == 3
+    assert differing_facts(facts.union(facts.where(F.col("event_id") == two)), facts).count() == 1
