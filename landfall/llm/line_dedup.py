@@ -44,6 +44,8 @@ _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 CELL_WORDS = 2
 #: Tables of two numbers a row are sent to all tasks up to so many rows, which take some 50 MB.
 BROADCAST_ROWS = 1_000_000
+#: Lines that a Python worker lists before it hands them over; long texts have many.
+LISTED_LINES = 2000
 #: Stands for a replaced word.
 _REPLACED = 0xD1B54A32D192ED03
 
@@ -101,12 +103,17 @@ def _line_words(text: str | None) -> Iterator[tuple[int, list[bytes]]]:
 
 def _list_lines(min_words: int, max_edits: int):
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = lambda rows: pd.DataFrame(rows, columns=["doc_id", "line_no", "digest", "parts"])
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 for number, words in _line_words(text):
-                    rows.append((doc_id, number, _digest(words), part_keys(words, min_words, max_edits)))
-            yield pd.DataFrame(rows, columns=["doc_id", "line_no", "digest", "parts"])
+                    parts = np.array(part_keys(words, min_words, max_edits), np.int64)
+                    rows.append((doc_id, number, _digest(words), parts))
+                    if len(rows) == LISTED_LINES:
+                        yield table(rows)
+                        rows = []
+            yield table(rows)
 
     return lines, "doc_id long, line_no int, digest binary, parts array<long>"
 
