@@ -1,10 +1,11 @@
 """SimHash near-duplicates: 64-bit fingerprints, linked when at most `max_bits` bits differ.
 
 A fingerprint is eight bytes, each at its position. Two fingerprints that differ in at most k bits
-share at least 8 - k positional bytes. The inverted index groups the bytes in four pairs of
-positions, of which at least 4 - k are shared whole, and lists each fingerprint under every choice of
-4 - k pairs. Fingerprints that meet in a posting have their shared positional bytes tallied; those that
-reach 8 - k are verified bit by bit.
+share at least 8 - k positional bytes. A list for each single byte would hold a 256th of all fingerprints, so
+the inverted index lists each fingerprint under the bytes at four positions at once, for 14 choices of
+positions. Any three positions are together in exactly one choice. So the number of lists in which a pair
+meets tells how many positional bytes it shares: 14 lists for eight bytes, 7 for seven, 3 for six, and one at
+most for fewer. The lists of each pair are counted, and pairs with enough of them are verified bit by bit.
 
 A posting of more than `max_posting` different fingerprints (near copies of one text come in
 thousands) would give a number of pairs that grows with its square. Its fingerprints are linked
@@ -30,7 +31,10 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 MAX_POSTING = 64
 HASH_SEED = 42
-_POSITION_PAIRS = [0xFFFF << shift for shift in (0, 16, 32, 48)]
+#: Choices of four byte positions of which any three are together in exactly one.
+POSITIONS = [c for c in combinations(range(8), 4) if c[0] ^ c[1] ^ c[2] ^ c[3] == 0]
+#: Lists in which fingerprints meet, at least, if they differ in so many bits.
+COMMON_LISTS = {1: 7, 2: 3}
 
 
 def shingle_hashes(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -69,44 +73,41 @@ def fingerprint(text: Column, size: int = SHINGLE_WORDS) -> Column:
     return fingerprints(text)
 
 
-def _masks(max_bits: int) -> list[int]:
+def _masks() -> list[int]:
     """The bits that each list of the index compares, as signed longs."""
-    masks = [sum(pairs) for pairs in combinations(_POSITION_PAIRS, 4 - max_bits)]
+    masks = [sum(0xFF << 8 * position for position in chosen) for chosen in POSITIONS]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def shared_bytes(a: Column, b: Column) -> Column:
-    """How many of the eight positional bytes two fingerprints share."""
-    differ = a.bitwiseXOR(b)
-    same = [(differ.bitwiseAND(F.lit(0xFF << s if s < 56 else -(1 << 56))) == 0) for s in range(0, 64, 8)]
-    return sum((s.cast("int") for s in same[1:]), same[0].cast("int"))
+def near_pairs(postings: DataFrame, max_bits: int) -> DataFrame:
+    """Pairs (`a`, `b`) within `max_bits`, among the fingerprints that meet in enough lists of the index."""
+    other = postings.withColumnRenamed("fingerprint", "b")
+    met = postings.withColumnRenamed("fingerprint", "a").join(other, ["list", "bytes"]).where("a < b")
+    tallied = met.groupBy("a", "b").agg(F.count("*").alias("lists"))
+    enough = tallied.where(F.col("lists") >= COMMON_LISTS[max_bits])
+    return enough.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b")
 
 
 def fingerprint_links(
     fingerprints: DataFrame, max_bits: int = MAX_BITS, max_posting: int = MAX_POSTING
 ) -> DataFrame:
     """Links (`a`, `b`) that connect all of the distinct `fingerprint` values within `max_bits`."""
-    if max_bits not in (1, 2):
+    if max_bits not in COMMON_LISTS:
         raise ValueError("max_bits must be 1 or 2")
     value = F.col("fingerprint")
     keys = [
         F.struct(F.lit(i).alias("list"), value.bitwiseAND(F.lit(m)).alias("bytes"))
-        for i, m in enumerate(_masks(max_bits))
+        for i, m in enumerate(_masks())
     ]
     index = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
     index = index.select("fingerprint", "key.list", "key.bytes")
     sizes = index.groupBy("list", "bytes").agg(F.count("*").alias("size")).where("size > 1")
     postings = saved(index.join(sizes, ["list", "bytes"]))
 
+    # Pairs that meet in a crowded list are linked through neighbours, so all lists of the others are short.
     short = postings.where(F.col("size") <= max_posting).drop("size")
-    other = short.withColumnRenamed("fingerprint", "b")
-    pairs = short.withColumnRenamed("fingerprint", "a").join(other, ["list", "bytes"]).where("a < b")
-    a, b = F.col("a"), F.col("b")
-    links = pairs.where(shared_bytes(a, b) >= 8 - max_bits).where(
-        F.bit_count(a.bitwiseXOR(b)) <= max_bits
-    )
     crowded = postings.where(F.col("size") > max_posting).select("fingerprint").distinct()
-    return links.select("a", "b").union(_neighbour_links(crowded, max_bits))
+    return near_pairs(short, max_bits).union(_neighbour_links(crowded, max_bits))
 
 
 def _neighbour_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:

@@ -109,6 +109,27 @@ def test_crowded_postings_lose_no_link(spark, max_bits):
     assert groups(2) == groups(10_000)
 
 
+def test_common_lists_tell_how_many_bytes_are_shared():
+    for shared in itertools.chain.from_iterable(itertools.combinations(range(8), n) for n in range(9)):
+        lists = sum(set(chosen) <= set(shared) for chosen in simhash.POSITIONS)
+        assert lists == {8: 14, 7: 7, 6: 3}.get(len(shared), lists if lists < 2 else None)
+
+
+@pytest.mark.parametrize("max_bits", [1, 2])
+def test_tallied_pairs_equal_comparing_all(spark, max_bits):
+    random_bits = random.Random(6)
+    values = {0, -1}
+    for _ in range(40):
+        start = random_bits.getrandbits(64)
+        for flips in range(4):
+            flipped = start ^ sum(1 << i for i in random_bits.sample(range(64), flips))
+            values.add(flipped - (1 << 64) if flipped >> 63 else flipped)
+    table = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    found = {(r.a, r.b) for r in simhash.fingerprint_links(table, max_bits).collect()}
+    differ = lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count()
+    assert found == {(a, b) for a in values for b in values if a < b and differ(a, b) <= max_bits}
+
+
 def test_repeated_lines(documents):
     line = "one two three four five six seven eight nine ten eleven"
     table = documents(
