@@ -5,9 +5,10 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower
 of its own. The n-grams are hashed, the hash set is broadcast, and each document is scanned once.
 A hash match is verified word by word.
 
-A benchmark is broadcast in blocks of a bounded size, one scan of the documents per block, so a large
-benchmark costs time, not memory. Items with a null id or without words match nothing. Null and
-empty documents have no words and are clean.
+No more than `block_chars` characters of the benchmark are held at once. A larger one is cut into blocks. The
+documents are scanned for one block after another, and the texts with hits are written before the next block is
+read, so a large benchmark costs time, not memory. Items with a null id or without words match nothing. Null and
+empty documents have no words and are clean. Every row is judged by its own text, also if ids or texts repeat.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.udf import UserDefinedFunction
+
+from landfall.llm.components import written
 
 WINDOW = 13
 #: Characters of benchmark text that one broadcast may hold.
@@ -96,7 +100,9 @@ class NgramSet:
         return len(own), np.flatnonzero(covered[1:] != covered[:-1]).tolist(), sorted(found)
 
 
-def _scanner(grams) -> Column:
+def _scanner(grams) -> UserDefinedFunction:
+    """A function of texts that finds the passages of a broadcast `NgramSet`."""
+
     @F.pandas_udf(HITS)
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = grams.value
@@ -106,46 +112,59 @@ def _scanner(grams) -> Column:
     return scan
 
 
-def benchmark_blocks(benchmark: DataFrame, window: int, block_chars: int) -> Iterator[NgramSet]:
-    """The benchmark's n-grams in blocks of about `block_chars` characters."""
+def benchmark_blocks(benchmark: DataFrame, block_chars: int) -> list[DataFrame]:
+    """The benchmark's items in tables of about `block_chars` characters."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = chars // block_chars + 1
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        yield NgramSet([(r.item_id, r.text) for r in part.collect()], window)
-
-
-def benchmark_hits(
-    benchmark: DataFrame, text: Column, window: int = WINDOW, block_chars: int = BLOCK_CHARS
-) -> list[Column]:
-    """One column per benchmark block: a struct of `n_words`, hit word `spans` and `items`."""
-    context = benchmark.sparkSession.sparkContext
-    return [
-        _scanner(context.broadcast(grams))(text)
-        for grams in benchmark_blocks(benchmark, window, block_chars)
-    ]
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    return [items.where(number == block) for block in range(blocks)]
 
 
-def merged_hits(blocks: list[Column]) -> Column:
-    """The hits of several blocks as one struct; overlapping spans are joined."""
-    if len(blocks) == 1:
-        return blocks[0]
+def _merged(text: Column, lists: Column) -> Column:
+    """The hits in a text as one struct, from those of each block; overlapping spans are joined."""
 
     @F.pandas_udf(HITS)
-    def merge(*columns: pd.Series) -> pd.DataFrame:
+    def merge(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         rows = []
-        for own in zip(*(c.to_dict("records") for c in columns), strict=True):
-            n = own[0]["n_words"]
-            covered = np.zeros(n + 2, bool)
-            for hits in own:
+        for own, blocks in zip(texts, found, strict=True):
+            n = len(words(own))
+            covered, items = np.zeros(n + 2, bool), set()
+            for hits in blocks if blocks is not None else ():
                 for start, end in np.reshape(np.asarray(hits["spans"], np.int64), (-1, 2)):
                     covered[start + 1 : end + 1] = True
-            items = sorted({i for hits in own for i in hits["items"]})
-            rows.append((n, np.flatnonzero(covered[1:] != covered[:-1]).tolist(), items))
+                items.update(hits["items"])
+            rows.append((n, np.flatnonzero(covered[1:] != covered[:-1]).tolist(), sorted(items)))
         return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
 
-    return merge(*blocks)
+    return merge(text, lists)
+
+
+def with_hits(
+    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_chars: int = BLOCK_CHARS
+) -> DataFrame:
+    """Each document as the struct `row`, and its `hits`: `n_words`, the hit word `spans` and the `items`."""
+    context = documents.sparkSession.sparkContext
+    rows = documents.select(F.struct("*").alias("row"))
+    text = F.col("row.text")
+    blocks = benchmark_blocks(benchmark, block_chars)
+    grams = lambda block: context.broadcast(NgramSet([(r.item_id, r.text) for r in block.collect()], window))
+    if len(blocks) == 1:
+        return rows.select("row", _scanner(grams(blocks[0]))(text).alias("hits"))
+
+    found = None
+    for block in blocks:
+        own = grams(block)
+        # Behind a generator, since Spark would scan the texts twice for a filter.
+        some = F.filter(F.array(_scanner(own)("text")), lambda hits: F.size(hits["items"]) > 0)
+        hit = written(
+            documents.select(F.sha2("text", 256).alias("key"), F.explode(some).alias("hits")).dropDuplicates(["key"])
+        )
+        own.destroy()
+        found = hit if found is None else found.union(hit)
+    lists = found.groupBy("key").agg(F.collect_list("hits").alias("lists"))
+    both = rows.join(lists, F.sha2(text, 256) == F.col("key"), "left")
+    return both.select("row", _merged(text, F.col("lists")).alias("hits"))
 
 
 def hit_words(hits: Column) -> Column:
@@ -161,15 +180,15 @@ def contaminated(n_words: Column, n_hit: Column, share: int = CLEAN_SHARE) -> Co
     return (n_hit > 0) & (n_hit * share >= n_words)
 
 
-def scan_documents(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def scan_documents(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Per document: `doc_id`, `n_words`, `n_hit`, hit word `spans`, `items` and `contaminated`."""
-    hits = merged_hits(benchmark_hits(benchmark, F.col("text"), window))
-    scanned = documents.select("doc_id", hits.alias("hits"))
-    found = scanned.select("doc_id", "hits.*", hit_words(F.col("hits")).alias("n_hit"))
+    scanned = with_hits(documents, benchmark, **options)
+    found = scanned.select("row.doc_id", "hits.*", hit_words(F.col("hits")).alias("n_hit"))
     return found.withColumn("contaminated", contaminated(F.col("n_words"), F.col("n_hit")))
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that are not contaminated, unchanged."""
-    hits = merged_hits(benchmark_hits(benchmark, F.col("text"), window))
-    return documents.where(~contaminated(hits["n_words"], hit_words(hits)))
+    hits = F.col("hits")
+    scanned = with_hits(documents, benchmark, **options)
+    return scanned.where(~contaminated(hits["n_words"], hit_words(hits))).select("row.*")

@@ -223,10 +223,24 @@ def test_benchmark_passages(spark, documents):
     assert [found[i].n_hit for i in (1, 2, 3, 4)] == [20, 0, 0, 2]
     assert [found[i].items for i in (1, 4)] == [["1"], ["10"]]
     assert {r.doc_id for r in decontaminate.drop_contaminated(table, benchmark).collect()} == {2, 3}
-    blocks = decontaminate.benchmark_hits(benchmark, table.text, block_chars=20)
-    merged = table.select("doc_id", decontaminate.merged_hits(blocks).alias("hits")).collect()
-    assert len(blocks) > 1
-    assert {r.doc_id: list(r.hits.spans) for r in merged} == {i: list(r.spans) for i, r in found.items()}
+
+
+def test_benchmark_in_blocks(spark, documents):
+    items = [(str(i), some_text(100 + i, 5 * i)) for i in range(12)]
+    benchmark = spark.createDataFrame([*items, (None, "no id"), ("x", None)], "item_id string, text string")
+    assert len(decontaminate.benchmark_blocks(benchmark, 300)) > 3
+    passages = [f"{items[i][1]} and {items[11 - i][1]} end" for i in range(12)]
+    table = documents((None, passages[5]), (1, None), (1, ""), *((i, p) for i, p in enumerate([*passages, passages[3]])))
+    whole, blocks = (
+        sorted(map(str, decontaminate.scan_documents(table, benchmark, **options).collect()))
+        for options in ({}, {"block_chars": 300})
+    )
+    assert whole == blocks and len(whole) == 16
+    kept = decontaminate.drop_contaminated(table, benchmark, block_chars=300)
+    assert kept.columns == table.columns
+    assert sorted(map(str, kept.collect())) == sorted(
+        map(str, decontaminate.drop_contaminated(table, benchmark).collect())
+    )
 
 
 def test_tokens_match_tiktoken_and_decode(documents, rows):
