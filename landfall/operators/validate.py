@@ -50,36 +50,33 @@ def canonical_labels(conformed: DataFrame) -> DataFrame:
     )
 
 
-def _reason(malformed: Column, event_ts: Column, updated_at: Column, price: Column,
-            price_invalid: Column) -> Column:
-    event_type = F.col("event_type")
+def reject_rules() -> dict[str, Column]:
+    """The condition of each reject reason over `typed_copies`, in order; null doesn't match."""
+    event_type, event_ts, updated_at = F.col("event_type"), F.col("event_ts"), F.col("updated_at")
+    price = F.col("price_usd")
     lead_limit = F.timestamp_add("HOUR", F.lit(MAX_CLOCK_LEAD_HOURS), updated_at)
-    return (
-        F.when(malformed, F.lit("malformed_row"))
-        .when(F.col("event_id").isNull(), F.lit("missing_event_id"))
-        .when(F.col("user_id").isNull(), F.lit("missing_user_id"))
-        .when(
-            event_type.isNull() | ~event_type.isin(*EVENT_TYPES), F.lit("invalid_event_type")
-        )
-        .when(event_ts.isNull(), F.lit("invalid_event_ts"))
-        .when(updated_at.isNull(), F.lit("invalid_updated_at"))
-        .when(
-            (event_ts < F.lit(EARLIEST_EVENT).cast("timestamp_ntz")) | (event_ts > lead_limit),
-            F.lit("event_ts_out_of_range"),
-        )
-        .when(
-            (event_type != "app_open") & (price_invalid | (price < 0)), F.lit("invalid_price")
-        )
-        .when((event_type == "purchase") & price.isNull(), F.lit("missing_purchase_price"))
-    )
+    return {
+        "malformed_row": F.col("malformed"),
+        "missing_event_id": F.col("event_id").isNull(),
+        "missing_user_id": F.col("user_id").isNull(),
+        "invalid_event_type": event_type.isNull() | ~event_type.isin(*EVENT_TYPES),
+        "invalid_event_ts": event_ts.isNull(),
+        "invalid_updated_at": updated_at.isNull(),
+        "event_ts_out_of_range": (event_ts < F.lit(EARLIEST_EVENT).cast("timestamp_ntz"))
+        | (event_ts > lead_limit),
+        "invalid_price": ~event_type.eqNullSafe("app_open") & (F.col("price_invalid") | (price < 0)),
+        "missing_purchase_price": (event_type == "purchase") & price.isNull(),
+    }
 
 
-def validate_events(conformed: DataFrame) -> DataFrame:
-    """One typed copy per conformed row with its reject reason (null for a valid copy).
+def first_reason(rules: dict[str, Column]) -> Column:
+    """The first rule that matches, or null."""
+    return F.coalesce(*(F.when(matches, F.lit(reason)) for reason, matches in rules.items()))
 
-    Parsed values are kept on rejected copies; what does not parse is null.
-    """
-    typed = conformed.select(
+
+def typed_copies(conformed: DataFrame) -> DataFrame:
+    """Conformed rows with parsed values, and whether the row is malformed or its price isn't a number."""
+    return conformed.select(
         "source_file",
         "delivery_id",
         "line_no",
@@ -89,21 +86,22 @@ def validate_events(conformed: DataFrame) -> DataFrame:
         parse_utc_timestamp(F.col("timestamp")).alias("event_ts"),
         "sku_id",
         parse_price(F.col("price_usd")).alias("price_usd"),
-        price_is_invalid(F.col("price_usd")).alias("_price_invalid"),
+        price_is_invalid(F.col("price_usd")).alias("price_invalid"),
         "recipient_id",
         canonical_label(F.col("platform")).alias("platform"),
         canonical_label(F.col("user_type")).alias("user_type"),
         parse_utc_timestamp(F.col("updated_at")).alias("updated_at"),
         "malformed",
     )
-    reason = _reason(
-        F.col("malformed"),
-        F.col("event_ts"),
-        F.col("updated_at"),
-        F.col("price_usd"),
-        F.col("_price_invalid"),
-    )
-    return materialized(typed.withColumn("reason", reason).select(*COPY_COLUMNS))
+
+
+def validate_events(conformed: DataFrame) -> DataFrame:
+    """One typed copy per conformed row with its reject reason (null for a valid copy).
+
+    Parsed values are kept on rejected copies; what does not parse is null.
+    """
+    typed = typed_copies(conformed)
+    return materialized(typed.withColumn("reason", first_reason(reject_rules())).select(*COPY_COLUMNS))
 
 
 def materialized(df: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from landfall.operators import (
     history,
     profiles,
     quality,
+    rule_impact,
     validate,
 )
 from landfall.operators.volume import delivery_lag
@@ -176,6 +177,11 @@ def trailing_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return trailing_volume_of(derive.current(spark, data_dir), derive.conformed(spark, data_dir))
 
 
+def reject_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How facts and revenue would change without each reject rule."""
+    return rule_impact.reject_rule_impact(derive.conformed(spark, data_dir))
+
+
 def correction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = derive.copies(spark, data_dir)
     return profiles.correction_changes(copies, dedupe.fct_events(copies))
