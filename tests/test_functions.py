@@ -52,6 +52,12 @@ def test_timestamps_refuse_other_text(spark):
     assert set(formats[1:]) == {"invalid"}
 
 
+def test_a_line_separator_after_a_number_is_no_time(spark):
+    # Made up for the test: a regular expression's end also matches before these characters.
+    values = ["1735787045\u2028", "1735787045000\u0085"]
+    assert _one_column(spark, values, parse_utc_timestamp) == [None, None]
+
+
 def test_prices_are_exact_and_tell_missing_from_invalid(spark):
     values = [None, "12", "12.5", " $7.25 ", "-3.00", "abc", "N/A", "1.234", "", "0.10"]
     got = _one_column(spark, values, parse_price)
