@@ -19,6 +19,7 @@ from landfall.functions import (
     row_hash,
     timestamp_format,
 )
+from landfall.sources import tables
 
 
 def _one_column(spark, values, expression):
@@ -105,3 +106,9 @@ def test_row_hash_sees_null_placement(spark):
     assert len(set(hashes[:3])) == 3
     assert hashes[0] == hashes[3]
     assert all(len(h) == 64 for h in hashes)
+
+
+def test_code_for_parsing_lines_is_short_enough_to_be_compiled(spark, small_dir):
+    spark.conf.unset(tables.METHOD_LIMIT)
+    tables.extract_lines(spark, small_dir)
+    assert int(spark.conf.get(tables.METHOD_LIMIT)) <= 8000
