@@ -1,7 +1,7 @@
 """Column expressions: CSV field splitting, timestamp, label and price parsing, hashing, dates.
 
 Every function here takes and returns `Column`s built from built-in Spark SQL functions, so they run
-inside whole-stage code generation on the executors; none of them is a Python UDF.
+as generated code on the executors; none of them is a Python UDF.
 """
 
 from landfall.functions.csv_fields import blank_to_null, csv_fields, header_names
