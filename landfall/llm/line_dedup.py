@@ -27,7 +27,7 @@ from itertools import combinations, count, product
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.components import written
@@ -42,8 +42,8 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 #: Cells of so many words aren't cut any more.
 CELL_WORDS = 2
-#: Tables of two numbers a row are sent to all tasks up to so many rows, which take some 50 MB.
-BROADCAST_ROWS = 1_000_000
+#: Tables of line numbers are sent to all tasks, through Spark's driver, up to so many rows, which take some 10 MB.
+BROADCAST_ROWS = 100_000
 #: Lines that a Python worker lists before it hands them over; long texts have many.
 LISTED_LINES = 2000
 #: Stands for a replaced word.
@@ -351,9 +351,11 @@ def _verified(a: Column, b: Column, min_words: int, max_edits: int) -> Column:
 
 
 def _lookup(numbers: DataFrame) -> DataFrame:
-    """A table of one or two numbers a row, written now; joins don't shuffle the other side if it is small."""
-    table = written(numbers)
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    """A stored table of line numbers for joins, which don't shuffle the other side if it is small.
+
+    Spark would judge by the size of its files, which is far below what the table takes in memory.
+    """
+    return F.broadcast(numbers) if numbers.count() <= BROADCAST_ROWS else numbers.hint("merge")
 
 
 def _earlier_variants(lines: DataFrame, depth: int, min_words: int, max_edits: int) -> DataFrame:
@@ -363,22 +365,29 @@ def _earlier_variants(lines: DataFrame, depth: int, min_words: int, max_edits: i
         "line", "n", F.inline(F.arrays_zip("v.key", "v.replaced", "v.dropped"))
     )
     counts = range(max_edits + 1)
-    first = [F.min(F.when(F.col("dropped") == i, F.col("line"))).alias(f"first{i}") for i in counts]
+    equal = Window.partitionBy("key")
+    first = {f"first{i}": F.min(F.when(F.col("dropped") == i, F.col("line"))).over(equal) for i in counts}
     allowed = lambda i: F.least(
         F.lit(max_edits), F.floor(F.least("n", F.col("n") - F.col("dropped") + i) / min_words)
     )
     near = [F.when(F.col("replaced") + F.col("dropped") + i <= allowed(i), F.col(f"first{i}")) for i in counts]
-    earlier = F.array_min(F.array(*near)).alias("earlier")
-    both = rows.join(rows.groupBy("key").agg(*first), "key").select("line", earlier)
+    both = rows.withColumns(first).select("line", F.array_min(F.array(*near)).alias("earlier"))
     return both.where("earlier < line").groupBy("line").agg(F.min("earlier").alias("earlier"))
 
 
 def _near_repeats(texts: DataFrame, lines: DataFrame, min_words: int, max_edits: int) -> DataFrame:
     """The `digest` of each distinct line that is near enough to an earlier one."""
-    parts = lines.select("doc_id", "digest", F.explode("parts").alias("part"))
-    shared = _lookup(parts.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part"))
+    part = Window.partitionBy("part")
+    shared = (
+        lines.select("number", F.explode("parts").alias("part"))
+        .select("number", (F.min("number").over(part) < F.max("number").over(part)).alias("shared"))
+        .where("shared")
+        .select("number")
+        .distinct()
+    )
     candidates = written(
-        parts.join(shared, "part", "left_semi")
+        lines.select("number", "doc_id", "digest")
+        .join(shared, "number", "left_semi")
         .groupBy("doc_id")
         .agg(F.collect_set("digest").alias("digests"))
     )
@@ -397,31 +406,34 @@ def _near_repeats(texts: DataFrame, lines: DataFrame, min_words: int, max_edits:
 
     def near(pairs: DataFrame) -> DataFrame:
         verified = _verified(F.col("words"), F.col("earlier_words"), min_words, max_edits)
-        found = pairs.distinct().join(placed, "line").join(earlier_words, "earlier").where(verified)
+        pairs = _lookup(written(pairs.distinct()))
+        found = pairs.join(placed, "line").join(earlier_words, "earlier").where(verified)
         return found.select("line", "digest").distinct()
 
     repeats = None
+    rest = Window.partitionBy("rest")
     lines = placed.withColumn("known", F.array().cast("array<long>"))
     for depth in count(1):
         keys = _rest_keys(F.col("words"), F.col("known"), depth, min_words, max_edits)
-        rests = written(lines.select("line", F.explode(keys).alias("rest")))
-        firsts = rests.groupBy("rest").agg(F.min("line").alias("first"), F.max("line").alias("last"))
-        firsts = _lookup(firsts.where("first < last").select("rest", "first"))
-        members = written(rests.join(firsts, "rest").where("line > first"))
+        members = written(
+            lines.select("line", F.explode(keys).alias("rest"))
+            .withColumn("first", F.min("line").over(rest))
+            .where("line > first")
+        )
         found = near(members.select("line", F.col("first").alias("earlier")))
         repeats = written(found if repeats is None else repeats.union(found).distinct())
 
         # Lists in which a line that isn't near any yet has an earlier one besides the first.
         open_line = F.when(F.col("near").isNull(), F.col("line"))
         crowded = (
-            members.join(repeats.select("line", F.lit(True).alias("near")), "line", "left")
-            .groupBy("rest")
-            .agg(F.max(open_line).alias("last"), F.min("line").alias("second"))
-            .where("second < last")
+            members.select("line", "rest")
+            .join(_lookup(repeats.select("line", F.lit(True).alias("near"))), "line", "left")
+            .select("line", "rest", F.max(open_line).over(rest).alias("last"), F.min("line").over(rest).alias("second"))
+            .where("second < last AND line <= last")
         )
-        own = members.join(crowded, "rest").where("line <= last").groupBy("line")
         lines = written(
-            own.agg(F.collect_set("rest").alias("rests"))
+            crowded.groupBy("line")
+            .agg(F.collect_set("rest").alias("rests"))
             .join(lines, "line")
             .select("line", "digest", "words", F.concat("known", "rests").alias("known"))
         )
@@ -472,7 +484,7 @@ def dedup_lines(
         texts.mapInPandas(lister, schema)
         .groupBy("digest")
         .agg(first.alias("at"))
-        .select("at.doc_id", "digest", "at.parts")
+        .select(F.monotonically_increasing_id().alias("number"), "at.doc_id", "digest", "at.parts")
     )
     kept = (
         lines.select("doc_id", "digest")

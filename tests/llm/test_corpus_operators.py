@@ -27,6 +27,7 @@ from landfall.llm import (
     toxicity,
     warc,
 )
+from landfall.llm.components import written
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -213,6 +214,16 @@ def test_line_dedup_equals_comparing_all_lines(documents, max_edits):
     assert 40 < len(gone) < len(lines) - 40
 
 
+def test_only_short_tables_of_line_numbers_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BROADCAST_ROWS", 10)
+    lines = written(spark.range(100).withColumnRenamed("id", "line"))
+    plans = [
+        lines.join(line_dedup._lookup(lines.where(f"line < {n}")), "line", "left")._jdf.queryExecution().toString()
+        for n in (10, 11)
+    ]
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
+
+
 def test_benchmark_passages(spark, documents):
     item = some_text(8, 20)
     benchmark = spark.createDataFrame(
