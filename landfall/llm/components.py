@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,17 +14,6 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def written(df: DataFrame) -> DataFrame:
-    """The rows of `df`, written now as a table in the shared checkpoint folder.
-
-    Unlike `saved`, it takes less space, its columns are read one by one, and Spark knows its size and so
-    broadcasts it in joins only if it is small.
-    """
-    path = f"{checkpoint_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """(`node`, `component`) for every node of `links` (`a`, `b`: long); a component is named by its
     smallest node.

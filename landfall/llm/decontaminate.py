@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.udf import UserDefinedFunction
 
-from landfall.llm.components import written
+from landfall.plans.scratch import written
 
 WINDOW = 13
 #: Characters of benchmark text that one broadcast may hold.

@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.components import written
+from landfall.plans.scratch import written
 
 #: Words of a line for each edit that it may differ by.
 MIN_WORDS = 10

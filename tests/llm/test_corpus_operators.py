@@ -27,7 +27,7 @@ from landfall.llm import (
     toxicity,
     warc,
 )
-from landfall.llm.components import written
+from landfall.plans.scratch import written
 
 WORDS = [f"w{i}" for i in range(400)]
 

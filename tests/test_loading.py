@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from landfall.operators.dedupe import differing_facts
 from landfall.plans import id_index, id_sketches, jobs, named
 from landfall.plans.loader import LoadStopped, build_activity, load_deliveries
-from landfall.plans.scratch import new_warehouse
+from landfall.plans.scratch import checkpoint_root, new_warehouse
 from landfall.schema import EVENT_COLUMNS, REQUIRED_COLUMNS
 
 HEADER = ",".join(EVENT_COLUMNS)
@@ -110,6 +111,18 @@ def test_a_load_reads_only_the_dates_of_its_ids(spark, landing):
     assert report.affected_dates == [dt.date(2025, 1, 1), dt.date(2025, 1, 2)]
 
 
+def test_a_load_rewrites_facts_without_a_copy_of_their_dates(spark, landing):
+    """The facts of a date are read and written again; checkpoints would store all of them once more."""
+    wh = new_warehouse(spark, "no-copies")
+    _load(wh, landing, 1)
+    checkpoints = lambda: {p.name for p in Path(checkpoint_root(spark).removeprefix("file:")).glob("rdd-*")}
+    before = checkpoints()
+    for delivery_id in (2, 3, 4):
+        _load(wh, landing, delivery_id)
+    assert _facts(wh) == EXPECTED
+    assert checkpoints() == before
+
+
 def test_looking_up_ids_leaves_the_index_in_its_buckets(spark, landing):
     wh = new_warehouse(spark, "buckets")
     jobs.load_paths(wh, landing, F.lit(True))
