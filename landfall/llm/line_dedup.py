@@ -355,7 +355,16 @@ def _lookup(numbers: DataFrame) -> DataFrame:
 
     Spark would judge by the size of its files, which is far below what the table takes in memory.
     """
-    return F.broadcast(numbers) if numbers.count() <= BROADCAST_ROWS else numbers.hint("merge")
+    return F.broadcast(numbers) if numbers.count() <= BROADCAST_ROWS else _shuffled(numbers)
+
+
+def _shuffled(stored: DataFrame) -> DataFrame:
+    """A stored table for joins that shuffle it, or broadcast the other side if that is small.
+
+    Word and line hashes repeat, so the files may have a tenth of what the table takes in memory or less. Spark would
+    take it for a small one and send all of it through its driver.
+    """
+    return stored.hint("merge")
 
 
 def _earlier_variants(lines: DataFrame, depth: int, min_words: int, max_edits: int) -> DataFrame:
@@ -402,12 +411,12 @@ def _near_repeats(texts: DataFrame, lines: DataFrame, min_words: int, max_edits:
             F.monotonically_increasing_id().alias("line"), "digest", "words"
         )
     )
-    earlier_words = placed.select(F.col("line").alias("earlier"), F.col("words").alias("earlier_words"))
+    earlier_words = _shuffled(placed.select(F.col("line").alias("earlier"), F.col("words").alias("earlier_words")))
 
     def near(pairs: DataFrame) -> DataFrame:
         verified = _verified(F.col("words"), F.col("earlier_words"), min_words, max_edits)
         pairs = _lookup(written(pairs.distinct()))
-        found = pairs.join(placed, "line").join(earlier_words, "earlier").where(verified)
+        found = pairs.join(_shuffled(placed), "line").join(earlier_words, "earlier").where(verified)
         return found.select("line", "digest").distinct()
 
     repeats = None
@@ -434,7 +443,7 @@ def _near_repeats(texts: DataFrame, lines: DataFrame, min_words: int, max_edits:
         lines = written(
             crowded.groupBy("line")
             .agg(F.collect_set("rest").alias("rests"))
-            .join(lines, "line")
+            .join(_shuffled(lines), "line")
             .select("line", "digest", "words", F.concat("known", "rests").alias("known"))
         )
         if lines.isEmpty():
@@ -488,7 +497,7 @@ def dedup_lines(
     )
     kept = (
         lines.select("doc_id", "digest")
-        .join(_near_repeats(texts, lines, min_words, max_edits), "digest", "left_anti")
+        .join(_shuffled(_near_repeats(texts, lines, min_words, max_edits)), "digest", "left_anti")
         .groupBy("doc_id")
         .agg(F.collect_list("digest").alias("kept"))
     )

@@ -224,6 +224,17 @@ def test_only_short_tables_of_line_numbers_are_broadcast(spark, monkeypatch):
     assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
 
 
+def test_tables_that_grow_with_the_corpus_are_not_broadcast(spark, documents):
+    """Even if their files are small, or Spark takes them for small."""
+    postings = spark.range(9).selectExpr("id AS fingerprint", "1 AS list", "id % 2 AS bytes")
+    for joined in (
+        line_dedup.without_repeated_lines(documents((1, some_text(1, 30)), (2, some_text(1, 30) + " more"))),
+        simhash.near_pairs(postings, 2),
+    ):
+        plan = joined._jdf.queryExecution().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_benchmark_passages(spark, documents):
     item = some_text(8, 20)
     benchmark = spark.createDataFrame(
