@@ -19,6 +19,7 @@ from landfall.functions import (
     row_hash,
     timestamp_format,
 )
+from landfall.functions.hashing import digest_sums
 from landfall.sources import tables
 
 
@@ -112,3 +113,12 @@ def test_code_for_parsing_lines_is_short_enough_to_be_compiled(spark, small_dir)
     spark.conf.unset(tables.METHOD_LIMIT)
     tables.extract_lines(spark, small_dir)
     assert int(spark.conf.get(tables.METHOD_LIMIT)) <= 8000
+
+
+def test_digest_sums_tell_contents_apart(spark):
+    def sums(*lines):
+        digests = spark.createDataFrame([(line,) for line in lines], "line string").select(F.sha2("line", 256).alias("h"))
+        return tuple(digests.agg(*digest_sums(F.col("h"))).first())
+
+    assert sums("a", "b", "b") == sums("b", "a", "b")
+    assert len({sums("a", "b", "b"), sums("a", "a", "b"), sums("a", "b"), sums("a", "b", "c")}) == 4
