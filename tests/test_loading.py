@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.dedupe import differing_facts
 from landfall.plans import id_index, id_sketches, jobs, named
-from landfall.plans.loader import LoadStopped, build_activity, load_deliveries
+from landfall.plans.loader import LoadStopped, build_activity, load_deliveries, write_facts
 from landfall.plans.scratch import checkpoint_root, new_warehouse
 from landfall.schema import EVENT_COLUMNS, REQUIRED_COLUMNS
 
@@ -223,3 +223,25 @@ def test_differing_facts_are_counted_exactly(spark, small_dir):
     assert differing_facts(facts, changed).count() == 2
     assert differing_facts(facts, changed.where(F.col("event_id") != two)).count() == 3
     assert differing_facts(facts.union(facts.where(F.col("event_id") == two)), facts).count() == 1
+
+
+def test_writing_facts_computes_them_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(event_id):
+        computed.add(1)
+        return event_id
+
+    facts = spark.range(200).select(
+        F.concat(F.lit("e"), "id").alias("event_id"),
+        F.date_add(F.lit(dt.date(2025, 1, 1)), (F.col("id") % 3).cast("int")).alias("event_date"),
+    )
+    wh = new_warehouse(spark, "facts-once")
+    others = {c: F.lit(None) for c in wh.schema("fct_events").fieldNames() if c not in facts.columns}
+    write_facts(wh, facts.withColumn("event_id", counted("event_id")).withColumns(others))
+    assert computed.value == 200
+    for day in (1, 2, 3):
+        for file in Path(wh.path("fct_events").removeprefix("file:")).glob(f"event_date=2025-01-0{day}/*.parquet"):
+            ids = [row.event_id for row in spark.read.parquet(str(file)).collect()]
+            assert ids == sorted(ids)
