@@ -8,10 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.operators.dedupe import differing_facts
+from landfall.operators.dedupe import differing_facts, latest_per_key, valid_copies
 from landfall.plans import id_index, id_sketches, jobs, named
-from landfall.plans.loader import LoadStopped, build_activity, load_deliveries, write_facts
+from landfall.plans.loader import LoadStopped, _fact_changes, build_activity, load_deliveries, write_facts
 from landfall.plans.scratch import checkpoint_root, new_warehouse
+from landfall.plans.warehouse import FACT_SCHEMA, LISTING_TASKS
 from landfall.schema import EVENT_COLUMNS, REQUIRED_COLUMNS
 
 HEADER = ",".join(EVENT_COLUMNS)
@@ -245,3 +246,41 @@ def test_writing_facts_computes_them_once(spark):
         for file in Path(wh.path("fct_events").removeprefix("file:")).glob(f"event_date=2025-01-0{day}/*.parquet"):
             ids = [row.event_id for row in spark.read.parquet(str(file)).collect()]
             assert ids == sorted(ids)
+
+
+def test_changes_of_facts_are_found_in_one_shuffle(spark):
+    # Facts and copies made up for the test: each has an id, a user, a file and the day of its last update.
+    def rows(*values):
+        data = [(i, user, path, dt.datetime(2025, 1, day)) for i, user, path, day in values]
+        some = spark.createDataFrame(data, "event_id string, user_id string, source_file string, updated_at timestamp_ntz")
+        absent = [f.name for f in FACT_SCHEMA if f.name not in some.columns]
+        return some.select("*", *[F.lit(None).cast(FACT_SCHEMA[c].dataType).alias(c) for c in absent])
+
+    before = rows(("same", "u1", "a", 5), ("beaten", "u1", "a", 1), ("back", "u1", "b", 5), ("gone", "u1", "b", 5))
+    loaded = rows(("same", "u2", "b", 4), ("beaten", "u2", "b", 2), ("new", "u2", "b", 1))
+    elsewhere = rows(("back", "u3", "c", 1))
+    changes = _fact_changes(before, F.col("source_file") == "b", [loaded, elsewhere])
+    found = {tuple(r) for r in changes.select("event_id", "old.user_id", "new.user_id").collect()}
+    assert found == {("beaten", "u1", "u2"), ("back", "u1", "u3"), ("gone", "u1", None), ("new", None, "u2")}
+    plan = changes._jdf.queryExecution().sparkPlan().toString()
+    prepared = changes._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and prepared.count("Exchange hashpartitioning") == 1
+
+
+def test_a_fact_left_in_two_dates_is_put_right(spark, landing):
+    wh = new_warehouse(spark, "half-written")
+    for delivery_id in (1, 2):
+        _load(wh, landing, delivery_id)
+    with pytest.raises(LoadStopped):
+        _load(wh, landing, 3, stop_after="rejects")
+    # As if the load had stopped between two dates: e2 has reached its new date and is still in the old one.
+    moved = latest_per_key(valid_copies(wh.read_partitions("event_copies", [SECOND])))
+    wh.replace_partitions("fct_events", moved, {"2025-01-03"})
+    for delivery_id in (3, 4):
+        _load(wh, landing, delivery_id)
+    assert _facts(wh) == EXPECTED
+
+
+def test_directories_of_a_table_are_listed_in_few_tasks(spark):
+    new_warehouse(spark, "listing")
+    assert int(spark.conf.get(LISTING_TASKS)) <= 2 * spark.sparkContext.defaultParallelism
